@@ -30,7 +30,7 @@ def is_scan_file(name) -> Column:
 def scan_date(name) -> Column:
     """First ``_DDDDDD_`` group read as 20YY-MM-DD; NULL when absent or not a real date."""
     token = F.regexp_extract(_col(name), _DATE_TOKEN, 1)
-    return F.when(token != "", F.try_to_date(F.concat(F.lit("20"), token), F.lit("yyyyMMdd")))
+    return F.when(token != "", F.try_to_date(F.concat(F.lit("20"), token), "yyyyMMdd"))
 
 
 def scan_timestamp(name) -> Column:

@@ -79,3 +79,46 @@ alerts AS (
   LEFT JOIN (SELECT * FROM pairs WHERE dist <= radius) i ON i.location_id = l.location_id AND i.day = dy.day
   GROUP BY l.location_id, dy.day, dy.max_probability
 )"""
+
+
+def scan_date_sql(col: str = "filename") -> str:
+    tok = f"regexp_extract({col}, '_(\\d{{6}})_', 1)"
+    return f"(CASE WHEN {tok} <> '' THEN CAST(try_strptime('20' || {tok}, '%Y%m%d') AS DATE) END)"
+
+
+def scan_ts_sql(col: str = "filename") -> str:
+    d = f"regexp_extract({col}, '_(\\d{{6}})_(\\d{{6}})_', 1)"
+    t = f"regexp_extract({col}, '_(\\d{{6}})_(\\d{{6}})_', 2)"
+    return f"(CASE WHEN {d} <> '' THEN try_strptime('20' || {d} || {t}, '%Y%m%d%H%M%S') END)"
+
+
+def year_dir_sql(col: str = "path") -> str:
+    tok = f"regexp_extract({col}, '(?:^|/)(\\d{{4}})/[^/]*$', 1)"
+    return f"(CASE WHEN {tok} <> '' THEN CAST({tok} AS INTEGER) END)"
+
+
+def radar_id_sql(col: str = "filename") -> str:
+    tok = f"split_part(replace({col}, 'processed_', ''), '_', 4)"
+    return f"(CASE WHEN length({tok}) = 4 AND substr({tok}, 1, 1) IN ('K', 'P', 'T') THEN {tok} END)"
+
+
+def product_sql(arr: str) -> str:
+    return f"list_reduce(list_prepend(1::BIGINT, list_transform({arr}, lambda x: x::BIGINT)), lambda a, b: a * b)"
+
+
+VARIABLE_NAMES = ("dbz", "vel", "kdp", "rhohv", "zdr", "width")
+
+
+def bad_reason_sql() -> str:
+    any_var = " OR ".join(f"{v} IS NOT NULL" for v in VARIABLE_NAMES)
+    mism = " OR ".join(f"({v} IS NOT NULL AND len({v}) <> {product_sql('shape')})" for v in VARIABLE_NAMES)
+    return (f"(CASE WHEN dims IS NULL OR shape IS NULL THEN 'no_shape' "
+            f"WHEN len(dims) <> len(shape) THEN 'rank_mismatch' "
+            f"WHEN len(list_filter(shape, lambda x: x IS NULL OR x < 1)) > 0 THEN 'bad_size' "
+            f"WHEN NOT ({any_var}) THEN 'no_variables' "
+            f"WHEN {mism} THEN 'length_mismatch' END)")
+
+
+GOOD_SCANS_CTE = f"""
+good0 AS (SELECT * FROM radar_scans WHERE filename LIKE '%.nc' AND {bad_reason_sql()} IS NULL),
+good AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY filename ORDER BY path) AS rn FROM good0) WHERE rn = 1)"""

@@ -14,7 +14,7 @@ def _norm(v, places: int):
         return "NULL"
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return "NULL"
     if isinstance(v, (bool, np.bool_)):
         return str(bool(v))
