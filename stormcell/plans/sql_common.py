@@ -122,3 +122,70 @@ def bad_reason_sql() -> str:
 GOOD_SCANS_CTE = f"""
 good0 AS (SELECT * FROM radar_scans WHERE filename LIKE '%.nc' AND {bad_reason_sql()} IS NULL),
 good AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY filename ORDER BY path) AS rn FROM good0) WHERE rn = 1)"""
+
+
+# Labelled usable scans and the per-class split quotas (integer largest remainder).
+TORNADO_NAMES_CTE = """
+tor AS (SELECT DISTINCT string_split(filename, '/')[-1] AS base FROM scan_catalog WHERE category = 'TOR')"""
+
+SPLIT_QUOTAS_CTE = GOOD_SCANS_CTE + "," + TORNADO_NAMES_CTE + """,
+lab AS (SELECT g.filename, CASE WHEN t.base IS NOT NULL THEN 1 ELSE 0 END AS label
+        FROM (SELECT DISTINCT filename FROM good) g LEFT JOIN tor t ON t.base = replace(g.filename, 'processed_', '')),
+cc AS (SELECT label, count(*) AS n_c FROM lab GROUP BY label),
+q1 AS (SELECT *, sum(n_c) OVER () AS n FROM cc),
+q2 AS (SELECT *, (n * 3 + 9) // 10 AS H FROM q1),
+q3 AS (SELECT *, (H * n_c) // n AS q, (H * n_c) % n AS r FROM q2),
+q4 AS (SELECT *, H - sum(q) OVER () AS short, row_number() OVER (ORDER BY r DESC, label) - 1 AS pos FROM q3),
+q5 AS (SELECT *, q + CASE WHEN pos < short THEN 1 ELSE 0 END AS held, (H + 1) // 2 AS T FROM q4),
+q6 AS (SELECT *, CASE WHEN H = 0 THEN 0 ELSE (T * held) // H END AS tq,
+              CASE WHEN H = 0 THEN 0 ELSE (T * held) % H END AS tr FROM q5),
+q7 AS (SELECT *, T - sum(tq) OVER () AS tshort, row_number() OVER (ORDER BY tr DESC, label) - 1 AS tpos FROM q6),
+quota AS (SELECT label, n_c, held, tq + CASE WHEN tpos < tshort THEN 1 ELSE 0 END AS test FROM q7)"""
+
+SCORED_ROWS_BODY = """
+rows0 AS (
+  SELECT s.run_id, s.filename, s.logit, NOT isnan(s.logit) AS usable,
+         CASE WHEN t.base IS NOT NULL THEN 1 ELSE 0 END AS label,
+         1.0 / (1.0 + exp(-CAST(s.logit AS DOUBLE))) AS probability
+  FROM model_scores s LEFT JOIN tor t ON t.base = replace(s.filename, 'processed_', '')
+),
+srows AS (SELECT *, CASE WHEN NOT isnan(probability) AND probability > 0.5 THEN 1 ELSE 0 END AS predicted FROM rows0),
+cm AS (
+  SELECT run_id, count_if(usable) AS n, count_if(NOT usable) AS n_skipped,
+         count_if(usable AND label = 1 AND predicted = 1) AS tp, count_if(usable AND label = 0 AND predicted = 1) AS fp,
+         count_if(usable AND label = 1 AND predicted = 0) AS fn, count_if(usable AND label = 0 AND predicted = 0) AS tn
+  FROM srows GROUP BY run_id
+),
+pc AS (
+  SELECT *, CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p1,
+            CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS r1,
+            CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0,
+            CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS r0,
+            tp + fn AS s1, tn + fp AS s0
+  FROM cm
+),
+pc2 AS (
+  SELECT *, CASE WHEN p1 + r1 = 0 THEN 0.0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1_1,
+            CASE WHEN p0 + r0 = 0 THEN 0.0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f1_0
+  FROM pc
+),
+pts AS (
+  SELECT run_id, probability, count_if(label = 1) AS pos, count_if(label = 0) AS neg
+  FROM srows WHERE usable GROUP BY run_id, probability
+),
+tot AS (SELECT run_id, sum(pos) AS P, sum(neg) AS N, count(*) AS D FROM pts GROUP BY run_id),
+cum AS (
+  SELECT p.*, t.P, t.N, t.D,
+         sum(pos) OVER (PARTITION BY p.run_id ORDER BY probability DESC) AS cum_pos,
+         sum(neg) OVER (PARTITION BY p.run_id ORDER BY probability DESC) AS cum_neg,
+         row_number() OVER (PARTITION BY p.run_id ORDER BY probability DESC) AS k
+  FROM pts p JOIN tot t ON t.run_id = p.run_id
+),
+rank_metrics AS (
+  SELECT run_id,
+         CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(neg * (cum_pos - pos / 2.0)) / (max(P) * max(N)) END AS roc_auc,
+         CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(pos / P * (cum_pos / (cum_pos + cum_neg))) END AS average_precision
+  FROM cum GROUP BY run_id
+)"""
+
+SCORED_ROWS_CTE = TORNADO_NAMES_CTE + "," + SCORED_ROWS_BODY
