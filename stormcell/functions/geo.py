@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stormcell.functions.scoring import round_half_even
+
 EARTH_RADIUS_KM = 6371.0
 # Default watch location (Wichita, Kansas) and radius in km.
 DEFAULT_POINT = (37.6872, -97.3301)
@@ -30,7 +32,7 @@ def haversine_km(lat1, lon1, lat2, lon2) -> Column:
 
 def rounded_km(distance) -> Column:
     """Distance rounded half-even to 0.1 km, the precision alerts compare at."""
-    return F.bround(_col(distance), 1)
+    return round_half_even(_col(distance), 1)
 
 
 def lat_cell(lat) -> Column:

@@ -47,3 +47,13 @@ def focal_loss(logit, label, pos_weight) -> Column:
     pt = F.when(y == 1.0, s).otherwise(F.lit(1.0) - s)
     bce = w * y * softplus(-z) + (F.lit(1.0) - y) * softplus(z)
     return F.lit(FOCAL_ALPHA) * F.pow(F.lit(1.0) - pt, F.lit(FOCAL_GAMMA)) * bce
+
+
+def round_half_even(value, places: int) -> Column:
+    """Round to ``places`` decimals the way NumPy does: ``rint(x * 10^p) / 10^p``.
+
+    ``rint`` rounds ties to even on the binary value, so 38.22935 (stored as
+    38.229349999...) gives 38.2293, unlike rounding its shortest decimal text.
+    """
+    scale = float(10 ** places)
+    return F.rint(_col(value) * F.lit(scale)) / F.lit(scale)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stormcell.functions.scoring import round_half_even
 from stormcell.functions.geo import (DEFAULT_POINT, DEFAULT_RADIUS_KM, covering_cells, haversine_km,
                                      lat_cell, lon_cell, rounded_km)
 
@@ -179,8 +180,8 @@ def alert_report(alerts: DataFrame, locations: DataFrame) -> DataFrame:
         "location_id", "day", _trim_ws(F.col("name")).alias("name"),
         F.date_format("day", "dd - MM - yyyy").alias("day_text"),
         F.when(F.col("alert"), F.lit("ALERT")).otherwise(F.lit("SAFE")).alias("status_text"),
-        F.format_string("%.1f%%", F.bround(F.lit(100.0) * F.col("max_probability"), 1)).alias("probability_text"),
+        F.format_string("%.1f%%", round_half_even(F.lit(100.0) * F.col("max_probability"), 1)).alias("probability_text"),
         F.when(F.col("closest_km").isNull(), F.lit("-"))
-         .otherwise(F.format_string("%.1f km", F.bround("closest_km", 1))).alias("closest_text"),
-        F.format_string("%.4f, %.4f", F.bround("_lat", 4), F.bround("_lon", 4)).alias("position_text"),
+         .otherwise(F.format_string("%.1f km", round_half_even("closest_km", 1))).alias("closest_text"),
+        F.format_string("%.4f, %.4f", round_half_even("_lat", 4), round_half_even("_lon", 4)).alias("position_text"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stormcell.functions import names as nm
-from stormcell.functions.scoring import detect, sigmoid
+from stormcell.functions.scoring import detect, round_half_even, sigmoid
 from stormcell.operators.scans import scan_files
 
 SITE_COLUMNS = ["radar_id", "radar", "wfo", "lat", "lon", "elevation", "radar_type", "state",
@@ -82,7 +82,7 @@ def batch_predictions(scores: DataFrame, sites: DataFrame, run_id, now=None) ->
         nm.format_utc(F.coalesce(nm.scan_timestamp("filename"), fallback)).alias("timestamp"),
         F.format_string("scan_%06d", F.col("_pos")).alias("scan_id"),
         detect(p).alias("tornado_detected"),
-        F.bround(p, 4).alias("probability"),
+        round_half_even(p, 4).alias("probability"),
         F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"),
         F.col("radar_id").alias("sensor"), F.lit("batch").alias("source"))
 
@@ -156,7 +156,7 @@ def keyed_predictions(scores: DataFrame, sites: DataFrame, now=None) -> DataFram
     p = sigmoid("logit")
     return j.select("run_id", "filename",
                     nm.format_utc(F.coalesce(nm.scan_timestamp("filename"), fallback)).alias("timestamp"),
-                    detect(p).alias("tornado_detected"), F.bround(p, 4).alias("probability"),
+                    detect(p).alias("tornado_detected"), round_half_even(p, 4).alias("probability"),
                     F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"),
                     F.col("radar_id").alias("sensor"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.functions import names as nm
+from stormcell.functions.scoring import round_half_even
 
 # Radar variables in training order, with the fixed bounds (lo, hi) each one
 # is scaled by: (x - lo) / (hi - lo), clipped to [0, 1].
@@ -217,5 +218,5 @@ def ingest_scan_inventory(raw: DataFrame) -> DataFrame:
     fp = F.sha2(F.concat_ws(":", F.col("all_files"), F.col("_bytes"), F.col("_h_lo"), F.col("_h_hi")), 256)
     return agg.select(
         "year", "nc_files", "all_files",
-        F.bround(F.col("_bytes").cast("double") / F.lit(1048576.0), 2).alias("total_mib"),
+        round_half_even(F.col("_bytes").cast("double") / F.lit(1048576.0), 2).alias("total_mib"),
         "scan_variables", fp.alias("fingerprint"))

@@ -42,19 +42,45 @@ def _norm(v, places: int):
     return str(v)
 
 
+def _close(a: str, b: str) -> bool:
+    if a == b:
+        return True
+    if a.startswith("[") and b.startswith("["):
+        xs, ys = a[1:-1].split(","), b[1:-1].split(",")
+        return len(xs) == len(ys) and all(_close(x, y) for x, y in zip(xs, ys))
+    try:
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    except ValueError:
+        return False
+
+
 def normalize(df: pd.DataFrame, places: int = 6) -> list[tuple]:
     rows = [tuple(_norm(v, places) for v in row) for row in df.itertuples(index=False, name=None)]
     return sorted(rows)
 
 
 def diff_frames(got: pd.DataFrame, want: pd.DataFrame, places: int = 6) -> str | None:
-    """None when equal as multisets of rows (columns in the same order), else a message."""
+    """None when equal as multisets of rows (columns in the same order), else a message.
+
+    Rows are ordered by a coarse rendering (3 decimals) and then compared
+    value by value with a tolerance of 1e-6, so summation order does not matter.
+    """
     if list(got.columns) != list(want.columns):
         return f"columns differ: {list(got.columns)} vs {list(want.columns)}"
-    a, b = normalize(got, places), normalize(want, places)
-    if a == b:
-        return None
-    sa, sb = set(a), set(b)
-    only_a = [r for r in a if r not in sb][:3]
-    only_b = [r for r in b if r not in sa][:3]
-    return f"rows {len(a)} vs {len(b)}; only in result: {only_a}; only in reference: {only_b}"
+
+    def keyed(df):
+        rows = df.itertuples(index=False, name=None)
+        pairs = [(tuple(_norm(v, 3) for v in r), tuple(_norm(v, 9) for v in r)) for r in rows]
+        return sorted(pairs)
+
+    a, b = keyed(got), keyed(want)
+    ca, cb = [k for k, _ in a], [k for k, _ in b]
+    if ca != cb:
+        sa, sb = set(ca), set(cb)
+        only_a = [r for r in ca if r not in sb][:3]
+        only_b = [r for r in cb if r not in sa][:3]
+        return f"rows {len(ca)} vs {len(cb)}; only in result: {only_a}; only in reference: {only_b}"
+    for (_, ra), (_, rb) in zip(a, b):
+        if not all(_close(x, y) for x, y in zip(ra, rb)):
+            return f"row differs: {ra} vs {rb}"
+    return None
