@@ -61,3 +61,28 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``stormcell`` importable in the session's Python workers.
+
+    Jobs with Python tasks (``mapInPandas``, Python data sources) need the
+    package on every executor.  When it is not installed there, the package
+    folder is zipped once per session and added with ``addPyFile``, the same
+    as ``--py-files`` at submit time.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    key = (id(sc), sc.applicationId)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.join(tempfile.mkdtemp(prefix="stormcell-pkg-"), "stormcell")
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="stormcell")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
