@@ -60,6 +60,16 @@ class LogisticModel:
             z = z + F.lit(w) * self.scaled(j, features)
         return z
 
+    def scaled_vector(self, features: str = "features") -> Column:
+        """All 14 scaled, clipped features as one array column."""
+        return F.array(*[self.scaled(j, features) for j in range(N_FEATURES)])
+
+    def vector_logit(self, x: str = "_x") -> Column:
+        """Logit over a precomputed scaled vector column."""
+        w = F.array(*[F.lit(float(v)) for v in self.weights])
+        return F.aggregate(F.zip_with(F.col(x), w, lambda a, b: a * b), F.lit(float(self.bias)),
+                           lambda acc, v: acc + v)
+
     def scaled(self, j: int, features: str = "features") -> Column:
         x = (F.col(features)[j] - F.lit(self.mean[j])) / F.lit(self.std[j])
         return F.least(F.greatest(x, F.lit(-CLIP_SD)), F.lit(CLIP_SD))
@@ -142,25 +152,29 @@ def train_logistic(features: DataFrame, config: TrainConfig | None = None) -> Lo
     model = LogisticModel(weights=[0.0] * N_FEATURES, bias=0.0, mean=mean, std=std)
     model.weights, model.bias = discriminant(train, model)
     steps = max(1, cfg.steps_per_epoch)
-    rows = features.withColumn("_step", F.pmod(F.xxhash64(F.lit(cfg.seed), "filename"), F.lit(steps)))
+    # The scaled vectors are small (14 doubles per scan): keep them for all passes.
+    rows = features.select("filename", "label", "split", model.scaled_vector().alias("_x"),
+                           F.pmod(F.xxhash64(F.lit(cfg.seed), "filename"), F.lit(steps)).alias("_step")).persist()
     m = [0.0] * (N_FEATURES + 1)
     v = [0.0] * (N_FEATURES + 1)
     t = 0
     w_col = F.lit(pos_weight)
 
     def one_pass(step: int | None):
-        z = model.logit()
+        z = model.vector_logit()
         y = F.col("label")
         in_step = (F.col("split") == "train") & (F.lit(True) if step is None else (F.col("_step") == step))
         g = F.when(in_step, focal_grad(z, y, w_col))
         loss = focal_loss(z, y, w_col)
         right = ((sigmoid(z) > 0.5).cast("int") == y).cast("double")
-        aggs = [F.sum(g * model.scaled(j)).alias(f"g{j}") for j in range(N_FEATURES)]
-        aggs += [F.sum(g).alias("gb"), F.count(g).alias("n")]
+        per_row = rows.select(g.alias("_g"), "_x", F.col("split"), loss.alias("_loss"), right.alias("_right"))
+        aggs = [F.sum(F.col("_g") * F.col("_x")[j]).alias(f"g{j}") for j in range(N_FEATURES)]
+        aggs += [F.sum("_g").alias("gb"), F.count("_g").alias("n")]
         for sp in ("train", "val"):
             is_sp = F.col("split") == sp
-            aggs += [F.avg(F.when(is_sp, loss)).alias(f"{sp}_loss"), F.avg(F.when(is_sp, right)).alias(f"{sp}_acc")]
-        return rows.agg(*aggs).collect()[0]
+            aggs += [F.avg(F.when(is_sp, F.col("_loss"))).alias(f"{sp}_loss"),
+                     F.avg(F.when(is_sp, F.col("_right"))).alias(f"{sp}_acc")]
+        return per_row.agg(*aggs).collect()[0]
 
     def record(r, epoch):
         model.history.append({"epoch": epoch, "train_loss": r["train_loss"], "train_acc": r["train_acc"],
@@ -185,6 +199,7 @@ def train_logistic(features: DataFrame, config: TrainConfig | None = None) -> Lo
                 params[k] -= cfg.learning_rate * mh / (math.sqrt(vh) + cfg.eps)
             model.weights, model.bias = params[:-1], params[-1]
     record(one_pass(None), cfg.epochs)
+    rows.unpersist()
     return model
 
 
