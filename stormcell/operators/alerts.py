@@ -16,8 +16,10 @@ from stormcell.functions.scoring import round_half_even
 from stormcell.functions.geo import (DEFAULT_POINT, DEFAULT_RADIUS_KM, covering_cells, haversine_km,
                                      lat_cell, lon_cell, rounded_km)
 
-# Radius, in km, of the first search ring used to find nearest detections.
+# Radius, in km, of the search ring used for days with many detections.
 NEAREST_RING_KM = 1000.0
+# Days with more detections than this search the ring first; others compare directly.
+DENSE_DAY_DETECTIONS = 60
 
 
 def watched_locations(locations: DataFrame) -> DataFrame:
@@ -106,30 +108,40 @@ def _top_k(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_detections(latest: DataFrame, locations: DataFrame, k: int = 10,
-                       ring_km: float = NEAREST_RING_KM) -> DataFrame:
+                       ring_km: float = NEAREST_RING_KM, dense_day: int = DENSE_DAY_DETECTIONS) -> DataFrame:
     """For each location and day, the ``k`` closest detections, whatever the radius.
 
-    Exact k-nearest search in two steps.  First every location is joined
-    through the cell grid to the detections within ``ring_km``; a
-    (location, day) is settled when at least k of them have a rounded
-    distance of at most ``ring_km - 0.2``, because anything outside the ring
-    rounds to more than that.  The unsettled (location, day) pairs are then
-    compared with every detection of their day, which holds at most one
-    latest row per station, so that step is bounded by the station list.
+    A day holds at most one latest row per station, so its detections are
+    bounded by the station list.  Days with at most ``dense_day`` detections
+    compare every location with each of them directly (join on day, top-k
+    per group with a partial limit before the shuffle).  Denser days first
+    search a ring of ``ring_km`` through the cell grid: a (location, day) is
+    settled when k detections lie within ``ring_km - 0.2`` after rounding,
+    since anything outside the ring rounds to more; the rest fall back to
+    the direct comparison.
     """
     locs = watched_locations(locations)
     dets = detections(latest)
     dist = rounded_km(haversine_km("loc_lat", "loc_lon", "latitude", "longitude"))
-    near = _expand(locs, F.lit(ring_km)).join(dets, ["lat_cell", "lon_cell"]) \
+    per_day = dets.groupBy("day").agg(F.count("*").alias("_n"))
+    sparse_days = per_day.filter(F.col("_n") <= dense_day).select("day")
+    dense_days = per_day.filter(F.col("_n") > dense_day).select("day")
+
+    def direct(keys: DataFrame) -> DataFrame:
+        pairs = keys.join(dets, "day").withColumn("distance_km", dist)
+        return _top_k(pairs, k)
+
+    sparse = direct(_location_days(locs, sparse_days))
+    dense_dets = dets.join(dense_days, "day", "left_semi")
+    near = _expand(locs, F.lit(ring_km)).join(dense_dets, ["lat_cell", "lon_cell"]) \
         .withColumn("distance_km", dist).filter(F.col("distance_km") <= F.lit(ring_km))
     whole = Window.partitionBy("location_id", "day")
     near = near.withColumn("_inner", F.count_if(F.col("distance_km") <= F.lit(ring_km - 0.2)).over(whole))
     settled = _top_k(near.filter(F.col("_inner") >= k), k)
     settled_keys = near.filter(F.col("_inner") >= k).select("location_id", "day").distinct()
-    open_keys = _location_days(locs.select("location_id"), dets.select("day").distinct()) \
-        .join(settled_keys, ["location_id", "day"], "left_anti")
-    rest = open_keys.join(locs, "location_id").join(dets, "day").withColumn("distance_km", dist)
-    out = settled.unionByName(_top_k(rest, k), allowMissingColumns=True)
+    open_keys = _location_days(locs, dense_days).join(settled_keys, ["location_id", "day"], "left_anti")
+    out = sparse.unionByName(settled, allowMissingColumns=True) \
+        .unionByName(direct(open_keys), allowMissingColumns=True)
     return out.select("location_id", "day", F.col("rank").cast("int"), "sensor", "distance_km", "probability")
 
 

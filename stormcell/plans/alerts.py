@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.geo import DEFAULT_POINT
@@ -16,7 +17,9 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pr.latest_per_station(_valid(spark, tables_dir))
+    """Latest state per (day, station), kept for reuse: it holds at most one row per
+    station and day, and alert jobs read it several times (day list, detections)."""
+    return pr.latest_per_station(_valid(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def prediction_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
