@@ -26,14 +26,14 @@ def _now() -> datetime.datetime:
 def run_preprocess(spark: SparkSession, tables_dir: str, scans_out: str, quarantine_out: str) -> dict:
     """Write preprocessed scans by year and scan date, and the quarantined files with reasons.
 
-    Only partitions present in this run are overwritten; bad files never
-    stop the job.
+    The run's partitions supersede the same partitions of earlier runs
+    (``sinks.read_scans``); bad files never stop the job.
     """
     raw = read_table(spark, tables_dir, "radar_scans")
     bad = sc.quarantined_scans(raw).withColumn("checked_at", F.lit(_now()))
     sinks.append(bad, quarantine_out)
-    sinks.write_scans(sc.preprocess_scans(raw), scans_out)
-    return {"quarantined": spark.read.parquet(quarantine_out).count()}
+    run = sinks.write_scans(sc.preprocess_scans(raw), scans_out)
+    return {"run": run, "quarantined": spark.read.parquet(quarantine_out).count()}
 
 
 def run_ingest_record(spark: SparkSession, tables_dir: str, log_path: str, run_id: str | None = None) -> int:
@@ -46,7 +46,7 @@ def run_ingest_record(spark: SparkSession, tables_dir: str, log_path: str, run_i
 
 def run_batch_predictions(spark: SparkSession, tables_dir: str, out_path: str, run_id: str | None = None,
                           now=None) -> dict:
-    """Replace the stored prediction table with one run's records; empty results keep the old table."""
+    """Make one run's records the current prediction table; an empty result keeps the current one."""
     scores = read_table(spark, tables_dir, "model_scores")
     sites = read_table(spark, tables_dir, "radar_sites")
     rid = fc.latest_scored_run(scores) if run_id is None else F.lit(run_id)

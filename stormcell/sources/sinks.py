@@ -1,37 +1,72 @@
 """Writers for the stored outputs: scans, quarantine, predictions, run logs and the registry.
 
-Writers take their destination as an argument.  Micro-batch writers put
-each batch in its own ``batch_id=N`` folder and overwrite only that folder,
-so a retried batch replaces its own output and never duplicates it.
+Writers only add files; they never delete or overwrite what is stored.
+"Replacing" a table writes a new version folder, and readers resolve the
+newest one:
+
+* preprocessed scans go to ``<out>/run=<id>/year=…/scan_date=…``; a
+  (year, scan_date) partition is read from the newest run that wrote it, so
+  a rerun supersedes exactly the partitions it writes;
+* a replaced table goes to ``<path>/version=<id>``; the newest version is
+  current, and an empty result writes no version;
+* a micro-batch goes to ``<path>/batch_id=N/attempt=<id>``; readers keep one
+  attempt per batch, so a retried batch never duplicates rows.
 """
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the file system that holds it (local, HDFS or object store)."""
+def new_version_id() -> str:
+    """Sortable, unique folder id: UTC time to the microsecond plus a random suffix."""
+    now = datetime.datetime.now(datetime.timezone.utc)
+    return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the file system that holds it (local, HDFS or object store)."""
+    fs, hpath = _fs_path(spark, path)
     return fs.exists(hpath)
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def list_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix``."""
     if not path_exists(spark, path):
-        return None
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+        return []
+    fs, hpath = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
-def write_scans(scans: DataFrame, out_dir: str) -> None:
-    """Preprocessed scans by year and scan date; a rerun overwrites only the partitions it writes."""
-    scans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("year", "scan_date").parquet(out_dir)
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
+def write_scans(scans: DataFrame, out_dir: str, run_id: str | None = None) -> str:
+    """Write preprocessed scans as a new run, partitioned by year and scan date; returns the run id."""
+    run = run_id or new_version_id()
+    scans.write.mode("errorifexists").partitionBy("year", "scan_date").parquet(f"{out_dir.rstrip('/')}/run={run}")
+    return run
+
+
+def read_scans(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Stored scans: every (year, scan_date) partition from the newest run that wrote it."""
+    stored = spark.read.option("basePath", out_dir).parquet(out_dir)
+    newest = stored.groupBy("year", "scan_date").agg(F.max("run").alias("_run"))
+    cond = [stored["year"].eqNullSafe(newest["year"]), stored["scan_date"].eqNullSafe(newest["scan_date"]),
+            stored["run"] == newest["_run"]]
+    return stored.join(F.broadcast(newest), cond, "left_semi").drop("run")
 
 
 def append(df: DataFrame, path: str) -> None:
@@ -39,25 +74,38 @@ def append(df: DataFrame, path: str) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to ``path/batch_id=N``, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}")
+    """Write one micro-batch attempt to ``path/batch_id=N/attempt=<id>``."""
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/batch_id={int(batch_id)}/attempt={new_version_id()}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of every micro-batch under ``path``, one (the latest) attempt per batch."""
+    stored = spark.read.option("basePath", path).parquet(path)
+    last = stored.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return stored.join(F.broadcast(last), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def replace_unless_empty(df: DataFrame, path: str) -> int:
-    """Replace the table at ``path`` with ``df``; an empty result leaves the stored table as it was.
+    """Make ``df`` the current version of the table at ``path``; an empty result keeps the current one.
 
-    Returns the number of rows written (0 when nothing was replaced).
+    Returns the number of rows written (0 when nothing was written).
     """
     df = df.persist()
     try:
         n = df.count()
         if n:
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/version={new_version_id()}")
         return n
     finally:
         df.unpersist()
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of a table written with :func:`replace_unless_empty` (None if none)."""
+    versions = list_dirs(spark, path, "version=")
+    return spark.read.parquet(f"{path.rstrip('/')}/{versions[-1]}") if versions else None
+
+
 def append_new_keys(df: DataFrame, path: str, keys: list[str]) -> int:
     """Append rows whose key is not stored yet; returns the number appended."""
     stored = read_if_exists(df.sparkSession, path)

@@ -30,7 +30,7 @@ def start_ingest(spark: SparkSession, source_dir: str, schema: StructType, out_d
             sinks.write_batch(sc.quarantined_scans(batch), f"{out_dir}/quarantine", batch_id)
             fresh = sc.scan_files(batch)
             if sinks.path_exists(batch.sparkSession, scans_path):
-                stored = batch.sparkSession.read.parquet(scans_path) \
+                stored = sinks.read_batches(batch.sparkSession, scans_path) \
                     .filter(F.col("batch_id") != F.lit(int(batch_id))).select("filename").distinct()
                 fresh = fresh.join(stored, "filename", "left_anti")
             sinks.write_batch(sc.preprocess_scans(fresh), scans_path, batch_id)
@@ -47,10 +47,10 @@ def start_ingest(spark: SparkSession, source_dir: str, schema: StructType, out_d
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stored preprocessed scans, one row per file name."""
-    stored = spark.read.parquet(f"{out_dir}/scans")
+    stored = sinks.read_batches(spark, f"{out_dir}/scans")
     first = stored.groupBy("filename").agg(F.min("batch_id").alias("batch_id"))
     return stored.join(first, ["filename", "batch_id"], "left_semi").select(*sc.SCAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id")
+    return sinks.read_batches(spark, f"{out_dir}/quarantine").drop("batch_id")

@@ -39,7 +39,7 @@ def start_predictions(spark: SparkSession, source_dir: str, schema: StructType,
             sinks.write_batch(fc.batch_prediction_drops(batch, sites, run_id), f"{out_dir}/dropped", batch_id)
             recs = fc.keyed_predictions(batch, sites).dropDuplicates(["run_id", "filename"])
             if sinks.path_exists(batch.sparkSession, store):
-                done = batch.sparkSession.read.parquet(store) \
+                done = sinks.read_batches(batch.sparkSession, store) \
                     .filter(F.col("batch_id") != F.lit(int(batch_id))).select("run_id", "filename")
                 recs = recs.join(done, ["run_id", "filename"], "left_anti")
             out = recs.withColumn("scan_id", stable_scan_id()).withColumn("source", F.lit("batch"))
@@ -56,8 +56,8 @@ def start_predictions(spark: SparkSession, source_dir: str, schema: StructType,
 
 
 def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/store").select(*STORE_COLUMNS)
+    return sinks.read_batches(spark, f"{out_dir}/store").select(*STORE_COLUMNS)
 
 
 def read_dropped(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/dropped").groupBy("reason").agg(F.sum("rows").alias("rows"))
+    return sinks.read_batches(spark, f"{out_dir}/dropped").groupBy("reason").agg(F.sum("rows").alias("rows"))

@@ -53,7 +53,8 @@ def _state_changes(spark, source_dir, schema, files_per_batch) -> DataFrame:
 
 
 def _write_state(changes: DataFrame, out_dir: str, batch_id: int) -> None:
-    changes.write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/state/batch_id={int(batch_id)}")
+    changes.write.mode("errorifexists").partitionBy("day") \
+        .parquet(f"{out_dir}/state/batch_id={int(batch_id)}/attempt={sinks.new_version_id()}")
 
 
 def start_station_state(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
@@ -70,7 +71,7 @@ def start_station_state(spark: SparkSession, source_dir: str, schema: StructType
 
 def read_station_state(spark: SparkSession, out_dir: str, days: DataFrame | None = None) -> DataFrame:
     """Current state: for each (day, sensor), its row from the newest batch that changed it."""
-    stored = spark.read.option("basePath", f"{out_dir}/state").parquet(f"{out_dir}/state")
+    stored = sinks.read_batches(spark, f"{out_dir}/state")
     if days is not None:
         stored = stored.join(F.broadcast(days), "day", "left_semi")
     return sinks.latest_per_key(stored, ["day", "sensor"]).select(*pr.LATEST_COLUMNS)
@@ -98,7 +99,7 @@ def start_alerts(spark: SparkSession, source_dir: str, schema: StructType, locat
             fresh = al.proximity_alerts(state, locations)
             alerts_path = f"{out_dir}/alerts"
             if sinks.path_exists(batch.sparkSession, alerts_path):
-                prior = batch.sparkSession.read.parquet(alerts_path) \
+                prior = sinks.read_batches(batch.sparkSession, alerts_path) \
                     .filter(F.col("batch_id") < F.lit(int(batch_id))).join(F.broadcast(days), "day", "left_semi")
                 current = sinks.latest_per_key(prior, ["location_id", "day"]).select(*alert_cols)
                 cond = [fresh[c].eqNullSafe(current[c]) for c in alert_cols]
@@ -112,7 +113,7 @@ def start_alerts(spark: SparkSession, source_dir: str, schema: StructType, locat
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current alert state of every (location, day) the stream has touched."""
-    stored = spark.read.parquet(f"{out_dir}/alerts")
+    stored = sinks.read_batches(spark, f"{out_dir}/alerts")
     return sinks.latest_per_key(stored, ["location_id", "day"]).select(
         "location_id", "day", "alert", "stations_in_range", "closest_km", "max_probability",
         "status_sensor", "nearest_sensor")
@@ -120,4 +121,4 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_alert_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every emitted alert change with the batch that emitted it."""
-    return spark.read.parquet(f"{out_dir}/alerts")
+    return sinks.read_batches(spark, f"{out_dir}/alerts")

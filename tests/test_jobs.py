@@ -12,14 +12,21 @@ from stormcell.sources import sinks
 def test_preprocess_writes_partitions_and_quarantine(spark, sf001, scratch):
     out, bad = os.path.join(scratch, "scans"), os.path.join(scratch, "bad")
     jobs.run_preprocess(spark, sf001, out, bad)
-    stored = spark.read.parquet(out)
+    stored = sinks.read_scans(spark, out)
     assert {"year", "scan_date"} <= set(stored.columns)
     n = stored.count()
+    assert n == spark.read.parquet(os.path.join(sf001, "radar_scans.parquet")).filter(
+        F.col("filename").endswith(".nc")).select("filename").distinct().count() - bad_names(spark, bad)
     jobs.run_preprocess(spark, sf001, out, bad)
-    assert spark.read.parquet(out).count() == n
+    assert sinks.read_scans(spark, out).count() == n
+    assert len(sinks.list_dirs(spark, out, "run=")) == 2
     assert spark.read.parquet(bad).filter(F.col("reason").isNull()).count() == 0
 
 
+def bad_names(spark, bad):
+    return spark.read.parquet(bad).select("filename").distinct().count()
+
+
 def test_ingest_skips_recorded_years(spark, sf001, scratch):
     log = os.path.join(scratch, "ingest")
     first = jobs.run_ingest_record(spark, sf001, log, "run-1")
@@ -30,9 +37,10 @@ def test_ingest_skips_recorded_years(spark, sf001, scratch):
 def test_prediction_table_replaced_unless_empty(spark, sf001, scratch):
     out = os.path.join(scratch, "preds")
     r = jobs.run_batch_predictions(spark, sf001, out)
-    assert r["written"] > 0 and spark.read.parquet(out).count() == r["written"]
+    assert r["written"] > 0 and sinks.read_current(spark, out).count() == r["written"]
     empty = jobs.run_batch_predictions(spark, sf001, out, run_id="no-such-run")
-    assert empty["written"] == 0 and spark.read.parquet(out).count() == r["written"]
+    assert empty["written"] == 0 and sinks.read_current(spark, out).count() == r["written"]
+    assert len(sinks.list_dirs(spark, out, "version=")) == 1
 
 
 def test_metric_logs_do_not_repeat(spark, sf001, scratch):
