@@ -70,7 +70,7 @@ def pooled_grids(tensors: DataFrame) -> DataFrame:
     gather = F.expr(let_sql({"d": "data"},
                             f"transform(sequence(0, shape_c * _A2 * _R2 * _S - 1), o -> greatest({', '.join(cells)}))"))
     return t.withColumn("shape_c", F.lit(len(CHANNELS))) \
-        .select("filename", F.array("shape_c", "_A2", "_R2", "_S").alias("shape"), gather.alias("data"))
+        .select("filename", F.array("shape_c", "_A2", "_R2", "_S").cast("array<int>").alias("shape"), gather.alias("data"))
 
 
 def scan_tensor_stats(tensors: DataFrame) -> DataFrame:

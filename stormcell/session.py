@@ -36,29 +36,41 @@ def build_session(master: str | None = None, app_name: str = "stormcell",
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession, purpose: str, fallback: str | None = None) -> str:
-    """A fresh folder under the cluster's shared checkpoint root.
+# Checkpoint roots chosen by ``checkpoint_root`` where the session names none,
+# keyed by application id.  ``spark.checkpoint.dir`` is a static setting, so a
+# running session cannot take a new value; the fallback is registered with the
+# SparkContext instead and remembered here.
+_FALLBACK_ROOTS: dict[str, str] = {}
+
+
+def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
+    """The shared folder for checkpoints and intermediate tables.
 
-    The root is ``spark.checkpoint.dir`` as the cluster sets it.  Only when
-    it is unset (tests, a laptop) is ``fallback`` used, and then it is also
-    registered as the session's checkpoint root.
+    This is ``spark.checkpoint.dir`` as the cluster sets it.  Only when it is
+    unset (tests, a laptop) is ``fallback`` used; it then also becomes the
+    SparkContext's checkpoint folder, so ``DataFrame.checkpoint()`` writes there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not fallback:
-            raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-        root = fallback
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    if root:
+        return root
+    app = spark.sparkContext.applicationId
+    if app in _FALLBACK_ROOTS:
+        return _FALLBACK_ROOTS[app]
+    if not fallback:
+        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
+    spark.sparkContext.setCheckpointDir(fallback)
+    _FALLBACK_ROOTS[app] = fallback
+    return fallback
+
+
+def shared_dir(spark: SparkSession, purpose: str, fallback: str | None = None) -> str:
+    """A fresh, not yet existing folder name under the shared checkpoint root."""
+    return os.path.join(checkpoint_root(spark, fallback), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Make ``DataFrame.checkpoint()`` write under the shared root."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or fallback
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.conf.set("spark.checkpoint.dir", root)
+    """Make ``DataFrame.checkpoint()`` write under the shared root; return the root."""
+    root = checkpoint_root(spark, fallback)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -67,22 +79,29 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``stormcell`` importable in the session's Python workers.
+    """Make ``stormcell`` importable in the Python workers of a local session.
 
     Jobs with Python tasks (``mapInPandas``, Python data sources) need the
-    package on every executor.  When it is not installed there, the package
-    folder is zipped once per session and added with ``addPyFile``, the same
-    as ``--py-files`` at submit time.
+    package on every executor.  On a cluster it is submitted with
+    ``--py-files`` or installed on the workers, and nothing is done here.
+    Under a local master the package folder is zipped once per session into
+    the checkpoint root and added with ``addPyFile``.
     """
     import shutil
-    import tempfile
 
     sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
     key = (id(sc), sc.applicationId)
     if key in _SHIPPED:
         return
+    root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    if "://" in root:
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    base = os.path.join(tempfile.mkdtemp(prefix="stormcell-pkg-"), "stormcell")
+    base = os.path.join(root, f"pkg-{uuid.uuid4().hex[:12]}", "stormcell")
     archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="stormcell")
     sc.addPyFile(archive)
     _SHIPPED.add(key)

@@ -10,14 +10,12 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 @pytest.fixture(scope="session")
 def spark():
-    from stormcell.session import build_session
+    from stormcell.session import build_session, checkpoint_root
     s = build_session("local[4]", app_name="stormcell-tests", shuffle_partitions=4,
                       extra={"spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="stormcell-ckpt-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+        checkpoint_root(s, tempfile.mkdtemp(prefix="stormcell-ckpt-"))
     yield s
     s.stop()
 
