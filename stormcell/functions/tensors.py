@@ -59,10 +59,3 @@ def frame(var: str) -> Column:
                                  f"+ ((i div _S) % _R) * _sr + (i % _S) * _ss AS INT)])")
     return F.expr(f"CASE WHEN {var} IS NULL THEN NULL WHEN {_contiguous()} THEN slice({var}, 1, {n}) "
                   f"ELSE {gather} END")
-
-
-def plane(var: str, sweep: int) -> Column:
-    """One (azimuth, range) plane of ``var`` at ``sweep`` in the first frame, or NULL if absent."""
-    body = let_sql({"a": var}, f"transform(sequence(0, _A * _R - 1), i -> "
-                               f"v.a[CAST((i div _R) * _sa + (i % _R) * _sr + {sweep} * _ss AS INT)])")
-    return F.expr(f"CASE WHEN {var} IS NULL OR {sweep} >= _S THEN NULL ELSE {body} END")

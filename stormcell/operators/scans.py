@@ -2,8 +2,8 @@
 
 A scan is one row holding its axis names, axis sizes and one flat row-major
 float array per radar variable, so preprocessing is a per-row projection with
-no shuffle.  Array arithmetic uses Spark's higher-order functions and stays
-in the JVM.
+no shuffle.  Element-wise array arithmetic uses Spark's higher-order functions
+and stays in the JVM.
 """
 
 from __future__ import annotations

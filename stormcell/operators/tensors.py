@@ -2,15 +2,22 @@
 
 Tensors are ``(shape array<int>, data array<float>)`` rows, row-major over
 ``shape``; the batch axis is the DataFrame's rows, so every operator here is
-a per-row projection and never shuffles.
+a per-row step and never shuffles.  Stacking is built-in array functions;
+reshapes, pooling, resizing and saliency are NumPy kernels run over Arrow
+batches (see :mod:`stormcell.operators.arrays`), since an index gather in
+Spark SQL is interpreted value by value.
 """
 
 from __future__ import annotations
 
+import functools
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormcell.functions.tensors import frame, let_sql, plane, with_layout
+from stormcell.functions.tensors import frame, let_sql, with_layout
+from stormcell.operators.arrays import first_frame, map_arrays
 from stormcell.operators.scans import VARIABLES
 
 CHANNELS = VARIABLES + ["mask"]
@@ -27,8 +34,21 @@ def scan_tensors(scans: DataFrame) -> DataFrame:
                     F.concat(*parts).alias("data"))
 
 
-def _dims(prefix: str = "") -> DataFrame:
-    return [F.col("shape")[1].alias("_A"), F.col("shape")[2].alias("_R"), F.col("shape")[3].alias("_S")]
+def _two_sweeps(t: np.ndarray) -> np.ndarray:
+    """Exactly two sweeps on the last axis: a single sweep is repeated, extra sweeps are dropped."""
+    return t[..., [0, 1]] if t.shape[-1] >= 2 else t[..., [0, 0]]
+
+
+def _dims4(shape) -> tuple[int, int, int, int]:
+    c, a, r, s = (int(x) for x in shape)
+    return c, a, r, s
+
+
+def _serving_kernel(shape, data, k):
+    c, a, r, s = _dims4(shape)
+    t = _two_sweeps(data.reshape(c, a, r, s))
+    folded = np.transpose(t, (0, 3, 1, 2)).reshape(2 * c, a, r)[:k]
+    return [folded.shape[0], a, r], folded.ravel()
 
 
 def serving_tensors(tensors: DataFrame, k: int = 14) -> DataFrame:
@@ -37,40 +57,33 @@ def serving_tensors(tensors: DataFrame, k: int = 14) -> DataFrame:
     The first ``min(k, 14)`` of the 14 folded channels are kept; shape [k', A, R].
     """
     kk = max(0, min(int(k), 2 * len(CHANNELS)))
-    t = tensors.select("filename", "data", *_dims())
-    gather = F.expr(let_sql({"d": "data"},
-        f"transform(sequence(0, {kk} * _A * _R - 1), o -> v.d[CAST("
-        f"((o div (_A * _R)) div 2) * _A * _R * _S"          # channel c
-        f" + ((o div _R) % _A) * _R * _S"                     # azimuth
-        f" + (o % _R) * _S"                                   # range
-        f" + IF(_S = 1, 0, (o div (_A * _R)) % 2) AS INT)])"))  # sweep s, repeated when single
-    return t.select("filename", F.array(F.lit(kk), "_A", "_R").alias("shape"), gather.alias("data"))
+    return map_arrays(tensors, functools.partial(_serving_kernel, k=kk), ["shape", "data"], [], ["filename"],
+                      [("shape", "array<int>"), ("data", "array<float>")])
+
+
+def _volume_kernel(shape, data):
+    c, a, r, s = _dims4(shape)
+    t = np.transpose(_two_sweeps(data.reshape(c, a, r, s)), (0, 3, 1, 2))
+    return [c, 4, a, r], np.concatenate([t, t], axis=1).ravel()
 
 
 def volume_tensors(tensors: DataFrame) -> DataFrame:
     """3-D model input: sweeps as depth, two sweeps, depth doubled once to s0, s1, s0, s1; shape [7, 4, A, R]."""
-    c = len(CHANNELS)
-    t = tensors.select("filename", "data", *_dims())
-    gather = F.expr(let_sql({"d": "data"},
-        f"transform(sequence(0, {c} * 4 * _A * _R - 1), o -> v.d[CAST("
-        f"(o div (4 * _A * _R)) * _A * _R * _S"
-        f" + ((o div _R) % _A) * _R * _S"
-        f" + (o % _R) * _S"
-        f" + IF(_S = 1, 0, ((o div (_A * _R)) % 4) % 2) AS INT)])"))
-    return t.select("filename", F.array(F.lit(c), F.lit(4), "_A", "_R").alias("shape"), gather.alias("data"))
+    return map_arrays(tensors, _volume_kernel, ["shape", "data"], [], ["filename"],
+                      [("shape", "array<int>"), ("data", "array<float>")])
+
+
+def _pool_kernel(shape, data):
+    c, a, r, s = _dims4(shape)
+    a2, r2 = a // 2, r // 2
+    t = data.reshape(c, a, r, s)[:, : 2 * a2, : 2 * r2, :]
+    return [c, a2, r2, s], t.reshape(c, a2, 2, r2, 2, s).max(axis=(2, 4)).ravel()
 
 
 def pooled_grids(tensors: DataFrame) -> DataFrame:
     """2 x 2 max pooling over azimuth and range; partial windows at the edge are dropped."""
-    t = tensors.select("filename", "data", *_dims()) \
-        .withColumns({"_A2": F.expr("_A div 2"), "_R2": F.expr("_R div 2")})
-    base = ("((o div (_A2 * _R2 * _S)) * _A * _R * _S + (2 * ((o div (_R2 * _S)) % _A2)) * _R * _S"
-            " + (2 * ((o div _S) % _R2)) * _S + o % _S)")
-    cells = [f"v.d[CAST({base} + {da} * _R * _S + {dr} * _S AS INT)]" for da in (0, 1) for dr in (0, 1)]
-    gather = F.expr(let_sql({"d": "data"},
-                            f"transform(sequence(0, shape_c * _A2 * _R2 * _S - 1), o -> greatest({', '.join(cells)}))"))
-    return t.withColumn("shape_c", F.lit(len(CHANNELS))) \
-        .select("filename", F.array("shape_c", "_A2", "_R2", "_S").cast("array<int>").alias("shape"), gather.alias("data"))
+    return map_arrays(tensors, _pool_kernel, ["shape", "data"], [], ["filename"],
+                      [("shape", "array<int>"), ("data", "array<float>")])
 
 
 def scan_tensor_stats(tensors: DataFrame) -> DataFrame:
@@ -94,40 +107,69 @@ def scan_channel_features(tensors: DataFrame) -> DataFrame:
     return t.select("filename", feats.alias("features"))
 
 
+def _plane(dims, shape, values, sweep: int):
+    """The (azimuth, range) plane at ``sweep`` of the first frame, or None if absent."""
+    if values is None:
+        return None
+    f = first_frame(dims, shape, values)
+    return f[:, :, sweep] if 0 <= sweep < f.shape[2] else None
+
+
+def _plane_kernel(dims, shape, values, sweep):
+    p = _plane(dims, shape, values, sweep)
+    return None if p is None else (p.shape[1], p.ravel())
+
+
 def grid_cells(scans: DataFrame, var: str = "dbz", sweep: int = 0) -> DataFrame:
     """One row per (azimuth, range_gate) cell of one variable at one sweep of the first frame."""
-    t = with_layout(scans).select("filename", "_R", plane(var, sweep).alias("_plane")) \
-        .filter(F.col("_plane").isNotNull())
+    t = map_arrays(scans.withColumnRenamed(var, "values"), functools.partial(_plane_kernel, sweep=sweep),
+                   ["values"], ["dims", "shape"], ["filename"], [("_R", "int"), ("_plane", "array<float>")])
     return t.select("filename", "_R", F.posexplode("_plane").alias("_i", "value")).select(
         "filename", F.expr("CAST(_i div _R AS INT)").alias("azimuth"),
         F.expr("CAST(_i % _R AS INT)").alias("range_gate"), F.col("value").cast("float").alias("value"))
 
 
-def _plane_rows(scans: DataFrame, var: str, sweep: int) -> DataFrame:
-    return with_layout(scans).select("filename", "_A", "_R", plane(var, sweep).alias("_plane")) \
-        .filter(F.col("_plane").isNotNull())
+def rescale(x: np.ndarray) -> np.ndarray:
+    """``(x - min) / (max - min + 1e-8)`` in double precision; a constant array gives zeros."""
+    x = np.asarray(x, dtype=np.float64)
+    if x.size == 0:
+        return x
+    lo, hi = x.min(), x.max()
+    return (x - lo) / (hi - lo + 1e-8)
 
 
-def rescale(col: str) -> F.Column:
-    """``(x - min) / (max - min + 1e-8)`` over the array; a constant array gives zeros."""
-    return F.expr(let_sql({"a": col, "lo": f"array_min({col})", "hi": f"array_max({col})"},
-                          "transform(v.a, x -> (CAST(x AS DOUBLE) - v.lo) / (v.hi - v.lo + 1e-8D))"))
+def _rescaled_kernel(dims, shape, values, sweep):
+    p = _plane(dims, shape, values, sweep)
+    return None if p is None else (list(p.shape), rescale(p).ravel())
 
 
 def rescaled_grids(scans: DataFrame, var: str = "dbz", sweep: int = 0) -> DataFrame:
     """One plane per scan rescaled to 0..1 by its own minimum and maximum; shape [A, R]."""
-    t = _plane_rows(scans, var, sweep).withColumn(
-        "_plane", F.transform("_plane", lambda x: x.cast("double")))
-    return t.select("filename", F.array("_A", "_R").alias("shape"), rescale("_plane").alias("data"))
+    return map_arrays(scans.withColumnRenamed(var, "values"), functools.partial(_rescaled_kernel, sweep=sweep),
+                      ["values"], ["dims", "shape"], ["filename"],
+                      [("shape", "array<int>"), ("data", "array<double>")])
+
 
+def _axis(n: int, m: int):
+    """Per output index along one axis: lower and upper source index and the upper weight."""
+    p = np.maximum(0.0, (np.arange(m) + 0.5) * n / m - 0.5)
+    lo = np.floor(p).astype(np.int64)
+    return lo, np.minimum(lo + 1, n - 1), p - lo
 
-def _axis_weights(n: str, m: int) -> F.Column:
-    """Per output index: lower source index, upper source index (clamped) and upper weight."""
-    return F.expr(
-        f"transform(sequence(0, {m - 1}), i -> named_struct("
-        f"'lo', CAST(floor(greatest(0D, (i + 0.5D) * {n} / {m}D - 0.5D)) AS INT),"
-        f"'hi', CAST(least(floor(greatest(0D, (i + 0.5D) * {n} / {m}D - 0.5D)) + 1, {n} - 1) AS INT),"
-        f"'w', greatest(0D, (i + 0.5D) * {n} / {m}D - 0.5D) - floor(greatest(0D, (i + 0.5D) * {n} / {m}D - 0.5D))))")
+
+def resize_bilinear(plane: np.ndarray, h: int, w: int) -> np.ndarray:
+    """Bilinear resize to h x w with half-pixel centres, upper neighbour clamped to the edge."""
+    ylo, yhi, yw = _axis(plane.shape[0], h)
+    xlo, xhi, xw = _axis(plane.shape[1], w)
+    p = plane.astype(np.float64)
+    top = (1.0 - xw) * p[np.ix_(ylo, xlo)] + xw * p[np.ix_(ylo, xhi)]
+    bottom = (1.0 - xw) * p[np.ix_(yhi, xlo)] + xw * p[np.ix_(yhi, xhi)]
+    return (1.0 - yw)[:, None] * top + yw[:, None] * bottom
+
+
+def _resized_kernel(dims, shape, values, sweep, h, w):
+    p = _plane(dims, shape, values, sweep)
+    return None if p is None else ([h, w], resize_bilinear(p, h, w).ravel())
 
 
 def resized_grids(scans: DataFrame, var: str = "dbz", sweep: int = 0, h: int = 32, w: int = 64) -> DataFrame:
@@ -136,15 +178,23 @@ def resized_grids(scans: DataFrame, var: str = "dbz", sweep: int = 0, h: int = 3
     Source position ``max(0, (i + 0.5) * n / m - 0.5)`` per axis, upper
     neighbour clamped to the edge.
     """
-    t = _plane_rows(scans, var, sweep) \
-        .withColumn("_p", F.transform("_plane", lambda x: x.cast("double"))) \
-        .withColumn("_ys", _axis_weights("_A", h)).withColumn("_xs", _axis_weights("_R", w))
-    y, x = f"v.ys[o div {w}]", f"v.xs[o % {w}]"
-    body = let_sql({"p": "_p", "ys": "_ys", "xs": "_xs"}, (
-        f"transform(sequence(0, {h * w} - 1), o -> "
-        f"(1D - {y}.w) * ((1D - {x}.w) * v.p[{y}.lo * _R + {x}.lo] + {x}.w * v.p[{y}.lo * _R + {x}.hi])"
-        f" + {y}.w * ((1D - {x}.w) * v.p[{y}.hi * _R + {x}.lo] + {x}.w * v.p[{y}.hi * _R + {x}.hi]))"))
-    return t.select("filename", F.array(F.lit(h), F.lit(w)).alias("shape"), F.expr(body).alias("data"))
+    kernel = functools.partial(_resized_kernel, sweep=sweep, h=int(h), w=int(w))
+    return map_arrays(scans.withColumnRenamed(var, "values"), kernel, ["values"], ["dims", "shape"], ["filename"],
+                      [("shape", "array<int>"), ("data", "array<double>")])
+
+
+def _saliency_kernel(shape, activations, gradients):
+    if shape is None or activations is None or gradients is None or len(shape) < 2:
+        return None
+    dims = [int(x) for x in shape]
+    n = int(np.prod(dims))
+    if len(activations) != n or len(gradients) != n:
+        return None
+    c = dims[0]
+    act = activations.astype(np.float64).reshape(c, -1)
+    weights = gradients.astype(np.float64).reshape(c, -1).mean(axis=1)
+    cam = np.maximum(0.0, weights @ act)
+    return dims[1:], rescale(cam)
 
 
 def saliency_maps(maps: DataFrame) -> DataFrame:
@@ -153,18 +203,5 @@ def saliency_maps(maps: DataFrame) -> DataFrame:
 
     Records whose arrays are missing or do not match ``shape`` are skipped.
     """
-    t = maps.withColumns({
-        "_C": F.col("shape")[0],
-        "_P": F.expr("aggregate(slice(shape, 2, size(shape) - 1), 1L, (acc, x) -> acc * x)"),
-        "_N": F.expr("aggregate(shape, 1L, (acc, x) -> acc * x)"),
-    }).filter(F.col("activations").isNotNull() & F.col("gradients").isNotNull()
-              & (F.size("activations") == F.col("_N")) & (F.size("gradients") == F.col("_N"))
-              & (F.size("shape") >= 2))
-    t = t.withColumn("_w", F.expr(let_sql({"g": "gradients"},
-        "transform(sequence(0, _C - 1), c -> aggregate(slice(v.g, CAST(c * _P + 1 AS INT), CAST(_P AS INT)), 0D,"
-        " (acc, x) -> acc + CAST(x AS DOUBLE)) / _P)")))
-    t = t.withColumn("_cam", F.expr(let_sql({"w": "_w", "a": "activations"},
-        "transform(sequence(0, CAST(_P AS INT) - 1), i -> greatest(0D, aggregate(sequence(0, _C - 1), 0D,"
-        " (acc, c) -> acc + v.w[c] * CAST(v.a[CAST(c * _P + i AS INT)] AS DOUBLE))))")))
-    return t.select("map_id", "key", F.slice("shape", 2, F.size("shape") - 1).alias("shape"),
-                    rescale("_cam").alias("data"))
+    return map_arrays(maps, _saliency_kernel, ["shape", "activations", "gradients"], [], ["map_id", "key"],
+                      [("shape", "array<int>"), ("data", "array<double>")])
