@@ -20,6 +20,11 @@ from stormcell.functions.geo import (DEFAULT_POINT, DEFAULT_RADIUS_KM, covering_
 NEAREST_RING_KM = 1000.0
 # Days with more detections than this search the ring first; others compare directly.
 DENSE_DAY_DETECTIONS = 60
+# Most detection rows a join broadcasts.  Detections hold at most one latest
+# row per station and day, so they grow with the calendar and the station
+# network, not with the prediction volume: ten years of a few hundred
+# stations stay below it.  The bound is checked before each broadcast.
+MAX_BROADCAST_DETECTIONS = 1_000_000
 
 
 def watched_locations(locations: DataFrame) -> DataFrame:
@@ -36,14 +41,30 @@ def detections(latest: DataFrame) -> DataFrame:
                 lat_cell("latitude").alias("lat_cell"), lon_cell("longitude").alias("lon_cell"))
 
 
+def build_side(dets: DataFrame, max_rows: int | None = None):
+    """How to join detections: a function hinting each detection frame as the join's build side.
+
+    The detections are counted once.  Within ``max_rows`` they are
+    broadcast, so the location side (which grows with the data and whose
+    size the planner cannot see through ``explode``) is streamed in place.
+    Beyond it a sort-merge join is requested, so the planner never broadcasts
+    the location side instead.
+    """
+    limit = MAX_BROADCAST_DETECTIONS if max_rows is None else max_rows
+    if dets.count() <= limit:
+        return F.broadcast
+    return lambda df: df.hint("merge")
+
+
 def _expand(locs: DataFrame, radius) -> DataFrame:
     return locs.withColumn("cell", F.explode(covering_cells("loc_lat", "loc_lon", radius))) \
         .select("*", "cell.lat_cell", "cell.lon_cell").drop("cell")
 
 
-def pairs_within(locs: DataFrame, dets: DataFrame) -> DataFrame:
+def pairs_within(locs: DataFrame, dets: DataFrame, side=None) -> DataFrame:
     """(location, detection) pairs whose rounded distance is within the location's radius."""
-    cand = _expand(locs, F.col("radius_km")).join(dets, ["lat_cell", "lon_cell"])
+    side = side or build_side(dets)
+    cand = _expand(locs, F.col("radius_km")).join(side(dets), ["lat_cell", "lon_cell"])
     return cand.withColumn("distance_km", rounded_km(haversine_km("loc_lat", "loc_lon", "latitude", "longitude"))) \
         .filter(F.col("distance_km") <= F.col("radius_km"))
 
@@ -123,17 +144,18 @@ def nearest_detections(latest: DataFrame, locations: DataFrame, k: int = 10,
     locs = watched_locations(locations)
     dets = detections(latest)
     dist = rounded_km(haversine_km("loc_lat", "loc_lon", "latitude", "longitude"))
+    side = build_side(dets)
     per_day = dets.groupBy("day").agg(F.count("*").alias("_n"))
     sparse_days = per_day.filter(F.col("_n") <= dense_day).select("day")
     dense_days = per_day.filter(F.col("_n") > dense_day).select("day")
 
     def direct(keys: DataFrame) -> DataFrame:
-        pairs = keys.join(dets, "day").withColumn("distance_km", dist)
+        pairs = keys.join(side(dets), "day").withColumn("distance_km", dist)
         return _top_k(pairs, k)
 
     sparse = direct(_location_days(locs, sparse_days))
     dense_dets = dets.join(dense_days, "day", "left_semi")
-    near = _expand(locs, F.lit(ring_km)).join(dense_dets, ["lat_cell", "lon_cell"]) \
+    near = _expand(locs, F.lit(ring_km)).join(side(dense_dets), ["lat_cell", "lon_cell"]) \
         .withColumn("distance_km", dist).filter(F.col("distance_km") <= F.lit(ring_km))
     whole = Window.partitionBy("location_id", "day")
     near = near.withColumn("_inner", F.count_if(F.col("distance_km") <= F.lit(ring_km - 0.2)).over(whole))
