@@ -15,6 +15,7 @@ from stormcell.operators import forecast as fc
 from stormcell.operators import metrics as mt
 from stormcell.operators import registry as rg
 from stormcell.operators import scans as sc
+from stormcell.plans import evaluation
 from stormcell.sources import sinks
 from stormcell.sources.tables import read_table
 
@@ -113,3 +114,14 @@ def run_promotion(spark: SparkSession, tables_dir: str, registry_path: str, day:
     decision = rg.promote_champion(versions, day).persist()
     rg.apply_promotion(decision, versions, _now()).write.mode("append").parquet(registry_path)
     return decision
+
+
+def run_split(spark: SparkSession, tables_dir: str, out_path: str, seed: int | None = None) -> int:
+    """Store every usable scan's label and split membership so later evaluations use the same hold-out.
+
+    The split is written as a new version of the table at ``out_path``
+    (``sinks.read_current`` reads it back); an empty split keeps the current one.
+    """
+    split = evaluation.label_and_split(spark, tables_dir) if seed is None \
+        else evaluation.label_and_split(spark, tables_dir, seed)
+    return sinks.replace_unless_empty(split, out_path)
