@@ -123,6 +123,24 @@ def proximity_alerts(latest: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def alert_transitions(alerts: DataFrame) -> DataFrame:
+    """Days on which a location's alert is raised or cleared, from its per-day alert states.
+
+    Each location's days with a valid prediction are compared in date order
+    with the previous one; a location starts safe, so an alert on its first
+    day is ``raised``.  ``previous_day`` is NULL for a first day.  The
+    window is per location, whose rows are bounded by the calendar.
+    """
+    w = Window.partitionBy("location_id").orderBy("day")
+    prev = F.lag("alert").over(w)
+    marked = alerts.select(
+        "location_id", "day", F.lag("day").over(w).alias("previous_day"),
+        F.when(F.col("alert") & ~F.coalesce(prev, F.lit(False)), F.lit("raised"))
+         .when(~F.col("alert") & F.coalesce(prev, F.lit(False)), F.lit("cleared")).alias("change"),
+        "stations_in_range", "closest_km", "nearest_sensor")
+    return marked.filter(F.col("change").isNotNull())
+
+
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("location_id", "day").orderBy("distance_km", "sensor")
     return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

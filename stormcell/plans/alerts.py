@@ -111,6 +111,24 @@ def proximity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 PROXIMITY_ALERTS_SQL = "WITH " + ALERT_INPUTS_CTE + "\nSELECT * FROM alerts"
 
 
+def alert_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which each watched location's alert is raised or cleared."""
+    return al.alert_transitions(proximity_alerts(spark, tables_dir))
+
+
+ALERT_TRANSITIONS_SQL = "WITH " + ALERT_INPUTS_CTE + """,
+marked AS (
+  SELECT location_id, day, lag(day) OVER (PARTITION BY location_id ORDER BY day) AS previous_day,
+         alert, coalesce(lag(alert) OVER (PARTITION BY location_id ORDER BY day), false) AS was_alert,
+         stations_in_range, closest_km, nearest_sensor
+  FROM alerts)
+SELECT location_id, day, previous_day,
+       CASE WHEN alert AND NOT was_alert THEN 'raised' ELSE 'cleared' END AS change,
+       stations_in_range, closest_km, nearest_sensor
+FROM marked WHERE alert <> was_alert
+"""
+
+
 def nearest_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten closest detections of each location and day."""
     return al.nearest_detections(_latest(spark, tables_dir), read_table(spark, tables_dir, "watch_locations"))
