@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -70,8 +71,11 @@ def stratified_split(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     seed); the first ``test`` are test, the next ``held - test`` validation,
     the rest train.  The ordering is computed with bucketed ranks, so no
     class is ever gathered in one task.  The quota table has one row per
-    class and is broadcast.
+    class and is broadcast.  The (filename, label) input is kept once,
+    since ranks, bucket counts and quotas all read it and computing it
+    means reading and checking every scan.
     """
+    labelled = labelled.select("filename", "label").persist(StorageLevel.MEMORY_AND_DISK)
     ranked = rank_within(labelled.withColumn("_h", seeded_hash(seed, F.col("filename"))),
                          ["label"], "_h", "filename")
     q = F.broadcast(split_quotas(labelled))
@@ -92,6 +96,20 @@ def class_distribution(split: DataFrame) -> DataFrame:
         .select("split", "label", F.coalesce("scans", F.lit(0)).cast("long").alias("scans"))
 
 
+def positive_weight_from_quotas(quotas: DataFrame) -> DataFrame:
+    """Negatives over positives in the training split, from the quota table alone.
+
+    The split keeps ``n_c - held`` files of class c for training, so the
+    weight needs no ranking of the files; it equals :func:`positive_weight`
+    of the split.
+    """
+    train = F.col("n_c") - F.col("held")
+    return quotas.agg(
+        F.coalesce(F.sum(F.when(F.col("label") == 0, train)), F.lit(0)).cast("long").alias("negatives"),
+        F.coalesce(F.sum(F.when(F.col("label") == 1, train)), F.lit(0)).cast("long").alias("positives")) \
+        .withColumn("weight", F.try_divide(F.col("negatives").cast("double"), F.col("positives").cast("double")))
+
+
 def positive_weight(split: DataFrame) -> DataFrame:
     """Negatives over positives in the training split (NULL without positives)."""
     t = split.filter(F.col("split") == "train")

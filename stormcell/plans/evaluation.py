@@ -11,10 +11,18 @@ from stormcell.plans.sql_common import SCORED_ROWS_BODY, SCORED_ROWS_CTE, SPLIT_
 from stormcell.sources.tables import read_table
 
 
-def _split(spark: SparkSession, tables_dir: str, seed: int = lb.DEFAULT_SEED) -> DataFrame:
+def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = sc.good_scans(read_table(spark, tables_dir, "radar_scans"))
-    labelled = lb.label_scans(good, read_table(spark, tables_dir, "scan_catalog"))
-    return lb.stratified_split(labelled, seed)
+    return lb.label_scans(good, read_table(spark, tables_dir, "scan_catalog"))
+
+
+def _split(spark: SparkSession, tables_dir: str, seed: int = lb.DEFAULT_SEED) -> DataFrame:
+    return lb.stratified_split(_labelled(spark, tables_dir), seed)
+
+
+def _training_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training split's class balance, from the split quotas (no ranking of files needed)."""
+    return lb.positive_weight_from_quotas(lb.split_quotas(_labelled(spark, tables_dir)))
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +54,7 @@ FROM grid g LEFT JOIN counts c ON c.split = g.split AND c.label = g.label
 
 def positive_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negatives over positives in the training split."""
-    return lb.positive_weight(_split(spark, tables_dir))
+    return _training_weight(spark, tables_dir)
 
 
 POSITIVE_WEIGHT_SQL = "WITH " + SPLIT_QUOTAS_CTE + """
@@ -152,8 +160,7 @@ def outcome_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def focal_loss_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean weighted focal loss of each run, weighted by the training split's class balance."""
-    weight = lb.positive_weight(_split(spark, tables_dir))
-    return mt.focal_loss_by_run(_rows(spark, tables_dir), weight)
+    return mt.focal_loss_by_run(_rows(spark, tables_dir), _training_weight(spark, tables_dir))
 
 
 FOCAL_LOSS_BY_RUN_SQL = "WITH " + SPLIT_QUOTAS_CTE + "," + SCORED_ROWS_BODY + """,

@@ -125,6 +125,12 @@ def test_split_quotas_and_weight(spark):
     assert counts[("test", 0)] == 24 and counts[("test", 1)] == 6
     w = lb.positive_weight(split).collect()[0]
     assert (w["negatives"], w["positives"], w["weight"]) == (112, 28, 4.0)
+    q = lb.positive_weight_from_quotas(lb.split_quotas(labelled)).collect()[0]
+    assert (q["negatives"], q["positives"], q["weight"]) == (112, 28, 4.0)
+    only_negative = labelled.filter("label = 0")
+    q0 = lb.positive_weight_from_quotas(lb.split_quotas(only_negative)).collect()[0]
+    w0 = lb.positive_weight(lb.stratified_split(only_negative)).collect()[0]
+    assert (q0["negatives"], q0["positives"], q0["weight"]) == (w0["negatives"], w0["positives"], None)
     # Same seed, other partitioning: same membership.
     again = lb.stratified_split(labelled.repartition(7)).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, split.collect()))
