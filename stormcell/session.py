@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -85,21 +87,21 @@ def ship_package(spark: SparkSession) -> None:
     package on every executor.  On a cluster it is submitted with
     ``--py-files`` or installed on the workers, and nothing is done here.
     Under a local master the package folder is zipped once per session into
-    the checkpoint root and added with ``addPyFile``.
+    the checkpoint root (or, when none is set, a folder on the driver's disk,
+    which a local master's workers share) and added with ``addPyFile``.
     """
-    import shutil
-
     sc = spark.sparkContext
     if not sc.master.startswith("local"):
         return
     key = (id(sc), sc.applicationId)
     if key in _SHIPPED:
         return
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
+    root = spark.conf.get("spark.checkpoint.dir", None) or _FALLBACK_ROOTS.get(sc.applicationId)
+    if root and root.startswith("file:"):
         root = root[len("file:"):]
-    if "://" in root:
-        return
+    if not root or "://" in root:
+        # A local master's workers share the driver's disk.
+        root = tempfile.mkdtemp(prefix="stormcell-pkg-")
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     base = os.path.join(root, f"pkg-{uuid.uuid4().hex[:12]}", "stormcell")
     archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(pkg_dir), base_dir="stormcell")
