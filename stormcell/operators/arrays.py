@@ -53,7 +53,7 @@ def _column(values: list, ddl: str) -> pa.Array:
 
 
 def _run(batches, kernel: Callable, arrays: list[str], scalars: list[str], keep: list[str],
-         out: list[tuple[str, str]]):
+         out: list[tuple[str, str]], max_values: int):
     names = keep + [n for n, _ in out]
     for batch in batches:
         cols = {n: _views(batch.column(n)) for n in arrays}
@@ -73,7 +73,7 @@ def _run(batches, kernel: Callable, arrays: list[str], scalars: list[str], keep:
             kept.append(i)
             results.append(r)
             size += sum(len(v) for v in r if isinstance(v, (np.ndarray, list)))
-            if size >= MAX_VALUES_PER_BATCH:
+            if size >= max_values:
                 yield flush()
                 kept, results, size = [], [], 0
         if kept:
@@ -81,7 +81,7 @@ def _run(batches, kernel: Callable, arrays: list[str], scalars: list[str], keep:
 
 
 def map_arrays(df: DataFrame, kernel: Callable, arrays: list[str], scalars: list[str], keep: list[str],
-               out: list[tuple[str, str]]) -> DataFrame:
+               out: list[tuple[str, str]], max_values: int = MAX_VALUES_PER_BATCH) -> DataFrame:
     """Apply ``kernel`` to every row; columns ``keep`` pass through unchanged.
 
     ``kernel`` is called with keyword arguments: each of ``arrays`` as a
@@ -90,6 +90,7 @@ def map_arrays(df: DataFrame, kernel: Callable, arrays: list[str], scalars: list
     ``array<float>``, ``array<double>``, ``array<int>``, ``int``, ``bigint``
     or ``double``; or None to drop the row.  ``kernel`` must be importable on
     the executors (a module-level function or a ``functools.partial`` of one).
+    An output batch is cut once it holds ``max_values`` array values.
     """
     from stormcell.session import ship_package
 
@@ -99,7 +100,7 @@ def map_arrays(df: DataFrame, kernel: Callable, arrays: list[str], scalars: list
     cols = list(dict.fromkeys(keep + arrays + scalars))
 
     def run(batches):
-        return _run(batches, kernel, arrays, scalars, keep, out)
+        return _run(batches, kernel, arrays, scalars, keep, out, max_values)
 
     return df.select(*cols).mapInArrow(run, schema)
 
