@@ -119,6 +119,16 @@ def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
         "status_sensor", "nearest_sensor")
 
 
+def read_alert_transitions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Days each location's alert was raised or cleared, from the stream's current alert state.
+
+    The same result as the batch ``alert_transitions`` over the predictions
+    the stream has seen, late ones included, since the stored alert state
+    already equals the batch alerts.
+    """
+    return al.alert_transitions(read_alerts(spark, out_dir))
+
+
 def read_alert_changes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every emitted alert change with the batch that emitted it."""
     return sinks.read_batches(spark, f"{out_dir}/alerts")
