@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import OrderedDict
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,10 @@ SCALING_BOUNDS = OrderedDict([
 ])
 VARIABLES = list(SCALING_BOUNDS)
 
+# Most copied file names the copy check broadcasts.  Copies are rare (a file
+# listed again under a second folder); the bound is checked before the broadcast.
+MAX_BROADCAST_COPIES = 1_000_000
+
 SCAN_COLUMNS = ["filename", "year", "scan_date", "dims", "shape"] + VARIABLES + ["mask"]
 
 
@@ -108,15 +113,17 @@ def good_scans(raw: DataFrame) -> DataFrame:
     """Usable scan rows, one per file name.
 
     A file copied under a second directory keeps the copy with the smallest
-    path.  Only the (filename, path) keys are aggregated to find copies, and
-    the scans meet the (small) set of duplicated names in a join that
-    adaptive execution broadcasts when it is small, so the arrays themselves
-    are not shuffled in the common case.
+    path.  Only the (filename, path) keys are aggregated to find copies.  The
+    set of copied names is kept and counted: within
+    ``MAX_BROADCAST_COPIES`` it is broadcast, so the scans, arrays and all,
+    stream through the join without a shuffle whatever size the planner
+    estimates for the set; beyond it the join shuffles by file name.
     """
     good = scan_files(raw).filter(bad_reason().isNull())
     dup = good.groupBy("filename").agg(F.count("*").alias("_copies"), F.min("path").alias("_keep")) \
-        .filter(F.col("_copies") > 1).select("filename", "_keep")
-    return good.join(dup, "filename", "left") \
+        .filter(F.col("_copies") > 1).select("filename", "_keep").persist(StorageLevel.MEMORY_AND_DISK)
+    side = F.broadcast(dup) if dup.count() <= MAX_BROADCAST_COPIES else dup
+    return good.join(side, "filename", "left") \
         .filter(F.col("_keep").isNull() | (F.col("path") == F.col("_keep"))).drop("_keep")
 
 
