@@ -27,12 +27,13 @@ MIN_SIMILARITY = 0.75
 # 36 bands of 4 bins: a pair at the threshold shares no band with a probability of about one in a million.
 BANDS, BAND_BINS = 36, 4
 BINS = BANDS * BAND_BINS
-# Sketches agree within five standard deviations of the similarity.
-SLACK = 5 * (MIN_SIMILARITY * (1 - MIN_SIMILARITY) / BINS) ** 0.5
+# Sketches agree within four standard deviations of the similarity.
+DEVIATION = (MIN_SIMILARITY * (1 - MIN_SIMILARITY) / BINS) ** 0.5
+SLACK = 4 * DEVIATION
 # Members of a bucket compared with each other at once; a larger bucket is dealt anew in every round.
 DEAL = 1000
-# Partners that a document proposes in a bucket when none is clearly similar enough.
-UNSURE_PARTNERS = 8
+# Partners that a document proposes in a bucket, round by round; the last number holds from then on.
+PARTNERS = (1, 4, 8)
 
 
 def shingle_set(text: bytes | None, memo, size: int) -> np.ndarray:
@@ -99,28 +100,29 @@ def _sketched(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc long, n long, digest binary, keys array<long>, tails binary")
 
 
-def partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, least: float) -> list[tuple[int, int]]:
+def partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, least: float, most: int) -> list[tuple[int, int]]:
     """Pairs of nodes in different groups that each node proposes, by how many sketch bins agree.
 
-    A node with a clearly similar partner names the smallest such node alone;
-    others name their best few that the sketch does not rule out.
+    In the first round a node with similar partners names the smallest of
+    them, so that all its buckets tend to agree; otherwise it names the best
+    ``most`` that the sketch does not rule out.
     """
     found = set()
-    sure = BINS * min(0.99, least + SLACK * 0.6)
+    sure = BINS * min(0.99, least + DEVIATION)
     for i in range(len(nodes)):
         alike = (tails == tails[i]).sum(1)
         alike[groups == groups[i]] = 0
         clear = np.flatnonzero(alike >= sure)
-        if clear.size:
+        if clear.size and most == 1:
             picks = clear[np.argmin(nodes[clear])][None]
         else:
             picks = np.flatnonzero(alike >= BINS * (least - SLACK))
-            picks = picks[np.lexsort((nodes[picks], -alike[picks]))][:UNSURE_PARTNERS]
+            picks = picks[np.lexsort((nodes[picks], -alike[picks]))][:most]
         found.update((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for j in picks)
     return list(found)
 
 
-def _proposals(members: DataFrame, least: float) -> DataFrame:
+def _proposals(members: DataFrame, least: float, most: int) -> DataFrame:
     """Candidate pairs from ``members (key, deal, node, component, tails)``, streamed bucket by bucket."""
 
     def run(batches):
@@ -135,7 +137,7 @@ def _proposals(members: DataFrame, least: float) -> DataFrame:
                 for s in range(a, b, 2 * DEAL):
                     e = min(b, s + 2 * DEAL)
                     if e - s > 1:
-                        out.update(partners(node[s:e], group[s:e], tails[s:e], least))
+                        out.update(partners(node[s:e], group[s:e], tails[s:e], least, most))
             a, b = zip(*out) if out else ((), ())
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
@@ -179,8 +181,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: i
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("_text")).join(wanted, "doc", "left_semi")
     full = stored(texts.mapInArrow(sets, "doc long, shingles binary").dropDuplicates(["doc"]), "shingle-sets")
-    return pairs.join(full.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a") \
-        .join(full.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b") \
+    # Sets are large rows: both sides are sorted and merged, whatever the number of pairs.
+    return pairs.join(full.select(F.col("doc").alias("b"), F.col("shingles").alias("y")).hint("merge"), "b") \
+        .join(full.select(F.col("doc").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a") \
         .filter(similar("x", "y")).select("a", "b")
 
 
@@ -206,8 +209,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     banded = classes.select("node", F.explode("keys").alias("key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     buckets = stored(banded.join(shared, "key"), "buckets")
-    links, label, turn, seen = None, None, 0, 0
+    links = label = tested = None
+    turn = seen = 0
     while True:
+        most = PARTNERS[min(turn, len(PARTNERS) - 1)]
         turn += 1
         members = buckets.withColumn("component", F.col("node"))
         if label is not None:
@@ -218,12 +223,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         deals = F.ceil(F.col("members") / DEAL)
         members = members.withColumn("deal", F.pmod(F.xxhash64(F.lit(turn), "node"), deals)) \
             .join(classes.select("node", "tails"), "node")
-        pairs = _proposals(members, least)
-        new = stored(confirmed(stored(pairs, "candidates"), docs, doc_id, text, size, least), "new-links")
+        pairs = _proposals(members, least, most)
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        new = stored(confirmed(pairs, docs, doc_id, text, size, least), "new-links")
         links = new if links is None else links.union(new).distinct()
         count = links.count()
-        if count == seen:
+        if count == seen and turn >= len(PARTNERS):
             break
+        if count == seen:
+            continue
         seen = count
         label = stored(components(links), "components")
     by_set = classes.select("digest", "node")
