@@ -11,11 +11,12 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import zlib
 from bisect import bisect_right
 from collections import defaultdict
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +56,20 @@ class ByteTokenizer:
         special = {t["content"]: t["id"] for t in file["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): i for token, i in file["model"]["vocab"].items() if token not in special}
         encoding = tiktoken.Encoding("byte-bpe", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.encode = lambda text: np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-        self.words = Memo(lambda word: self.encode(" " + word))
+        marks = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+
+        def encode(text: str) -> bytes:
+            ids = encoding.encode(text, allowed_special="all") if marks.search(text) else encoding.encode_ordinary(text)
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        def encode_word(word: str) -> bytes:
+            # A comma or stop after a letter is a token of its own.
+            if word[-1:] in (",", ".") and word[-2:-1].isalpha():
+                return self.words[word[:-1]] + self.marks[word[-1]]
+            return encode(" " + word)
+
+        self.encode, self.marks = encode, {mark: encode(mark) for mark in ",."}
+        self.words = Memo(encode_word, 1_000_000)
 
     def __call__(self, text: str) -> bytes:
         if self.RUN.search(text):
@@ -65,6 +78,12 @@ class ByteTokenizer:
         return self.encode(first) + b"".join(map(self.words.__getitem__, rest))
 
 
+@lru_cache(1)
+def tokenizer(content: str) -> ByteTokenizer:
+    """The tokenizer of a vocabulary, kept with its known words for a worker's next task."""
+    return ByteTokenizer(content)
+
+
 def pieces(docs: DataFrame, vocabulary: str, doc_id: str, text: str, capacity: int, end_id: int) -> DataFrame:
     """One row per piece of every document: its place in the document's ids, length and checksum."""
     spark = docs.sparkSession
@@ -74,7 +93,7 @@ def pieces(docs: DataFrame, vocabulary: str, doc_id: str, text: str, capacity: i
     end = int(end_id).to_bytes(4, "little")
 
     def cut(batches):
-        encode = ByteTokenizer(content.value)
+        encode = tokenizer(content.value)
         for batch in batches:
             rows = []
             for row, t in enumerate(batch.column(1).to_pylist()):
