@@ -143,8 +143,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         here = indexes.filter(F.col("shard").between(first, first + at_once - 1))
         sent = spark.sparkContext.broadcast({r["shard"]: pickle.loads(r["index"]) for r in here.toLocalIterator()})
 
-        @F.arrow_udf("array<int>")
-        def probe(ids: pa.Array, texts: pa.Array, before: pa.Array) -> pa.Array:
+        def dropped(ids: pa.Array, texts: pa.Array, before: pa.Array) -> list[list[int]]:
             numbers, keys, sizes = [], [], []
             for t in texts_of(texts):
                 found = line_keys(t, min_chars) if t else ([], [])
@@ -161,25 +160,24 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
             ends = np.cumsum(sizes, dtype=np.int64)
             numbers = np.array(numbers, np.int32)
             rows = [numbers[e - n:e][drop[e - n:e]].tolist() for e, n in zip(ends, sizes)]
-            if before.null_count < len(before):
-                rows = [a + (b or []) for a, b in zip(rows, before.to_pylist())]
-            return pa.array(rows, pa.list_(pa.int32()))
-
-        out = out.withColumn("_dropped", probe(id_column, F.col(text), F.col("_dropped")))
-        if first + at_once < shards:
-            out = stored(out, "probed-documents")
-
-    @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
-    def cut(texts: pa.Array, dropped: pa.Array) -> pa.Array:
-        rows = []
-        for t, gone in zip(texts.to_pylist(), dropped.to_pylist()):
-            lines = (t or "").split("\n")
-            n, gone = len(lines), set(gone or ())
-            rows.append({"text": "\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else t or "",
-                         "n_lines": n, "n_dropped": len(gone)})
-        return pa.array(rows, pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())]))
-
-    return out.withColumn("_lines", cut(F.col(text), F.col("_dropped"))).drop("_dropped")
+            return [a + (b or []) for a, b in zip(rows, before.to_pylist())] if before.null_count < len(before) else rows
+
+        @F.arrow_udf("array<int>")
+        def probe(ids: pa.Array, texts: pa.Array, before: pa.Array) -> pa.Array:
+            return pa.array(dropped(ids, texts, before), pa.list_(pa.int32()))
+
+        @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
+        def cut(ids: pa.Array, texts: pa.Array, before: pa.Array) -> pa.Array:
+            rows = []
+            for t, gone in zip(texts.to_pylist(), dropped(ids, texts, before)):
+                lines, gone = (t or "").split("\n"), set(gone)
+                rows.append({"text": "\n".join(x for i, x in enumerate(lines) if i not in gone) if gone else t or "",
+                             "n_lines": len(lines), "n_dropped": len(gone)})
+            return pa.array(rows, pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())]))
+
+        if first + at_once >= shards:
+            return out.withColumn("_lines", cut(id_column, F.col(text), F.col("_dropped"))).drop("_dropped")
+        out = stored(out.withColumn("_dropped", probe(id_column, F.col(text), F.col("_dropped"))), "probed-documents")
 
 
 def line_dedup(spark: SparkSession, tables: str) -> DataFrame:

@@ -69,7 +69,7 @@ class ByteTokenizer:
             return encode(" " + word)
 
         self.encode, self.marks = encode, {mark: encode(mark) for mark in ",."}
-        self.words = Memo(encode_word, 1_000_000)
+        self.words = Memo(encode_word)
 
     def __call__(self, text: str) -> bytes:
         if self.RUN.search(text):

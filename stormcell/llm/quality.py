@@ -56,20 +56,35 @@ def word_vectors(docs: DataFrame, text: str) -> np.ndarray:
     names = [f"v{d}" for d in range(DIMENSIONS)]
 
     def sums(batches):
-        memo, index = word_buckets(), index_vectors()
-        total = np.zeros((DIMENSIONS, 1 << WORD_BITS))
+        memo, total = word_buckets(), np.zeros((1 << WORD_BITS, DIMENSIONS))
+        # The blanks between texts have no vector, so no context reaches over them.
+        index, blanks = np.vstack([index_vectors(), np.zeros((1, DIMENSIONS), np.float32)]), np.full(REACH, 1 << WORD_BITS)
+
+        def add(ids):
+            for at in range(0, ids.size, 1 << 16):
+                here = ids[max(0, at - REACH):at + (1 << 16) + REACH]
+                vectors = index[here]
+                around = np.zeros_like(vectors)
+                for step in range(1, REACH + 1):
+                    around[step:] += vectors[:-step]
+                    around[:-step] += vectors[step:]
+                own = slice(min(at, REACH), min(at, REACH) + min(1 << 16, ids.size - at))
+                order = np.argsort(here[own], kind="stable")
+                words, first = np.unique(here[own][order], return_index=True)
+                known = words < len(total)
+                total[words[known]] += np.add.reduceat(around[own][order], first)[known]
+
         for batch in batches:
+            held, n = [], 0
             for t in texts_of(batch.column(0)):
-                ids = buckets_of(t, memo)
-                for at in range(0, ids.size, 1 << 16):
-                    here = ids[max(0, at - REACH):at + (1 << 16) + REACH]
-                    vectors = index[here]
-                    around = np.zeros_like(vectors)
-                    for step in range(1, REACH + 1):
-                        around[step:] += vectors[:-step]
-                        around[:-step] += vectors[step:]
-                    own = slice(min(at, REACH), min(at, REACH) + min(1 << 16, ids.size - at))
-                    np.add.at(total.T, here[own], around[own])
+                held += [buckets_of(t, memo), blanks]
+                n += held[-2].size
+                if n >= 1 << 16:
+                    add(np.concatenate(held))
+                    held, n = [], 0
+            if held:
+                add(np.concatenate(held))
+        total = total.T
         seen = np.flatnonzero(total.any(0))
         yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(v[seen].astype(np.int64)) for v in total)],
                                          names=["bucket", *names])
