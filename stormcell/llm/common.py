@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: stored tables, hashed folds, memoised words."""
+"""Helpers shared by the text operators: hashed folds, memoised words."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.session import shared_dir
 
 U64 = np.uint64
 
@@ -16,21 +15,6 @@ def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and return it read back.
-
-    This cuts the lineage, and later plans cannot pick it up by accident as
-    they would a cached one.  The folder goes when the session's JVM ends.
-    """
-    spark = df.sparkSession
-    path = shared_dir(spark, purpose)
-    df.write.parquet(path)
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def id_fold(doc_id: str, folds: int) -> Column:
     """A repeatable fold number 0..folds-1 from the id's text; a null id counts as empty text."""
     text = F.coalesce(F.col(doc_id).cast("string"), F.lit(""))

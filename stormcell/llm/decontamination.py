@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.llm.common import read_documents, stored, texts_of
+from stormcell.llm.common import read_documents, texts_of
 from stormcell.session import ship_package
+from stormcell.sources.stored import stored
 
 WINDOW_WORDS = 10
 # Benchmark text per automaton; a larger benchmark is scanned for in several passes.

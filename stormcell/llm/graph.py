@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormcell.llm.common import stored
+from stormcell.sources.stored import stored
 
 
 def _state(links: DataFrame) -> tuple:

@@ -17,8 +17,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.llm.common import U64, hashed, id_fold, mix, read_documents, stored, texts_of, word_hashes
+from stormcell.llm.common import U64, hashed, id_fold, mix, read_documents, texts_of, word_hashes
 from stormcell.session import ship_package
+from stormcell.sources.stored import stored
 
 LOG_BASE = 1.5
 BITS_PER_ENTRY, PROBES = 12, 4

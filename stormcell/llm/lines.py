@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.llm.common import U64, mix, read_documents, stored, texts_of
+from stormcell.llm.common import U64, mix, read_documents, texts_of
 from stormcell.session import ship_package
+from stormcell.sources.stored import stored
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5

@@ -18,9 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.llm.common import U64, hashed, mix, read_documents, stored, texts_of, word_hashes
+from stormcell.llm.common import U64, hashed, mix, read_documents, texts_of, word_hashes
 from stormcell.llm.graph import components
 from stormcell.session import ship_package
+from stormcell.sources.stored import stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormcell.functions.ranking import rank_within, seeded_hash
-from stormcell.llm.common import Memo, read_documents, stored
+from stormcell.llm.common import Memo, read_documents
 from stormcell.session import ship_package
+from stormcell.sources.stored import stored
 
 SEQUENCE_LENGTH = 1024
 END_ID = 2
