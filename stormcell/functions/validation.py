@@ -12,7 +12,7 @@ from collections import OrderedDict
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TS_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}Z?$"
+_TS_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}Z?\z"  # no line break after it
 
 
 def parsed_timestamp(col: str = "timestamp") -> Column:

@@ -16,10 +16,6 @@ from stormcell.functions.scoring import round_half_even
 from stormcell.functions.geo import (DEFAULT_POINT, DEFAULT_RADIUS_KM, covering_cells, haversine_km,
                                      lat_cell, lon_cell, rounded_km)
 
-# Radius, in km, of the search ring used for days with many detections.
-NEAREST_RING_KM = 1000.0
-# Days with more detections than this search the ring first; others compare directly.
-DENSE_DAY_DETECTIONS = 60
 # Most detection rows a join broadcasts.  Detections hold at most one latest
 # row per station and day, so they grow with the calendar and the station
 # network, not with the prediction volume: ten years of a few hundred
@@ -146,43 +142,18 @@ def _top_k(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
-def nearest_detections(latest: DataFrame, locations: DataFrame, k: int = 10,
-                       ring_km: float = NEAREST_RING_KM, dense_day: int = DENSE_DAY_DETECTIONS) -> DataFrame:
+def nearest_detections(latest: DataFrame, locations: DataFrame, k: int = 10) -> DataFrame:
     """For each location and day, the ``k`` closest detections, whatever the radius.
 
     A day holds at most one latest row per station, so its detections are
-    bounded by the station list.  Days with at most ``dense_day`` detections
-    compare every location with each of them directly (join on day, top-k
-    per group with a partial limit before the shuffle).  Denser days first
-    search a ring of ``ring_km`` through the cell grid: a (location, day) is
-    settled when k detections lie within ``ring_km - 0.2`` after rounding,
-    since anything outside the ring rounds to more; the rest fall back to
-    the direct comparison.
+    bounded by the station list; each location is compared with all of them,
+    and every input partition keeps its ``k`` best before the shuffle.
     """
-    locs = watched_locations(locations)
     dets = detections(latest)
-    dist = rounded_km(haversine_km("loc_lat", "loc_lon", "latitude", "longitude"))
-    side = build_side(dets)
-    per_day = dets.groupBy("day").agg(F.count("*").alias("_n"))
-    sparse_days = per_day.filter(F.col("_n") <= dense_day).select("day")
-    dense_days = per_day.filter(F.col("_n") > dense_day).select("day")
-
-    def direct(keys: DataFrame) -> DataFrame:
-        pairs = keys.join(side(dets), "day").withColumn("distance_km", dist)
-        return _top_k(pairs, k)
-
-    sparse = direct(_location_days(locs, sparse_days))
-    dense_dets = dets.join(dense_days, "day", "left_semi")
-    near = _expand(locs, F.lit(ring_km)).join(side(dense_dets), ["lat_cell", "lon_cell"]) \
-        .withColumn("distance_km", dist).filter(F.col("distance_km") <= F.lit(ring_km))
-    whole = Window.partitionBy("location_id", "day")
-    near = near.withColumn("_inner", F.count_if(F.col("distance_km") <= F.lit(ring_km - 0.2)).over(whole))
-    settled = _top_k(near.filter(F.col("_inner") >= k), k)
-    settled_keys = near.filter(F.col("_inner") >= k).select("location_id", "day").distinct()
-    open_keys = _location_days(locs, dense_days).join(settled_keys, ["location_id", "day"], "left_anti")
-    out = sparse.unionByName(settled, allowMissingColumns=True) \
-        .unionByName(direct(open_keys), allowMissingColumns=True)
-    return out.select("location_id", "day", F.col("rank").cast("int"), "sensor", "distance_km", "probability")
+    days = _location_days(watched_locations(locations), dets.select("day").distinct())
+    pairs = days.join(build_side(dets)(dets), "day") \
+        .withColumn("distance_km", rounded_km(haversine_km("loc_lat", "loc_lon", "latitude", "longitude")))
+    return _top_k(pairs, k).select("location_id", "day", F.col("rank").cast("int"), "sensor", "distance_km", "probability")
 
 
 def distance_ranking(latest: DataFrame, lat: float = DEFAULT_POINT[0], lon: float = DEFAULT_POINT[1]) -> DataFrame:

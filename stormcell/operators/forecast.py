@@ -9,6 +9,7 @@ from pyspark.sql.window import Window
 from stormcell.functions import names as nm
 from stormcell.functions.scoring import detect, round_half_even, sigmoid
 from stormcell.operators.scans import scan_files
+from stormcell.sources.stored import stored
 
 SITE_COLUMNS = ["radar_id", "radar", "wfo", "lat", "lon", "elevation", "radar_type", "state",
                 "full_name", "asos_one", "asos_two"]
@@ -35,8 +36,9 @@ def ordered_position(df: DataFrame, order_col: str, partitions: int | None = Non
     global position.  Only one small row per partition meets the data again.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    s = df.repartitionByRange(n, order_col).sortWithinPartitions(order_col) \
-        .withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    # Range bounds are sampled, so counts and rows must come from one and the same partitioning.
+    s = stored(df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
+               .withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()), "ordered-rows")
     counts = s.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

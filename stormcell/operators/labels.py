@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stormcell.functions import names as nm
 from stormcell.functions.ranking import rank_within, seeded_hash
+from stormcell.sources.stored import stored
 
 TORNADO_CATEGORY = "TOR"
 SPLITS = ("train", "val", "test")
@@ -71,11 +71,11 @@ def stratified_split(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     seed); the first ``test`` are test, the next ``held - test`` validation,
     the rest train.  The ordering is computed with bucketed ranks, so no
     class is ever gathered in one task.  The quota table has one row per
-    class and is broadcast.  The (filename, label) input is kept once,
+    class and is broadcast.  The (filename, label) input is written once,
     since ranks, bucket counts and quotas all read it and computing it
     means reading and checking every scan.
     """
-    labelled = labelled.select("filename", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = stored(labelled.select("filename", "label"), "labelled-scans")
     ranked = rank_within(labelled.withColumn("_h", seeded_hash(seed, F.col("filename"))),
                          ["label"], "_h", "filename")
     q = F.broadcast(split_quotas(labelled))

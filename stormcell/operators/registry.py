@@ -136,10 +136,10 @@ def apply_promotion(decision: DataFrame, versions: DataFrame, created_at) -> Dat
                      "eval_ap", F.to_date(ts).alias("eval_date"), F.lit(PRODUCTION).alias("stage"),
                      F.col("version_id").alias("source_version_id"))
     # Versions whose newest state is Production get an Archived row, only when a promotion happens.
-    current = versions.groupBy("version_id").agg(F.max(F.struct("created_at", "stage")).alias("s"))
-    prod_ids = current.filter(F.col("s.stage") == PRODUCTION).select("version_id")
+    current = versions.groupBy("version_id").agg(F.max(F.struct(
+        "created_at", "stage", "name", "version", "run_id", "eval_ap", "eval_date")).alias("s")).select("version_id", "s.*")
     any_promoted = decision.agg(F.max(F.col("promoted").cast("int"))).scalar()
-    archived = versions.join(prod_ids, "version_id", "left_semi") \
+    archived = current.filter(F.col("stage") == PRODUCTION) \
         .filter(F.coalesce(any_promoted, F.lit(0)) == 1) \
         .select("version_id", "name", "version", "run_id", ts.alias("created_at"), "eval_ap", "eval_date",
                 F.lit(ARCHIVED).alias("stage"), F.lit(None).cast("long").alias("source_version_id"))
@@ -156,7 +156,7 @@ def resolve_model(versions: DataFrame, request: str = "production") -> DataFrame
         out = production_row(versions)
     else:
         key = F.struct("version", "version_id", "name", "run_id", "stage")
-        out = versions.filter(F.lower(F.trim("name")) == F.lit(req)).agg(F.max(key).alias("p")) \
+        out = versions.filter(F.lower(F.regexp_replace("name", r"^\s+|\s+\z", "")) == F.lit(req)).agg(F.max(key).alias("p")) \
             .filter(F.col("p").isNotNull()).select("p.*")
     return out.select("version_id", "name", "version", "run_id", "stage")
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections import OrderedDict
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.functions import names as nm
 from stormcell.functions.scoring import round_half_even
+from stormcell.sources.stored import stored
 
 # Radar variables in training order, with the fixed bounds (lo, hi) each one
 # is scaled by: (x - lo) / (hi - lo), clipped to [0, 1].
@@ -120,8 +120,8 @@ def good_scans(raw: DataFrame) -> DataFrame:
     estimates for the set; beyond it the join shuffles by file name.
     """
     good = scan_files(raw).filter(bad_reason().isNull())
-    dup = good.groupBy("filename").agg(F.count("*").alias("_copies"), F.min("path").alias("_keep")) \
-        .filter(F.col("_copies") > 1).select("filename", "_keep").persist(StorageLevel.MEMORY_AND_DISK)
+    dup = stored(good.groupBy("filename").agg(F.count("*").alias("_copies"), F.min("path").alias("_keep"))
+                 .filter(F.col("_copies") > 1).select("filename", "_keep"), "copied-names")
     side = F.broadcast(dup) if dup.count() <= MAX_BROADCAST_COPIES else dup
     return good.join(side, "filename", "left") \
         .filter(F.col("_keep").isNull() | (F.col("path") == F.col("_keep"))).drop("_keep")

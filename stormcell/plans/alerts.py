@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stormcell.functions.geo import DEFAULT_POINT
 from stormcell.operators import alerts as al
 from stormcell.operators import predictions as pr
 from stormcell.plans.sql_common import ALERT_INPUTS_CTE, VALID_PREDICTIONS_CTE, haversine_sql
+from stormcell.sources.stored import stored
 from stormcell.sources.tables import read_table
 
 
@@ -17,9 +17,9 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest state per (day, station), kept for reuse: it holds at most one row per
-    station and day, and alert jobs read it several times (day list, detections)."""
-    return pr.latest_per_station(_valid(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    """Latest state per (day, station), written once per call: it holds at most one row
+    per station and day, and alert jobs read it several times (day list, detections)."""
+    return stored(pr.latest_per_station(_valid(spark, tables_dir)), "latest-states")
 
 
 def prediction_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ VALID_PREDICTIONS_SQL = "WITH " + VALID_PREDICTIONS_CTE + "\nSELECT * FROM valid
 
 def latest_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's latest valid prediction of each day."""
-    return _latest(spark, tables_dir)
+    return pr.latest_per_station(_valid(spark, tables_dir))
 
 
 LATEST_PER_STATION_SQL = "WITH " + VALID_PREDICTIONS_CTE + "\nSELECT * FROM latest"

@@ -17,6 +17,7 @@ from stormcell.operators import registry as rg
 from stormcell.operators import scans as sc
 from stormcell.plans import evaluation
 from stormcell.sources import sinks
+from stormcell.sources.stored import stored
 from stormcell.sources.tables import read_table
 
 
@@ -27,14 +28,14 @@ def _now() -> datetime.datetime:
 def run_preprocess(spark: SparkSession, tables_dir: str, scans_out: str, quarantine_out: str) -> dict:
     """Write preprocessed scans by year and scan date, and the quarantined files with reasons.
 
-    The run's partitions supersede the same partitions of earlier runs
-    (``sinks.read_scans``); bad files never stop the job.
+    A rerun replaces only the partitions it writes; bad files never stop the
+    job.  Returns how many files this run quarantined.
     """
     raw = read_table(spark, tables_dir, "radar_scans")
-    bad = sc.quarantined_scans(raw).withColumn("checked_at", F.lit(_now()))
+    bad = stored(sc.quarantined_scans(raw).withColumn("checked_at", F.lit(_now())), "quarantined-scans")
     sinks.append(bad, quarantine_out)
-    run = sinks.write_scans(sc.preprocess_scans(raw), scans_out)
-    return {"run": run, "quarantined": spark.read.parquet(quarantine_out).count()}
+    sinks.write_scans(sc.preprocess_scans(raw), scans_out)
+    return {"quarantined": bad.count()}
 
 
 def run_ingest_record(spark: SparkSession, tables_dir: str, log_path: str, run_id: str | None = None) -> int:

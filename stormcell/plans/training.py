@@ -12,6 +12,7 @@ from stormcell.operators import labels as lb
 from stormcell.operators import scans as sc
 from stormcell.operators import tensors as tn
 from stormcell.operators.training import LogisticModel, TrainConfig, score, train_logistic
+from stormcell.sources.stored import stored
 from stormcell.sources.tables import read_table
 
 
@@ -25,7 +26,7 @@ def split_features(spark: SparkSession, tables_dir: str, seed: int = lb.DEFAULT_
 
 def fit(spark: SparkSession, tables_dir: str, config: TrainConfig | None = None) -> tuple[LogisticModel, DataFrame]:
     """Fit on train (validating on val every epoch) and return the model and the scored test rows."""
-    rows = split_features(spark, tables_dir).persist()
+    rows = stored(split_features(spark, tables_dir), "split-features")
     model = train_logistic(rows.filter(F.col("split").isin("train", "val")), config)
     test = score(rows.filter(F.col("split") == "test"), model).select("filename", "label", "probability")
     return model, test

@@ -49,8 +49,9 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     This is ``spark.checkpoint.dir`` as the cluster sets it.  Only when it is
-    unset (tests, a laptop) is ``fallback`` used; it then also becomes the
-    SparkContext's checkpoint folder, so ``DataFrame.checkpoint()`` writes there.
+    unset (tests, a laptop) is ``fallback`` used, under a local master a new
+    temporary folder by default; it then also becomes the SparkContext's
+    checkpoint folder, so ``DataFrame.checkpoint()`` writes there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -58,6 +59,8 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     app = spark.sparkContext.applicationId
     if app in _FALLBACK_ROOTS:
         return _FALLBACK_ROOTS[app]
+    if not fallback and spark.sparkContext.master.startswith("local"):
+        fallback = tempfile.mkdtemp(prefix="stormcell-shared-")
     if not fallback:
         raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
     spark.sparkContext.setCheckpointDir(fallback)

@@ -53,20 +53,9 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def write_scans(scans: DataFrame, out_dir: str, run_id: str | None = None) -> str:
-    """Write preprocessed scans as a new run, partitioned by year and scan date; returns the run id."""
-    run = run_id or new_version_id()
-    scans.write.mode("errorifexists").partitionBy("year", "scan_date").parquet(f"{out_dir.rstrip('/')}/run={run}")
-    return run
-
-
-def read_scans(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Stored scans: every (year, scan_date) partition from the newest run that wrote it."""
-    stored = spark.read.option("basePath", out_dir).parquet(out_dir)
-    newest = stored.groupBy("year", "scan_date").agg(F.max("run").alias("_run"))
-    cond = [stored["year"].eqNullSafe(newest["year"]), stored["scan_date"].eqNullSafe(newest["scan_date"]),
-            stored["run"] == newest["_run"]]
-    return stored.join(F.broadcast(newest), cond, "left_semi").drop("run")
+def write_scans(scans: DataFrame, out_dir: str) -> None:
+    """Write preprocessed scans by year and scan date, replacing only the partitions that ``scans`` holds."""
+    scans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "scan_date").parquet(out_dir)
 
 
 def append(df: DataFrame, path: str) -> None:

@@ -11,15 +11,16 @@ from stormcell.sources import sinks
 
 def test_preprocess_writes_partitions_and_quarantine(spark, sf001, scratch):
     out, bad = os.path.join(scratch, "scans"), os.path.join(scratch, "bad")
-    jobs.run_preprocess(spark, sf001, out, bad)
-    stored = sinks.read_scans(spark, out)
+    first = jobs.run_preprocess(spark, sf001, out, bad)
+    stored = spark.read.parquet(out)
     assert {"year", "scan_date"} <= set(stored.columns)
     n = stored.count()
     assert n == spark.read.parquet(os.path.join(sf001, "radar_scans.parquet")).filter(
         F.col("filename").endswith(".nc")).select("filename").distinct().count() - bad_names(spark, bad)
-    jobs.run_preprocess(spark, sf001, out, bad)
-    assert sinks.read_scans(spark, out).count() == n
-    assert len(sinks.list_dirs(spark, out, "run=")) == 2
+    again = jobs.run_preprocess(spark, sf001, out, bad)
+    assert first == again and first["quarantined"] * 2 == spark.read.parquet(bad).count()
+    # A plain read of the folder after a rerun has each scan once.
+    assert spark.read.parquet(out).count() == spark.read.parquet(out).select("filename").distinct().count() == n
     assert spark.read.parquet(bad).filter(F.col("reason").isNull()).count() == 0
 
 
