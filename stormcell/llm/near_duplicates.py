@@ -34,7 +34,7 @@ SLACK = 4 * DEVIATION
 # Members of a bucket compared with each other at once; a larger bucket is dealt anew in every round.
 DEAL = 1000
 # Partners that a document proposes in a bucket, round by round; the last number holds from then on.
-PARTNERS = (1, 4, 8)
+PARTNERS = (1, 2, 4)
 
 
 def shingle_set(text: bytes | None, memo, size: int) -> np.ndarray:
@@ -101,18 +101,24 @@ def _sketched(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc long, n long, digest binary, keys array<long>, tails binary")
 
 
-def partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, least: float, most: int) -> list[tuple[int, int]]:
+def partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, sizes: np.ndarray, band: int,
+             least: float, most: int) -> list[tuple[int, int]]:
     """Pairs of nodes in different groups that each node proposes, by how many sketch bins agree.
 
     In the first round a node with similar partners names the smallest of
     them, so that all its buckets tend to agree; otherwise it names the best
-    ``most`` that the sketch does not rule out.
+    ``most`` that the sketch does not rule out.  After the first round a pair
+    counts only in the first band that it shares.  Sets whose sizes alone rule
+    out the similarity are never paired.
     """
     found = set()
     sure = BINS * min(0.99, least + DEVIATION)
     for i in range(len(nodes)):
         alike = (tails == tails[i]).sum(1)
-        alike[groups == groups[i]] = 0
+        alike[(groups == groups[i]) | (np.minimum(sizes, sizes[i]) < least * np.maximum(sizes, sizes[i]))] = 0
+        if most > 1:
+            shared = (tails == tails[i]).reshape(-1, BANDS, BAND_BINS).all(2)
+            alike[shared.argmax(1) != band] = 0
         clear = np.flatnonzero(alike >= sure)
         if clear.size and most == 1:
             picks = clear[np.argmin(nodes[clear])][None]
@@ -124,13 +130,14 @@ def partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, least: fl
 
 
 def _proposals(members: DataFrame, least: float, most: int) -> DataFrame:
-    """Candidate pairs from ``members (key, deal, node, component, tails)``, streamed bucket by bucket."""
+    """Candidate pairs from ``members (key, deal, band, node, component, n, tails)``, streamed bucket by bucket."""
 
     def run(batches):
         held: list[pa.RecordBatch] = []
 
         def pairs(table: pa.Table):
             key, deal, node, group = (table.column(c).to_numpy() for c in ("key", "deal", "node", "component"))
+            band, size = table.column("band").to_numpy(), table.column("n").to_numpy()
             tails = np.frombuffer(b"".join(table.column("tails").to_pylist()), np.uint8).reshape(-1, BINS)
             cuts = np.flatnonzero((np.diff(key) != 0) | (np.diff(deal) != 0)) + 1
             out = set()
@@ -138,7 +145,7 @@ def _proposals(members: DataFrame, least: float, most: int) -> DataFrame:
                 for s in range(a, b, 2 * DEAL):
                     e = min(b, s + 2 * DEAL)
                     if e - s > 1:
-                        out.update(partners(node[s:e], group[s:e], tails[s:e], least, most))
+                        out.update(partners(node[s:e], group[s:e], tails[s:e], size[s:e], band[s], least, most))
             a, b = zip(*out) if out else ((), ())
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
@@ -155,7 +162,7 @@ def _proposals(members: DataFrame, least: float, most: int) -> DataFrame:
             yield pairs(pa.Table.from_batches(held))
 
     return members.repartition("key", "deal").sortWithinPartitions("key", "deal", "node") \
-        .select("key", "deal", "node", "component", "tails").mapInArrow(run, "a long, b long").distinct()
+        .select("key", "deal", "band", "node", "component", "n", "tails").mapInArrow(run, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, least: float) -> DataFrame:
@@ -204,10 +211,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     docs = docs.filter(F.col(doc_id).isNotNull())
     found = stored(_sketched(docs, doc_id, text, size), "sketches")
     # Copies share one set: only the smallest id of each set is compared.
-    classes = found.filter("n > 0").groupBy("digest").agg(F.min("doc").alias("node"), F.first("keys").alias("keys"),
+    classes = found.filter("n > 0").groupBy("digest").agg(F.min("doc").alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"),
                                                           F.first("tails").alias("tails"))
     classes = stored(classes, "distinct-sets")
-    banded = classes.select("node", F.explode("keys").alias("key"))
+    banded = classes.select("node", F.posexplode("keys").alias("band", "key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     buckets = stored(banded.join(shared, "key"), "buckets")
     links = label = tested = None
@@ -223,8 +230,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             members = members.join(open_keys, "key", "left_semi")
         deals = F.ceil(F.col("members") / DEAL)
         members = members.withColumn("deal", F.pmod(F.xxhash64(F.lit(turn), "node"), deals)) \
-            .join(classes.select("node", "tails"), "node")
-        pairs = _proposals(members, least, most)
+            .join(classes.select("node", "n", "tails"), "node")
+        pairs = _proposals(members, least, most).distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
         tested = pairs if tested is None else tested.unionByName(pairs)
         new = stored(confirmed(pairs, docs, doc_id, text, size, least), "new-links")
