@@ -163,15 +163,7 @@ def keyed_predictions(scores: DataFrame, sites: DataFrame, now=None) -> DataFram
                     F.col("radar_id").alias("sensor"))
 
 
-def score_incremental(scores: DataFrame, sites: DataFrame, store: DataFrame, now=None) -> tuple[DataFrame, DataFrame]:
-    """Add records only for (run_id, filename) keys missing from ``store``; stored rows are reused.
-
-    Returns the rows to append and a (kind, rows) count of reused and new
-    keys.  Only keys are compared, so stored rows are never recomputed.
-    """
+def score_incremental(scores: DataFrame, sites: DataFrame, store: DataFrame, now=None) -> DataFrame:
+    """The records of (run_id, filename) keys missing from ``store``; stored rows are never recomputed."""
     keys = ["run_id", "filename"]
-    todo = scores.join(store.select(*keys), keys, "left_anti")
-    new = keyed_predictions(todo, sites, now)
-    counts = store.select(F.lit("reused").alias("kind")).unionByName(new.select(F.lit("new").alias("kind"))) \
-        .groupBy("kind").agg(F.count("*").alias("rows"))
-    return new, counts
+    return keyed_predictions(scores.join(store.select(*keys), keys, "left_anti"), sites, now)

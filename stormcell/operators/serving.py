@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stormcell.operators import tensors as tn
+from stormcell.operators.training import LogisticModel
 from stormcell.session import ship_package
 
 
@@ -52,19 +54,22 @@ def adapt(tensors: DataFrame, contract: InputContract) -> DataFrame:
     return tn.volume_tensors(tensors)
 
 
-_MODEL_CACHE: dict = {}
+@lru_cache(maxsize=4)
+def built(build: Callable[[str], Callable], stored: str) -> Callable:
+    """The model that ``build`` makes of its stored form, made once in each Python worker."""
+    return build(stored)
 
 
-def score_tensors(adapted: DataFrame, model_key: str, build: Callable[[], Callable]) -> DataFrame:
+def score_tensors(adapted: DataFrame, build: Callable[[str], Callable], stored: str) -> DataFrame:
     """Add ``logit`` and ``probability`` to ``(filename, shape, data)`` rows.
 
-    ``build()`` returns ``predict(shapes, arrays) -> logits`` and is called
-    at most once per Python worker for ``model_key``.
+    ``build(stored)``, a function of an importable module, returns
+    ``predict(shapes, arrays) -> logits``.  A worker keeps it for later
+    tasks with the same stored form, so a retrained model is never served
+    with old weights.
     """
     def run(batches):
-        predict = _MODEL_CACHE.get(model_key)
-        if predict is None:
-            predict = _MODEL_CACHE[model_key] = build()
+        predict = built(build, stored)
         for pdf in batches:
             logits = np.asarray(predict(list(pdf["shape"]), list(pdf["data"])), dtype=np.float64)
             yield pd.DataFrame({"filename": pdf["filename"], "logit": logits})
@@ -74,13 +79,14 @@ def score_tensors(adapted: DataFrame, model_key: str, build: Callable[[], Callab
     return scored.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("logit"))))
 
 
-def channel_summary_model(weights, bias, mean, std, clip: float = 3.0) -> Callable:
-    """A linear model over each of the 7 input channels' maximum and mean, for any contract.
+def channel_summary_model(stored: str) -> Callable:
+    """A stored linear model over each of the 7 input channels' maximum and mean, for any contract.
 
     Folded 2-D inputs (channel ``c*2+s``) and depth inputs (``[7, D, A, R]``)
     are both reduced per original channel.
     """
-    w, m, s = np.asarray(weights), np.asarray(mean), np.asarray(std)
+    model = LogisticModel.from_json(stored)
+    w, m, s = np.asarray(model.weights), np.asarray(model.mean), np.asarray(model.std)
 
     def predict(shapes, arrays):
         out = []
@@ -94,8 +100,8 @@ def channel_summary_model(weights, bias, mean, std, clip: float = 3.0) -> Callab
             else:  # [7, D, A, R]
                 chans = list(x.reshape(int(shape[0]), -1))
             f = np.array([c.max() for c in chans] + [c.astype(np.float64).mean() for c in chans])
-            z = np.clip((f - m) / s, -clip, clip)
-            out.append(float(z @ w + bias))
+            z = np.clip((f - m) / s, -model.clip_sd, model.clip_sd)
+            out.append(float(z @ w + model.bias))
         return out
 
     return predict

@@ -1,12 +1,10 @@
 """Data-parallel training of a tornado classifier on per-scan channel features.
 
 The model is logistic regression over the 14 channel features (each
-channel's maximum and mean), standardised with training statistics.  Each
-Adam step's gradient of the weighted focal loss is one DataFrame aggregate
-over a hash bucket of the training rows, so the data never leaves the
-executors; only 15 parameters live on the driver.  The weights start from
-the standardised difference of class means (a linear discriminant), which
-the focal-loss steps then refine.
+channel's maximum and mean), standardised with training statistics.  It
+starts from zero weights.  An epoch is one Spark job: every task runs
+mini-batch Adam steps on the weighted focal loss over its share of the
+training rows, and the tasks' weights and moments are averaged by rows.
 """
 
 from __future__ import annotations
@@ -15,22 +13,28 @@ import json
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormcell.functions.scoring import FOCAL_ALPHA, FOCAL_GAMMA, focal_loss, sigmoid, softplus
+from stormcell.functions.scoring import FOCAL_ALPHA, FOCAL_GAMMA, sigmoid
+from stormcell.session import ship_package
 
 N_FEATURES = 14
-# Standardised features are clipped to this many standard deviations, so a
-# nearly constant feature cannot dominate the logit through one outlier.
-CLIP_SD = 3.0
 
 
 @dataclass
 class TrainConfig:
+    """``clip_sd`` bounds every standardised feature, so that one outlier of a nearly constant
+    feature cannot dominate the logit; it is stored with the model and holds in scoring too.
+    ``rows_per_task`` is the share of the training rows that one task learns from."""
+
     epochs: int = 10
     learning_rate: float = 1e-3
-    steps_per_epoch: int = 1
+    batch_size: int = 16
+    rows_per_task: int = 20_000
+    clip_sd: float = 3.0
     beta1: float = 0.9
     beta2: float = 0.999
     eps: float = 1e-8
@@ -43,15 +47,15 @@ class LogisticModel:
     bias: float
     mean: list[float]
     std: list[float]
+    clip_sd: float
     history: list[dict] = field(default_factory=list)
 
     def to_json(self) -> str:
-        return json.dumps({"weights": self.weights, "bias": self.bias, "mean": self.mean, "std": self.std})
+        return json.dumps({"weights": self.weights, "bias": self.bias, "mean": self.mean, "std": self.std, "clip_sd": self.clip_sd})
 
     @staticmethod
     def from_json(text: str) -> "LogisticModel":
-        d = json.loads(text)
-        return LogisticModel(d["weights"], d["bias"], d["mean"], d["std"])
+        return LogisticModel(**json.loads(text))
 
     def logit(self, features: str = "features") -> Column:
         """The model's logit as a native column expression over a ``features`` array."""
@@ -60,28 +64,18 @@ class LogisticModel:
             z = z + F.lit(w) * self.scaled(j, features)
         return z
 
-    def scaled_vector(self, features: str = "features") -> Column:
-        """All 14 scaled, clipped features as one array column."""
-        return F.array(*[self.scaled(j, features) for j in range(N_FEATURES)])
-
-    def vector_logit(self, x: str = "_x") -> Column:
-        """Logit over a precomputed scaled vector column."""
-        w = F.array(*[F.lit(float(v)) for v in self.weights])
-        return F.aggregate(F.zip_with(F.col(x), w, lambda a, b: a * b), F.lit(float(self.bias)),
-                           lambda acc, v: acc + v)
-
     def scaled(self, j: int, features: str = "features") -> Column:
         x = (F.col(features)[j] - F.lit(self.mean[j])) / F.lit(self.std[j])
-        return F.least(F.greatest(x, F.lit(-CLIP_SD)), F.lit(CLIP_SD))
+        return F.least(F.greatest(x, F.lit(-self.clip_sd)), F.lit(self.clip_sd))
 
 
-def focal_grad(z: Column, y: Column, w: Column) -> Column:
-    """d(focal loss)/d(logit) for alpha 0.75, gamma 2, positive weight ``w``."""
-    s = sigmoid(z)
-    g = FOCAL_GAMMA
-    pos = F.lit(FOCAL_ALPHA) * w * F.pow(1 - s, g) * (-g * s * softplus(-z) - (1 - s))
-    neg = F.lit(FOCAL_ALPHA) * F.pow(s, g) * (g * (1 - s) * softplus(z) + s)
-    return F.when(y == 1, pos).otherwise(neg)
+def focal_terms(z: np.ndarray, y: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per row the focal loss and its derivative by the logit; ``weight`` counts for positives."""
+    s, g = 1 / (1 + np.exp(-np.clip(z, -500, 500))), FOCAL_GAMMA
+    miss, alarm = np.logaddexp(0, -z), np.logaddexp(0, z)
+    loss = np.where(y == 1, weight * (1 - s) ** g * miss, s ** g * alarm)
+    slope = np.where(y == 1, -weight * (1 - s) ** g * (g * s * miss + 1 - s), s ** g * (g * (1 - s) * alarm + s))
+    return FOCAL_ALPHA * loss, FOCAL_ALPHA * slope
 
 
 def feature_stats(train: DataFrame) -> tuple[list[float], list[float], int, int]:
@@ -98,108 +92,81 @@ def feature_stats(train: DataFrame) -> tuple[list[float], list[float], int, int]
     return mean, std, int(r["pos"]), int(r["neg"])
 
 
-def discriminant(train: DataFrame, model: "LogisticModel", shrinkage: float = 0.1) -> tuple[list[float], float]:
-    """Linear discriminant on the scaled features: weights and bias.
+def _one_pass(rows: DataFrame, state: np.ndarray, steps: int, cfg: TrainConfig, weight: float, learn: bool) -> tuple[np.ndarray, int, dict]:
+    """One pass over ``rows (x, label, split)``: the state after it, and both splits' loss and accuracy before it.
 
-    Class sums and cross-product sums are one aggregate (2 x 14 x 15 / 2
-    products); the pooled within-class covariance, shrunk towards a scaled
-    identity, is solved on the driver (14 x 14).
+    ``state`` has three rows: the weights with the bias last, and Adam's two moments.
     """
-    import numpy as np
-    xs = [model.scaled(j) for j in range(N_FEATURES)]
-    aggs = []
-    for c in (0, 1):
-        is_c = F.col("label") == c
-        aggs.append(F.count_if(is_c).alias(f"n{c}"))
-        aggs += [F.sum(F.when(is_c, xs[i])).alias(f"s{c}_{i}") for i in range(N_FEATURES)]
-        aggs += [F.sum(F.when(is_c, xs[i] * xs[k])).alias(f"p{c}_{i}_{k}")
-                 for i in range(N_FEATURES) for k in range(i, N_FEATURES)]
-    r = train.agg(*aggs).collect()[0]
-    mu, scatter = {}, np.zeros((N_FEATURES, N_FEATURES))
-    for c in (0, 1):
-        n = max(int(r[f"n{c}"]), 1)
-        mu[c] = np.array([float(r[f"s{c}_{i}"] or 0.0) / n for i in range(N_FEATURES)])
-        prod = np.zeros((N_FEATURES, N_FEATURES))
-        for i in range(N_FEATURES):
-            for k in range(i, N_FEATURES):
-                prod[i, k] = prod[k, i] = float(r[f"p{c}_{i}_{k}"] or 0.0)
-        scatter += prod - n * np.outer(mu[c], mu[c])
-    dof = max(int(r["n0"]) + int(r["n1"]) - 2, 1)
-    cov = scatter / dof
-    cov = (1 - shrinkage) * cov + shrinkage * np.eye(N_FEATURES) * max(np.trace(cov) / N_FEATURES, 1e-12)
-    w = np.linalg.solve(cov, mu[1] - mu[0])
-    prior = math.log(max(int(r["n1"]), 1) / max(int(r["n0"]), 1))
-    return [float(x) for x in w], float(-w @ (mu[0] + mu[1]) / 2 + prior)
+
+    def run(batches):
+        now, t, learned = state.copy(), steps, 0
+        measured = np.zeros((2, 3))  # train and val: rows, loss, right predictions
+        waiting = np.empty((0, N_FEATURES + 2))
+
+        def step(batch: np.ndarray) -> None:
+            nonlocal t, learned
+            x, y = batch[:, :-1], batch[:, -1]
+            slope = x.T @ focal_terms(x @ now[0], y, weight)[1] / len(y)
+            t, learned = t + 1, learned + len(y)
+            now[1] = cfg.beta1 * now[1] + (1 - cfg.beta1) * slope
+            now[2] = cfg.beta2 * now[2] + (1 - cfg.beta2) * slope ** 2
+            now[0] -= cfg.learning_rate * now[1] / (1 - cfg.beta1 ** t) / (np.sqrt(now[2] / (1 - cfg.beta2 ** t)) + cfg.eps)
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            y, train = pdf["label"].to_numpy(float), (pdf["split"] == "train").to_numpy()
+            x = np.column_stack([np.stack(pdf["x"]), np.ones(len(y))])
+            z = x @ state[0]
+            loss = focal_terms(z, y, weight)[0]
+            for k, part in enumerate((train, ~train)):
+                measured[k] += part.sum(), loss[part].sum(), ((z > 0) == (y == 1))[part].sum()
+            if learn:
+                waiting = np.vstack([waiting, np.column_stack([x, y])[train]])
+                while len(waiting) >= cfg.batch_size:
+                    step(waiting[:cfg.batch_size])
+                    waiting = waiting[cfg.batch_size:]
+        if len(waiting):
+            step(waiting)
+        yield pd.DataFrame({"n": [float(learned)], "state": [np.append(now.ravel(), t)], "measured": [measured.ravel()]})
+
+    done = rows.select("x", "label", "split").mapInPandas(run, "n double, state array<double>, measured array<double>")
+    size = state.size + 1
+    r = done.agg(F.sum("n"), *[F.sum(F.col("n") * F.col("state")[i]) for i in range(size)],
+                 *[F.sum(F.col("measured")[i]) for i in range(6)]).first()
+    if r[0]:
+        mean = np.array(r[1:size + 1]) / r[0]
+        state, steps = mean[:-1].reshape(state.shape), round(mean[-1])
+    measures = {}
+    for split, (n, loss, right) in zip(("train", "val"), np.array(r[size + 1:], dtype=float).reshape(2, 3)):
+        measures |= {f"{split}_loss": float(loss / n) if n else None, f"{split}_acc": float(right / n) if n else None}
+    return state, steps, measures
 
 
 def train_logistic(features: DataFrame, config: TrainConfig | None = None) -> LogisticModel:
     """Fit on rows ``(filename, label, split, features)``; ``split`` in train/val.
 
-    Each step is one aggregation over the step's hash bucket of training
-    rows; the same pass measures loss and accuracy of both splits at the
-    current weights, so an epoch's metrics come from the next pass (one
-    extra pass after the last step).  Raises ``ValueError`` when the training
+    The history holds both splits' loss and accuracy after every epoch, from
+    epoch 0, the untrained model.  Raises ``ValueError`` when the training
     split has no positive (or no negative) rows.
     """
     cfg = config or TrainConfig()
-    train = features.filter(F.col("split") == "train")
-    mean, std, n_pos, n_neg = feature_stats(train)
+    ship_package(features.sparkSession)
+    mean, std, n_pos, n_neg = feature_stats(features.filter(F.col("split") == "train"))
     if n_pos == 0:
         raise ValueError("the training split has no positive scans; cannot weight the focal loss")
     if n_neg == 0:
         raise ValueError("the training split has no negative scans")
-    pos_weight = n_neg / n_pos
-    model = LogisticModel(weights=[0.0] * N_FEATURES, bias=0.0, mean=mean, std=std)
-    model.weights, model.bias = discriminant(train, model)
-    steps = max(1, cfg.steps_per_epoch)
-    # The scaled vectors are small (14 doubles per scan): keep them for all passes.
-    rows = features.select("filename", "label", "split", model.scaled_vector().alias("_x"),
-                           F.pmod(F.xxhash64(F.lit(cfg.seed), "filename"), F.lit(steps)).alias("_step")).persist()
-    m = [0.0] * (N_FEATURES + 1)
-    v = [0.0] * (N_FEATURES + 1)
-    t = 0
-    w_col = F.lit(pos_weight)
-
-    def one_pass(step: int | None):
-        z = model.vector_logit()
-        y = F.col("label")
-        in_step = (F.col("split") == "train") & (F.lit(True) if step is None else (F.col("_step") == step))
-        g = F.when(in_step, focal_grad(z, y, w_col))
-        loss = focal_loss(z, y, w_col)
-        right = ((sigmoid(z) > 0.5).cast("int") == y).cast("double")
-        per_row = rows.select(g.alias("_g"), "_x", F.col("split"), loss.alias("_loss"), right.alias("_right"))
-        aggs = [F.sum(F.col("_g") * F.col("_x")[j]).alias(f"g{j}") for j in range(N_FEATURES)]
-        aggs += [F.sum("_g").alias("gb"), F.count("_g").alias("n")]
-        for sp in ("train", "val"):
-            is_sp = F.col("split") == sp
-            aggs += [F.avg(F.when(is_sp, F.col("_loss"))).alias(f"{sp}_loss"),
-                     F.avg(F.when(is_sp, F.col("_right"))).alias(f"{sp}_acc")]
-        return per_row.agg(*aggs).collect()[0]
-
-    def record(r, epoch):
-        model.history.append({"epoch": epoch, "train_loss": r["train_loss"], "train_acc": r["train_acc"],
-                              "val_loss": r["val_loss"], "val_acc": r["val_acc"]})
-
-    for epoch in range(1, cfg.epochs + 1):
-        for step in range(steps):
-            r = one_pass(step if steps > 1 else None)
-            if epoch > 1 and step == 0:
-                record(r, epoch - 1)
-            n = r["n"]
-            if not n:
-                continue
-            grad = [float(r[f"g{j}"]) / n for j in range(N_FEATURES)] + [float(r["gb"]) / n]
-            t += 1
-            params = model.weights + [model.bias]
-            for k in range(len(params)):
-                m[k] = cfg.beta1 * m[k] + (1 - cfg.beta1) * grad[k]
-                v[k] = cfg.beta2 * v[k] + (1 - cfg.beta2) * grad[k] ** 2
-                mh = m[k] / (1 - cfg.beta1 ** t)
-                vh = v[k] / (1 - cfg.beta2 ** t)
-                params[k] -= cfg.learning_rate * mh / (math.sqrt(vh) + cfg.eps)
-            model.weights, model.bias = params[:-1], params[-1]
-    record(one_pass(None), cfg.epochs)
-    rows.unpersist()
+    model = LogisticModel(weights=[0.0] * N_FEATURES, bias=0.0, mean=mean, std=std, clip_sd=cfg.clip_sd)
+    rows = features.select("filename", "label", "split", F.array(*[model.scaled(j) for j in range(N_FEATURES)]).alias("x")) \
+        .repartition(math.ceil((n_pos + n_neg) / cfg.rows_per_task), "filename")
+    state, steps = np.zeros((3, N_FEATURES + 1)), 0
+    for epoch in range(cfg.epochs + 1):
+        order = F.xxhash64(F.lit(cfg.seed), F.lit(epoch), "filename")
+        state, steps, measures = _one_pass(rows.sortWithinPartitions(order, "filename"), state, steps, cfg, n_neg / n_pos,
+                                           learn=epoch < cfg.epochs)
+        model.history.append({"epoch": epoch} | measures)
+    model.weights, model.bias = state[0, :-1].tolist(), float(state[0, -1])
     return model
 
 

@@ -57,6 +57,18 @@ def run_batch_predictions(spark: SparkSession, tables_dir: str, out_path: str, r
     return {"written": written, "dropped": dropped}
 
 
+def run_incremental_scores(spark: SparkSession, tables_dir: str, store: str) -> dict:
+    """Append the records of scored scans that ``store`` lacks; returns how many keys were reused and new."""
+    scores, sites = read_table(spark, tables_dir, "model_scores"), read_table(spark, tables_dir, "radar_sites")
+    old = sinks.read_if_exists(spark, store)
+    new = fc.keyed_predictions(scores, sites) if old is None else fc.score_incremental(scores, sites, old)
+    new = stored(new, "new-predictions")
+    counts = {"reused": 0 if old is None else old.count(), "new": new.count()}
+    if counts["new"]:
+        sinks.append(new, store)
+    return counts
+
+
 def run_evaluation_log(spark: SparkSession, tables_dir: str, metrics_path: str) -> int:
     """Log every run's evaluation metrics as (run_id, step 0, key, value) rows, without repeating keys."""
     rows = mt.scored_rows(read_table(spark, tables_dir, "model_scores"), read_table(spark, tables_dir, "scan_catalog"))

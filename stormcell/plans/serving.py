@@ -9,7 +9,7 @@ from stormcell.operators import registry as rg
 from stormcell.operators import scans as sc
 from stormcell.operators import serving as sv
 from stormcell.operators import tensors as tn
-from stormcell.plans.training import fit
+from stormcell.plans.training import stored_model
 from stormcell.sources.tables import read_table
 
 
@@ -27,20 +27,17 @@ def resolve_request(versions: DataFrame, request: str | None) -> dict:
     return rg.require_model(rg.resolve_model(versions, request), request)
 
 
-def score_with_production(spark: SparkSession, tables_dir: str, request: str | None = None) -> DataFrame:
+def score_with_production(spark: SparkSession, tables_dir: str, runs_dir: str, request: str | None = None) -> DataFrame:
     """Every usable scan scored by the resolved version, stamped with its name and version.
 
-    The version's fitted weights are those of a channel-summary classifier
-    trained on the training split; the scan tensors are adapted to the
-    family's input contract before scoring.
+    The weights are those that the version's training run stored under
+    ``runs_dir``; the scan tensors are adapted to the family's input contract.
     """
     version = resolve_request(read_table(spark, tables_dir, "model_versions"), request)
     contract = sv.FAMILY_CONTRACTS[sv.family_of_model(version["name"])]
-    model, _ = fit(spark, tables_dir)
-    weights, bias, mean, std = model.weights, model.bias, model.mean, model.std
+    model = stored_model(spark, runs_dir, version["run_id"])
     tensors = tn.scan_tensors(sc.preprocess_scans(read_table(spark, tables_dir, "radar_scans")))
-    scored = sv.score_tensors(sv.adapt(tensors, contract), f"{version['name']}:{version['version']}",
-                              lambda: sv.channel_summary_model(weights, bias, mean, std))
+    scored = sv.score_tensors(sv.adapt(tensors, contract), sv.channel_summary_model, model.to_json())
     return scored.select("filename", "logit", "probability",
                          F.lit(version["name"]).alias("model_name"),
                          F.lit(int(version["version"])).cast("long").alias("model_version"))

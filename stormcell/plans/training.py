@@ -12,6 +12,8 @@ from stormcell.operators import labels as lb
 from stormcell.operators import scans as sc
 from stormcell.operators import tensors as tn
 from stormcell.operators.training import LogisticModel, TrainConfig, score, train_logistic
+from stormcell.session import shared_dir
+from stormcell.sources.sinks import read_if_exists
 from stormcell.sources.stored import stored
 from stormcell.sources.tables import read_table
 
@@ -32,19 +34,38 @@ def fit(spark: SparkSession, tables_dir: str, config: TrainConfig | None = None)
     return model, test
 
 
-def train_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test-split probabilities of a classifier trained with the weighted focal loss."""
-    _, test = fit(spark, tables_dir)
-    return test
+def run_training(spark: SparkSession, tables_dir: str, runs_dir: str, family: str = "2dcnn",
+                 config: TrainConfig | None = None, run_id: str | None = None) -> tuple[str, DataFrame]:
+    """Train, log the run and store its model under ``runs_dir``; returns the run's id and the scored test rows."""
+    started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    model, test = fit(spark, tables_dir, config)
+    return log_training_run(spark, model, family, config or TrainConfig(), runs_dir, started, run_id), test
+
+
+def train_classifier(spark: SparkSession, tables_dir: str, runs_dir: str | None = None) -> DataFrame:
+    """Test-split probabilities of a classifier trained with the weighted focal loss.
+
+    The run and its model are stored under ``runs_dir``, by default a new folder under the shared checkpoint folder.
+    """
+    return run_training(spark, tables_dir, runs_dir or shared_dir(spark, "training-runs"))[1]
+
+
+def stored_model(spark: SparkSession, runs_dir: str, run_id: str) -> LogisticModel:
+    """The model that a training run stored; fails clearly when there is none."""
+    models = read_if_exists(spark, f"{runs_dir}/models")
+    row = models.filter(F.col("run_id") == F.lit(run_id)).first() if models is not None else None
+    if row is None:
+        raise LookupError(f"training run {run_id!r} has no stored model; refusing to score")
+    return LogisticModel.from_json(row["model"])
 
 
 def log_training_run(spark: SparkSession, model: LogisticModel, family: str, config: TrainConfig,
-                     runs_dir: str, started: datetime.datetime | None = None) -> str:
+                     runs_dir: str, started: datetime.datetime | None = None, run_id: str | None = None) -> str:
     """Append the run (parameters), its per-epoch metrics and the fitted model under ``runs_dir``."""
-    run_id = uuid.uuid4().hex
+    run_id = run_id or uuid.uuid4().hex
     started = started or datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     params = {"model": family, "lr": str(config.learning_rate), "epochs": str(config.epochs),
-              "steps_per_epoch": str(config.steps_per_epoch), "seed": str(config.seed)}
+              "batch_size": str(config.batch_size), "clip_sd": str(config.clip_sd), "seed": str(config.seed)}
     run = spark.createDataFrame(
         [(run_id, f"{family}_training_{started:%Y%m%d}", f"{family}_run", started, "FINISHED", params)],
         "run_id string, experiment string, run_name string, start_time timestamp, status string, "

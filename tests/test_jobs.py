@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from stormcell.operators import forecast as fc
 from stormcell.plans import jobs
 from stormcell.sources import sinks
 
@@ -65,3 +66,16 @@ def test_registry_appends(spark, sf001, scratch):
     prod = view.filter(F.col("stage") == "Production").collect()
     if decision["promoted"]:
         assert any(r["source_version_id"] == decision["version_id"] for r in prod)
+
+
+def test_incremental_scores_append_only_what_is_missing(spark, sf001, scratch):
+    store = os.path.join(scratch, "records")
+    all_rows = fc.keyed_predictions(spark.read.parquet(f"{sf001}/model_scores.parquet"), spark.read.parquet(f"{sf001}/radar_sites.parquet"))
+    # A made-up stored value shows whether the row is computed again.
+    early = all_rows.filter("hash(filename) % 2 = 0").withColumn("probability", F.lit(-1.0))
+    early.write.parquet(store)
+    n, total = early.count(), all_rows.count()
+    assert jobs.run_incremental_scores(spark, sf001, store) == {"reused": n, "new": total - n}
+    assert jobs.run_incremental_scores(spark, sf001, store) == {"reused": total, "new": 0}
+    assert spark.read.parquet(store).filter("probability = -1").count() == n
+    assert jobs.run_incremental_scores(spark, sf001, os.path.join(scratch, "fresh")) == {"reused": 0, "new": total}

@@ -12,7 +12,7 @@ from stormcell.functions.scoring import focal_loss
 from stormcell.operators import alerts as al
 from stormcell.operators import predictions as pr
 from stormcell.operators import tensors as tn
-from stormcell.operators.training import focal_grad
+from stormcell.operators.training import focal_terms
 from stormcell.plans import scans
 from stormcell.sources.tables import read_table
 
@@ -110,9 +110,11 @@ def test_focal_gradient_matches_finite_differences(spark):
     rows = [(z, y, w) for z in zs for y in (0, 1) for w in (1.0, 3.5)]
     eps = 1e-5
     df = spark.createDataFrame(rows, "z double, y int, w double")
-    out = df.select("z", "y", "w", focal_grad(F.col("z"), F.col("y"), F.col("w")).alias("g"),
+    out = df.select("z", "y", "w", focal_loss("z", "y", "w").alias("loss"),
                     focal_loss(F.col("z") + eps, "y", "w").alias("up"),
                     focal_loss(F.col("z") - eps, "y", "w").alias("down")).collect()
     for r in out:
         numeric = (r["up"] - r["down"]) / (2 * eps)
-        assert math.isclose(r["g"], numeric, rel_tol=1e-5, abs_tol=1e-8), r
+        loss, slope = focal_terms(np.array([r["z"]]), np.array([r["y"]]), r["w"])
+        assert math.isclose(loss[0], r["loss"], rel_tol=1e-9), r
+        assert math.isclose(slope[0], numeric, rel_tol=1e-5, abs_tol=1e-8), r
