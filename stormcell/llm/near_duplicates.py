@@ -73,7 +73,7 @@ def sketch(shingles: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _sketched(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """Per document: set size, set digest, band keys and one byte of every bin."""
+    """Per document: set size, set digest, band keys, and one byte of every bin followed by two of every band key."""
 
     def run(batches):
         memo = word_hashes()
@@ -89,7 +89,7 @@ def _sketched(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
                     for column in b.reshape(BANDS, BAND_BINS).T:
                         key = mix(key ^ column)
                     keys.append(key.view(np.int64))
-                    tails.append((b >> U64(40)).astype(np.uint8).tobytes())
+                    tails.append((b >> U64(40)).astype(np.uint8).tobytes() + key.astype(np.uint16).tobytes())
                 else:
                     keys.append(None)
                     tails.append(None)
@@ -107,24 +107,31 @@ def partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, sizes: np
 
     In the first round a node with similar partners names the smallest of
     them, so that all its buckets tend to agree; otherwise it names the best
-    ``most`` that the sketch does not rule out.  After the first round a pair
-    counts only in the first band that it shares.  Sets whose sizes alone rule
-    out the similarity are never paired.
+    ``most`` that the sketch does not rule out.  A pair is proposed only in
+    the first band that it shares.  Sets whose sizes alone rule out the
+    similarity are never paired.
     """
     found = set()
     sure = BINS * min(0.99, least + DEVIATION)
+    bins, keys = tails[:, :BINS], np.ascontiguousarray(tails[:, BINS:]).view(np.uint16)
+
+    def first_here(i: int, others: np.ndarray) -> np.ndarray:
+        same = (bins[others] == bins[i]).reshape(-1, BANDS, BAND_BINS).all(2) & (keys[others] == keys[i])
+        return others[same.argmax(1) == band]
+
     for i in range(len(nodes)):
-        alike = (tails == tails[i]).sum(1)
+        alike = (bins == bins[i]).sum(1)
         alike[(groups == groups[i]) | (np.minimum(sizes, sizes[i]) < least * np.maximum(sizes, sizes[i]))] = 0
+        picks = np.flatnonzero(alike >= BINS * (least - SLACK))
         if most > 1:
-            shared = (tails == tails[i]).reshape(-1, BANDS, BAND_BINS).all(2)
-            alike[shared.argmax(1) != band] = 0
-        clear = np.flatnonzero(alike >= sure)
+            picks = first_here(i, picks)
+        clear = picks[alike[picks] >= sure]
         if clear.size and most == 1:
             picks = clear[np.argmin(nodes[clear])][None]
         else:
-            picks = np.flatnonzero(alike >= BINS * (least - SLACK))
             picks = picks[np.lexsort((nodes[picks], -alike[picks]))][:most]
+        if most == 1:
+            picks = first_here(i, picks)
         found.update((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for j in picks)
     return list(found)
 
@@ -138,7 +145,7 @@ def _proposals(members: DataFrame, least: float, most: int) -> DataFrame:
         def pairs(table: pa.Table):
             key, deal, node, group = (table.column(c).to_numpy() for c in ("key", "deal", "node", "component"))
             band, size = table.column("band").to_numpy(), table.column("n").to_numpy()
-            tails = np.frombuffer(b"".join(table.column("tails").to_pylist()), np.uint8).reshape(-1, BINS)
+            tails = np.frombuffer(b"".join(table.column("tails").to_pylist()), np.uint8).reshape(-1, BINS + 2 * BANDS)
             cuts = np.flatnonzero((np.diff(key) != 0) | (np.diff(deal) != 0)) + 1
             out = set()
             for a, b in zip([0, *cuts], [*cuts, len(key)]):
