@@ -86,15 +86,20 @@ def train(texts: list[bytes], languages: list[str], seed: int = 0) -> LanguageMo
             rng.shuffle(fitted)
         rows = fitted[step * BATCH % (-(-len(fitted) // BATCH) * BATCH):][:BATCH]
         rate = RATE * (1 - step / steps)
-        flat, sizes = np.concatenate([ids[i] for i in rows]), np.array([ids[i].size for i in rows])
-        mean = np.add.reduceat(embed[flat], np.concatenate([[0], np.cumsum(sizes)[:-1]])) / sizes[:, None]
+        used, place = np.unique(np.concatenate([ids[i] for i in rows]), return_inverse=True)
+        # Per text of the batch, the share that each subword has in its mean.
+        share = np.stack([np.bincount(p, minlength=used.size) / p.size
+                          for p in np.split(place, np.cumsum([ids[i].size for i in rows])[:-1])])
+        mean = share @ embed[used]
         error = softmax(mean @ weights + bias)
         error[np.arange(len(rows)), y[rows]] -= 1
-        back = (error @ weights.T) / sizes[:, None]
-        weights -= rate * (mean.T @ error)
+        back = share.T @ (error @ weights.T)
+        # The mean passes each subword a small part of the gradient, hence its larger rate.  No step is longer than the
+        # curvature of the loss allows, so texts that repeat a few words, or each other, cannot make the fit diverge.
+        steep = (share @ share.T).sum(1).max() * np.linalg.norm(weights, 2) ** 2 / 2
+        embed[used] -= min(rate * 50, 1 / max(steep, 1e-9)) * back
+        weights -= min(rate, 2 / max(np.square(mean).sum(), 1e-9)) * (mean.T @ error)
         bias -= rate * error.sum(0) / len(rows)
-        # The mean passes each subword a small part of the gradient, hence its larger rate.
-        np.subtract.at(embed, flat, (rate * 50 * np.repeat(back, sizes, 0)).astype(np.float32))
     model = LanguageModel(names, (embed @ weights).astype(np.float32), bias)
     right = [p for i in aside for name, p, _ in [model.predict(texts[i])] if name == languages[i]]
     model.floor = float(min(np.quantile(right, LOST_SHARE), 0.5)) if right else 0.0
@@ -104,11 +109,12 @@ def train(texts: list[bytes], languages: list[str], seed: int = 0) -> LanguageMo
 def fit_languages(docs: DataFrame, text: str, language: str, training_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Train on a bounded sample of ``docs``: excerpts from anywhere in the labelled texts."""
     labelled = docs.filter(F.col(text).isNotNull() & F.col(language).isNotNull() & (F.length(text) > 0))
-    total = max(1, labelled.count())
+    total = max(1, labelled.select(F.xxhash64(text).alias("text")).distinct().count())
     draw = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / (1 << 30)
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1))) + 1
+    # Copies of a text are drawn together, so each distinct excerpt counts once.
     rows = labelled.filter(draw < training_rows / total) \
-        .select(F.substring(text, start, F.lit(EXCERPT_CHARS)).alias("t"), F.col(language).alias("l")).collect()
+        .select(F.substring(text, start, F.lit(EXCERPT_CHARS)).alias("t"), F.col(language).alias("l")).distinct().collect()
     rows.sort()  # the same model whatever order the rows arrive in
     return train([r["t"].encode() for r in rows], [r["l"] for r in rows])
 

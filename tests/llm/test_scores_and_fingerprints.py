@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from stormcell.llm import fingerprints, language, language_model, quality
@@ -57,6 +58,19 @@ def test_languages(spark):
     assert language.identify(empty, language.fit_languages(empty, "text", "lang")).count() == 0
 
 
+def test_languages_among_repetitive_texts():
+    """Texts of one repeated word, and near copies by the hundred, leave the fit finite and right."""
+    rng, endings = random.Random(6), {"xa": "ation", "xb": "keit", "xc": "eaux"}
+    text = lambda lang: " ".join(w + endings[lang] for w in words(rng.randint(0, 999), 40))
+    shared = text("xa")
+    rows = [(text(lang), lang) for _ in range(300) for lang in endings]
+    rows += [(f"{shared} {i}", "xa") for i in range(600)] + [("ab " * n, "xb") for n in range(20, 120)]
+    model = language.train([t.encode() for t, _ in rows], [lang for _, lang in rows])
+    assert np.isfinite(model.scores).all()
+    fresh = [(text(lang), lang) for _ in range(50) for lang in endings]
+    assert sum(model.predict(t.encode())[0] == lang for t, lang in fresh) >= 0.97 * len(fresh)
+
+
 def test_quality(spark):
     rng, rows = random.Random(3), []
     vocabulary = words(21, 300)
