@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stormcell.sources.stored import stored
+
 DEFAULT_BUCKETS = 1024
 
 
@@ -39,21 +41,32 @@ def rank_within(df: DataFrame, group_cols: list[str], order_col: str, tiebreak:
         .drop("_bucket", "_offset")
 
 
-def descending_running_sums(df: DataFrame, group_cols: list[str], score: str, sum_cols: list[str],
-                            n_buckets: int = 4096) -> DataFrame:
-    """Running sums over scores in [0, 1], highest first, inclusive of the current row.
+def in_score_order(df: DataFrame, group_cols: list[str], score: str) -> DataFrame:
+    """``df`` stored in evenly filled buckets: ``_bucket`` rises as the score falls within a group.
+
+    Bounds are sampled from the rows themselves, so scores crowded into a
+    narrow range are spread as well as any others.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = df.repartitionByRange(n, *group_cols, F.desc(score)).withColumn("_bucket", F.spark_partition_id())
+    return stored(dealt, "score-order")
+
+
+def descending_running_sums(df: DataFrame, group_cols: list[str], score: str, sum_cols: list[str]) -> DataFrame:
+    """Running sums, highest score first, inclusive of the current row, and group totals.
 
-    ``df`` holds one row per (group, score).  Adds ``cum_<c>`` for each column
-    in ``sum_cols``.  Buckets are score ranges, so sort order is preserved.
+    ``df`` holds one row per (group, score) and the ``_bucket`` of
+    :func:`in_score_order`.  Adds ``cum_<c>`` and ``all_<c>`` for each column in ``sum_cols``.
     """
-    d = df.withColumn("_bucket", F.least(F.floor(F.col(score) * n_buckets), F.lit(n_buckets - 1)).cast("int"))
-    totals = d.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(c) for c in sum_cols])
-    w = Window.partitionBy(*group_cols).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(c) for c in sum_cols])
+    whole = Window.partitionBy(*group_cols)
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group_cols, "_bucket",
-                            *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
+                            *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+                            *[F.sum(c).over(whole).alias(f"all_{c}") for c in sum_cols])
     local = Window.partitionBy(*group_cols, "_bucket").orderBy(F.desc(score)) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = d.join(offsets, [*group_cols, "_bucket"])
+    out = df.join(offsets, [*group_cols, "_bucket"])
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.col(f"_off_{c}") + F.sum(c).over(local))
     return out.drop(*[f"_off_{c}" for c in sum_cols])

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stormcell.functions.ranking import descending_running_sums, rank_within, seeded_hash
+from stormcell.functions.ranking import descending_running_sums, in_score_order, seeded_hash
 from stormcell.functions.scoring import detect, focal_loss, sigmoid
 from stormcell.operators.labels import DEFAULT_SEED, label_files
+from stormcell.sources.stored import stored
 
 OUTCOMES = ("TP", "TN", "FP", "FN")
 
@@ -98,22 +99,21 @@ def classification_report(rows: DataFrame) -> DataFrame:
 
 
 def score_points(rows: DataFrame) -> DataFrame:
-    """One row per (run, distinct probability) with positive and negative counts and running totals."""
+    """One row per (run, distinct probability): positives ``pos`` and negatives ``neg``, their running
+    totals, and the run's totals ``P``, ``N`` and number of points ``D``.  The scores are read once."""
     pts = rows.filter("usable").groupBy("run_id", "probability").agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")) \
         .withColumn("one", F.lit(1))
-    pts = descending_running_sums(pts, ["run_id"], "probability", ["pos", "neg", "one"])
-    totals = rows.filter("usable").groupBy("run_id").agg(
-        F.count_if(F.col("label") == 1).alias("P"), F.count_if(F.col("label") == 0).alias("N"),
-        F.count_distinct("probability").alias("D"))
-    return pts.join(totals, "run_id")
+    sums = descending_running_sums(in_score_order(pts, ["run_id"], "probability"), ["run_id"], "probability",
+                                   ["pos", "neg", "one"])
+    return sums.withColumnsRenamed({"all_pos": "P", "all_neg": "N", "all_one": "D"})
 
 
 def ranking_metrics(points: DataFrame) -> DataFrame:
     """Per run: ROC AUC (ties count half) and average precision; NULL when a class is missing."""
     has_both = (F.col("P") > 0) & (F.col("N") > 0)
     auc_term = F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)
-    ap_term = F.col("pos") / F.col("P") * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
+    ap_term = F.try_divide("pos", "P") * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
     return points.groupBy("run_id").agg(
         F.first("P").alias("P"), F.first("N").alias("N"),
         F.sum(auc_term).alias("_auc"), F.sum(ap_term).alias("_ap")) \
@@ -136,6 +136,21 @@ def evaluate_runs(rows: DataFrame) -> DataFrame:
     return base.join(ranking_metrics(score_points(rows)), "run_id", "left")
 
 
+def holdout_evaluation(splits: DataFrame, scores: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Metrics of each run over the files that it held out as ``test`` when it was trained.
+
+    ``unscored`` counts held-out files that the run never scored; scores of
+    other files, such as scans that arrived later, play no part.  Runs without
+    a saved hold-out have no row.
+    """
+    held = splits.filter(F.col("split") == "test").select("run_id", "filename").distinct()
+    held = stored(held.join(scores.select("run_id", "filename", "logit"), ["run_id", "filename"], "left"), "held-out-scores")
+    counts = held.groupBy("run_id").agg(F.count("*").alias("n_holdout"), F.count_if(F.col("logit").isNull()).alias("unscored"))
+    ev = evaluate_runs(scored_rows(held.filter(F.col("logit").isNotNull()), catalog))
+    zero = ["n", "n_skipped", "tp", "fp", "fn", "tn", "precision_w", "recall_w", "f1_w"]  # of a run that scored none
+    return counts.join(ev, "run_id", "left").fillna(0, zero).select("run_id", "n_holdout", "unscored", *ev.columns[1:])
+
+
 def roc_curves(points: DataFrame) -> DataFrame:
     """ROC points per run with both classes: (0, 0) first, then each distinct score descending.
 
@@ -151,7 +166,7 @@ def roc_curves(points: DataFrame) -> DataFrame:
         .withColumn("_first_in_bucket", F.row_number().over(inb) == 1)
     heads = p.filter("_first_in_bucket").select("run_id", "_bucket", F.col("pos").alias("_hpos"),
                                                 F.col("neg").alias("_hneg"))
-    nb = Window.partitionBy("run_id").orderBy(F.desc("_bucket"))
+    nb = Window.partitionBy("run_id").orderBy("_bucket")
     heads = heads.select("run_id", "_bucket", F.lead("_hpos").over(nb).alias("_bpos"),
                          F.lead("_hneg").over(nb).alias("_bneg"))
     p = p.join(heads, ["run_id", "_bucket"]) \
@@ -161,7 +176,7 @@ def roc_curves(points: DataFrame) -> DataFrame:
     keep = first | last | ~((F.col("pos") == F.col("_npos")) & (F.col("neg") == F.col("_nneg")))
     kept = p.filter(keep)
     # Point number: kept points above this one, plus the (0, 0) point.
-    kept = descending_running_sums(kept.select("run_id", "probability", "cum_pos", "cum_neg", "P", "N")
+    kept = descending_running_sums(kept.select("run_id", "_bucket", "probability", "cum_pos", "cum_neg", "P", "N")
                                    .withColumn("k", F.lit(1)), ["run_id"], "probability", ["k"])
     pts = kept.select("run_id", F.col("cum_k").cast("int").alias("point"), F.col("probability").alias("threshold"),
                       (F.col("cum_neg") / F.col("N")).alias("fpr"), (F.col("cum_pos") / F.col("P")).alias("tpr"))
@@ -203,9 +218,11 @@ def outcome_samples(rows: DataFrame, per_class: int = 5, seed: int = DEFAULT_SEE
         F.struct(F.lit("FP").alias("outcome"), take("FP", "FN").alias("take")),
         F.struct(F.lit("FN").alias("outcome"), take("FN", "FP").alias("take")),
     )).alias("q")).select("run_id", "q.outcome", "q.take")
-    ranked = rank_within(o.withColumn("_h", seeded_hash(seed, F.col("run_id"), F.col("filename"))),
-                         ["run_id", "outcome"], "_h", "filename")
-    return ranked.join(quota, ["run_id", "outcome"]).filter(F.col("_rank") < F.col("take")) \
+    # No outcome gives more than both targets: a limit on the rank cuts each input partition before the shuffle.
+    drawn = Window.partitionBy("run_id", "outcome").orderBy("_h", "filename")
+    ranked = o.withColumn("_h", seeded_hash(seed, F.col("run_id"), F.col("filename"))) \
+        .withColumn("_rank", F.row_number().over(drawn)).filter(F.col("_rank") <= 2 * t)
+    return ranked.join(quota, ["run_id", "outcome"]).filter(F.col("_rank") <= F.col("take")) \
         .select("run_id", "filename", "outcome")
 
 

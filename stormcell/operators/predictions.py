@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from stormcell.functions.names import radar_id, scan_date
 from stormcell.functions.validation import breaks_any_rule, parsed_timestamp, prediction_rules
 
 LIVE_SOURCE = "api"
@@ -110,3 +112,37 @@ def merged_dates(valid: DataFrame) -> DataFrame:
         .groupBy("day").agg(F.max(F.col("source") == LIVE_SOURCE).alias("in_live"),
                             F.max(F.col("source") == STORED_SOURCE).alias("in_stored")) \
         .orderBy(F.desc("day"))
+
+
+def station_gaps(valid: DataFrame) -> DataFrame:
+    """Days without any valid prediction between a station's first and last report.
+
+    Rows are first reduced to the days on which a station reported; its
+    window then holds at most one row a day.
+    """
+    days = valid.select("sensor", "day").distinct()
+    gaps = days.withColumn("next_report", F.lead("day").over(Window.partitionBy("sensor").orderBy("day"))) \
+        .withColumn("gap_days", F.datediff("next_report", "day") - 1).filter(F.col("gap_days") > 0)
+    silent = F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next_report", 1)))
+    return gaps.select("sensor", silent.alias("silent"), F.col("day").alias("last_report"), "next_report", "gap_days") \
+        .withColumnRenamed("silent", "day")
+
+
+def warning_verification(valid: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per station, its days known to the catalog by whether a tornado occurred and whether one was predicted.
+
+    A station's day counts once, whatever the number of scans, catalog rows
+    or predictions.  Ratios are NULL where nothing could be counted.
+    """
+    name = F.substring_index("filename", "/", -1)
+    known = catalog.select(radar_id(name).alias("sensor"), scan_date(name).alias("day"), (F.col("category") == "TOR").alias("tor")) \
+        .dropna(subset=["sensor", "day"]).groupBy("sensor", "day").agg(F.max("tor").alias("tor"))
+    told = valid.groupBy("sensor", "day").agg((F.max("tornado_detected") == 1).alias("detected"))
+    tor, detected = F.col("tor"), F.col("detected")
+    counts = known.join(told, ["sensor", "day"], "left").groupBy("sensor").agg(
+        F.count_if(tor & detected).alias("hits"), F.count_if(tor & ~detected).alias("misses"),
+        F.count_if(~tor & detected).alias("false_alarms"), F.count_if(~tor & ~detected).alias("clear"),
+        F.count_if(detected.isNull()).alias("uncovered"))
+    share = lambda a, b: F.when(F.col(a) + F.col(b) > 0, F.col(a) / (F.col(a) + F.col(b)))
+    return counts.select("*", share("hits", "misses").alias("hit_rate"),
+                         share("false_alarms", "hits").alias("false_alarm_ratio"))

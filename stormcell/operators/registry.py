@@ -187,3 +187,19 @@ def run_metric_log(history: DataFrame, runs: DataFrame) -> DataFrame:
     )).alias("m")).select("run_id", "step", "m.key", "m.value")
     return long.filter(F.col("key").isin("train_loss", "train_acc", "val_loss", "val_acc")
                        & F.col("value").isNotNull())
+
+
+def registry_history(log: DataFrame) -> DataFrame:
+    """Every row of the append-only registry with the time it stayed valid and since when its stage has held.
+
+    A version's rows follow each other by ``recorded_at``, then ``entry_id``;
+    its windows hold only that version's few changes.
+    """
+    w = Window.partitionBy("version_id").orderBy("recorded_at", "entry_id")
+    previous = F.lag("stage").over(w)
+    return log.withColumn("valid_to", F.lead("recorded_at").over(w)) \
+        .withColumn("previous_stage", previous) \
+        .withColumn("_start", F.when(previous.isNull() | (previous != F.col("stage")), F.col("recorded_at"))) \
+        .withColumn("is_current", F.lead("entry_id").over(w).isNull()) \
+        .select("entry_id", "version_id", "name", "version", "run_id", "stage", "eval_ap", "eval_date", "recorded_at",
+                "valid_to", "previous_stage", F.last("_start", ignorenulls=True).over(w).alias("stage_since"), "is_current")

@@ -227,3 +227,29 @@ def ingest_scan_inventory(raw: DataFrame) -> DataFrame:
         "year", "nc_files", "all_files",
         round_half_even(F.col("_bytes").cast("double") / F.lit(1048576.0), 2).alias("total_mib"),
         "scan_variables", fp.alias("fingerprint"))
+
+
+def scan_archive_inventory(archives: DataFrame, members: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per archive, what was read back from it against the listing of scan files.
+
+    ``members`` holds one row per archived file and one with a null
+    ``member`` per archive (see ``sources.archives.archive_members``).
+    ``missing`` counts the listed scans of the archive's year that no
+    readable archive of that year holds.
+    """
+    years = archives.select("archive_id", "name", "year")
+    files = members.filter(F.col("member").isNotNull())
+    names = listing.select(F.col("filename").alias("member")).distinct().withColumn("_listed", F.lit(True))
+    sizes = listing.select(F.col("filename").alias("member"), F.col("length").alias("size")).distinct().withColumn("_same", F.lit(True))
+    listed, same = F.col("_listed").isNotNull(), F.col("_same").isNotNull()
+    counts = files.join(names, "member", "left").join(sizes, ["member", "size"], "left").groupBy("archive_id").agg(
+        F.count("*").alias("members"), F.sum("size").alias("bytes"), F.count_if(~listed).alias("unlisted"),
+        F.count_if(listed & ~same).alias("resized"))
+    held = files.join(years, "archive_id").select("year", F.col("member").alias("filename"))
+    missing = listing.filter(nm.is_scan_file("filename")).select(nm.year_dir("path").alias("year"), "filename").distinct() \
+        .join(held, ["year", "filename"], "left_anti").groupBy("year").agg(F.count("*").alias("missing"))
+    found = members.filter(F.col("member").isNull()).select("archive_id", "readable")
+    count = lambda c: F.when(F.col("readable"), F.coalesce(c, F.lit(0))).alias(c)
+    return years.join(found, "archive_id").join(counts, "archive_id", "left").join(missing, "year", "left") \
+        .select("archive_id", "name", years["year"], "readable", *map(count, ["members", "bytes", "unlisted", "resized"]),
+                F.coalesce("missing", F.lit(0)).alias("missing"))

@@ -105,3 +105,18 @@ def channel_summary_model(stored: str) -> Callable:
         return out
 
     return predict
+
+
+FEATURE_COUNT = 14  # seven channel maxima, then seven channel means
+
+
+def usable_models(versions: DataFrame, models: DataFrame) -> DataFrame:
+    """``(run_id, version_id, bias, weights)`` of every registered version whose run stored a whole, finite model."""
+    finite = "{0} IS NOT NULL AND NOT isnan({0}) AND abs({0}) < double('inf')"
+    whole = models.filter(f"size(weights) = {FEATURE_COUNT} AND {finite.format('bias')} AND forall(weights, w -> {finite.format('w')})")
+    return versions.select("run_id", "version_id").join(whole.select("run_id", "bias", "weights"), "run_id")
+
+
+def linear_logit(weights="weights", features="features", bias="bias") -> F.Column:
+    """``bias`` plus the weighted sum of a scan's features."""
+    return F.aggregate(F.zip_with(weights, features, lambda w, f: w * f), F.col(bias), lambda total, x: total + x)

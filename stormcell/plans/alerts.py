@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stormcell.functions.geo import DEFAULT_POINT
 from stormcell.operators import alerts as al
 from stormcell.operators import predictions as pr
-from stormcell.plans.sql_common import ALERT_INPUTS_CTE, VALID_PREDICTIONS_CTE, haversine_sql
+from stormcell.plans.sql_common import ALERT_INPUTS_CTE, VALID_PREDICTIONS_CTE, haversine_sql, radar_id_sql, scan_date_sql
 from stormcell.sources.stored import stored
 from stormcell.sources.tables import read_table
 
@@ -199,3 +199,42 @@ SELECT a.location_id, a.day, regexp_replace(w.name, '^\s+|\s+$', '', 'g') AS nam
        printf('%.4f, %.4f', round_even(w.lat, 4), round_even(w.lon, 4)) AS position_text
 FROM alerts a JOIN watch_locations w ON w.location_id = a.location_id
 """
+
+
+def station_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silent days of each station, so that a silent radar is not mistaken for a clear one."""
+    return pr.station_gaps(_valid(spark, tables_dir))
+
+
+STATION_GAPS_SQL = "WITH " + VALID_PREDICTIONS_CTE + """,
+bounds AS (SELECT sensor, min(day) AS a, max(day) AS b FROM valid GROUP BY sensor),
+silent AS (
+  SELECT sensor, CAST(d AS DATE) AS day FROM (SELECT sensor, unnest(generate_series(a, b, INTERVAL 1 DAY)) AS d FROM bounds)
+  EXCEPT SELECT sensor, day FROM valid),
+near AS (
+  SELECT s.sensor, s.day, max(v.day) FILTER (WHERE v.day < s.day) AS last_report, min(v.day) FILTER (WHERE v.day > s.day) AS next_report
+  FROM silent s JOIN (SELECT DISTINCT sensor, day FROM valid) v ON v.sensor = s.sensor GROUP BY s.sensor, s.day)
+SELECT *, CAST(next_report - last_report - 1 AS INTEGER) AS gap_days FROM near
+"""
+
+
+def warning_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, how often its predictions caught, missed or falsely reported a tornado."""
+    return pr.warning_verification(_valid(spark, tables_dir), read_table(spark, tables_dir, "scan_catalog"))
+
+
+WARNING_VERIFICATION_SQL = "WITH " + VALID_PREDICTIONS_CTE + f""",
+names AS (SELECT string_split(filename, '/')[-1] AS base, category FROM scan_catalog),
+known AS (SELECT {radar_id_sql("base")} AS sensor, {scan_date_sql("base")} AS day, category FROM names),
+days AS (
+  SELECT k.sensor, k.day, k.tor, EXISTS (SELECT 1 FROM valid v WHERE v.sensor = k.sensor AND v.day = k.day) AS covered,
+         EXISTS (SELECT 1 FROM valid v WHERE v.sensor = k.sensor AND v.day = k.day AND v.tornado_detected = 1) AS detected
+  FROM (SELECT sensor, day, bool_or(category = 'TOR') AS tor FROM known
+        WHERE sensor IS NOT NULL AND day IS NOT NULL GROUP BY sensor, day) k),
+c AS (
+  SELECT sensor, count_if(tor AND detected) AS hits, count_if(tor AND covered AND NOT detected) AS misses,
+         count_if(NOT tor AND detected) AS false_alarms, count_if(NOT tor AND covered AND NOT detected) AS clear,
+         count_if(NOT covered) AS uncovered FROM days GROUP BY sensor)
+SELECT *, CASE WHEN hits + misses > 0 THEN hits / (hits + misses) END AS hit_rate,
+       CASE WHEN hits + false_alarms > 0 THEN false_alarms / (hits + false_alarms) END AS false_alarm_ratio FROM c
+"""

@@ -82,6 +82,27 @@ FROM pc2 c LEFT JOIN rank_metrics m ON m.run_id = c.run_id
 """
 
 
+def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classification metrics of each run on the hold-out saved when it was trained."""
+    return mt.holdout_evaluation(*(read_table(spark, tables_dir, t) for t in ("run_splits", "model_scores", "scan_catalog")))
+
+
+HOLDOUT_EVALUATION_SQL = "WITH " + SCORED_ROWS_CTE.replace("FROM model_scores s", """FROM (
+    SELECT * FROM model_scores SEMI JOIN (SELECT * FROM run_splits WHERE split = 'test') USING (run_id, filename)) s""") + """,
+held AS (SELECT r.run_id, count(*) AS n_holdout, count_if(s.logit IS NULL) AS unscored
+         FROM run_splits r LEFT JOIN model_scores s ON s.run_id = r.run_id AND s.filename = r.filename
+         WHERE r.split = 'test' GROUP BY r.run_id)
+SELECT h.run_id, n_holdout, unscored, coalesce(c.n, 0) AS n, coalesce(n_skipped, 0) AS n_skipped, coalesce(tp, 0) AS tp,
+       coalesce(fp, 0) AS fp, coalesce(fn, 0) AS fn, coalesce(tn, 0) AS tn,
+       CASE WHEN c.n > 0 THEN (c.tp + c.tn) / c.n END AS accuracy,
+       CASE WHEN c.n > 0 THEN (s0 * p0 + s1 * p1) / c.n ELSE 0.0 END AS precision_w,
+       CASE WHEN c.n > 0 THEN (s0 * r0 + s1 * r1) / c.n ELSE 0.0 END AS recall_w,
+       CASE WHEN c.n > 0 THEN (s0 * f1_0 + s1 * f1_1) / c.n ELSE 0.0 END AS f1_w,
+       m.roc_auc, m.average_precision
+FROM held h LEFT JOIN pc2 c ON c.run_id = h.run_id LEFT JOIN rank_metrics m ON m.run_id = h.run_id
+"""
+
+
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the two-by-two confusion table with empty cells."""
     return mt.confusion_matrix(_rows(spark, tables_dir))

@@ -72,7 +72,19 @@ def run_incremental_scores(spark: SparkSession, tables_dir: str, store: str) ->
 def run_evaluation_log(spark: SparkSession, tables_dir: str, metrics_path: str) -> int:
     """Log every run's evaluation metrics as (run_id, step 0, key, value) rows, without repeating keys."""
     rows = mt.scored_rows(read_table(spark, tables_dir, "model_scores"), read_table(spark, tables_dir, "scan_catalog"))
-    ev = mt.evaluate_runs(rows)
+    return _log_metrics(mt.evaluate_runs(rows), metrics_path)
+
+
+def run_holdout_log(spark: SparkSession, tables_dir: str, metrics_path: str) -> dict:
+    """Log every run's metrics on its saved hold-out; also returns the scored runs that saved none."""
+    ev = stored(evaluation.holdout_evaluation(spark, tables_dir), "holdout-metrics")
+    runs = read_table(spark, tables_dir, "model_scores").select("run_id").distinct()
+    without = sorted(r["run_id"] for r in runs.join(ev, "run_id", "left_anti").collect())
+    named = ev.withColumnsRenamed({c: f"holdout_{c}" for c in ev.columns if c not in ("run_id", "n_holdout")})
+    return {"logged": _log_metrics(named, metrics_path), "without_holdout": without}
+
+
+def _log_metrics(ev: DataFrame, metrics_path: str) -> int:
     keys = [c for c in ev.columns if c != "run_id"]
     long = ev.select("run_id", *[F.col(c).cast("double").alias(c) for c in keys]) \
         .unpivot(["run_id"], keys, "key", "value").filter(F.col("value").isNotNull()) \

@@ -124,3 +124,20 @@ SELECT run_id, CAST(epoch AS BIGINT) AS step, key, value FROM (
 WHERE key IN ('train_loss', 'train_acc', 'val_loss', 'val_acc') AND value IS NOT NULL
   AND run_id IN (SELECT run_id FROM training_runs)
 """
+
+
+def registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry over time: each stored row, until when it was valid and since when its stage has held."""
+    return rg.registry_history(read_table(spark, tables_dir, "registry_log"))
+
+
+REGISTRY_HISTORY_SQL = """
+WITH s AS (
+  SELECT *, recorded_at AT TIME ZONE 'UTC' AS t, lag(stage) OVER w AS previous_stage, lead(recorded_at AT TIME ZONE 'UTC') OVER w AS valid_to,
+         row_number() OVER w AS k, count(*) OVER (PARTITION BY version_id) AS all_rows
+  FROM registry_log WINDOW w AS (PARTITION BY version_id ORDER BY recorded_at, entry_id)),
+series AS (SELECT *, sum(CASE WHEN previous_stage = stage THEN 0 ELSE 1 END) OVER (PARTITION BY version_id ORDER BY k) AS nr FROM s)
+SELECT entry_id, version_id, name, version, run_id, stage, eval_ap, eval_date, t AS recorded_at, valid_to, previous_stage,
+       first_value(t) OVER (PARTITION BY version_id, nr ORDER BY k) AS stage_since, k = all_rows AS is_current
+FROM series
+"""

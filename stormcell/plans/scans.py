@@ -11,6 +11,8 @@ from stormcell.functions import names as nm
 from stormcell.operators import scans as sc
 from stormcell.plans.sql_common import (GOOD_SCANS_CTE, VARIABLE_NAMES, bad_reason_sql, product_sql,
                                         radar_id_sql, scan_date_sql, scan_ts_sql, year_dir_sql)
+from stormcell.sources.archives import archive_members
+from stormcell.sources.stored import stored
 from stormcell.sources.tables import read_table
 
 
@@ -143,3 +145,10 @@ FROM per GROUP BY variable
 def ingest_scan_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archive year: file counts, size in MiB, variables present and a content fingerprint."""
     return sc.ingest_scan_inventory(_raw(spark, tables_dir))
+
+
+def scan_archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members and bytes read back from each scan archive, checked against the listing of scan files."""
+    archives = read_table(spark, tables_dir, "scan_archives")
+    return sc.scan_archive_inventory(archives, stored(archive_members(archives), "archive-members"),
+                                     read_table(spark, tables_dir, "radar_scans"))

@@ -11,9 +11,14 @@ from the executors (a shared or mounted file system).
 from __future__ import annotations
 
 import glob
+import gzip
+import io
 import os
+import re
 import tarfile
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
@@ -29,7 +34,7 @@ ARCHIVE_SCHEMA = StructType([
 
 
 def strip_first_component(member: str) -> str:
-    parts = member.lstrip("./").split("/", 1)
+    parts = re.sub(r"^(\.?/)+", "", member).split("/", 1)
     return parts[1] if len(parts) > 1 else parts[0]
 
 
@@ -83,3 +88,32 @@ def read_scan_archives(spark: SparkSession, location: str) -> DataFrame:
     """Members of every archive under ``location`` (a folder or a glob)."""
     register_scan_archives(spark)
     return spark.read.format("scan_archives").load(location)
+
+
+def archive_members(archives: DataFrame, key: str = "archive_id", content: str = "content") -> DataFrame:
+    """``(key, member, size, readable)`` per regular file in archives held as table rows, read by name and size only.
+
+    Each archive also gives one row with a null ``member``.  An archive that
+    cannot be read to its end gives only that row, with ``readable`` false.
+    """
+    def read(packed: bytes | None) -> tuple[list[tuple[str, int]], bool]:
+        try:
+            with gzip.open(io.BytesIO(packed or b"")) as unpacked, tarfile.open(fileobj=unpacked, mode="r:") as tar:
+                found = [(m.name.rsplit("/", 1)[-1], m.size) for m in tar if m.isfile()]
+                while unpacked.read(1 << 20):  # the checksum stands at the very end
+                    pass
+            return found, True
+        except (OSError, EOFError, zlib.error, tarfile.TarError):
+            return [], False
+
+    def run(batches):
+        for batch in batches:
+            for k, packed in zip(batch.column(0), batch.column(1)):
+                found, whole = read(packed.as_py())
+                names, sizes = zip((None, None), *found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k.as_py()] * len(names), pa.int64()), pa.array(names, pa.string()),
+                     pa.array(sizes, pa.int64()), pa.array([whole] * len(names))], names=[key, "member", "size", "readable"])
+
+    ship_package(archives.sparkSession)
+    return archives.select(archives[key].cast("long"), content).mapInArrow(run, f"{key} long, member string, size long, readable boolean")

@@ -12,6 +12,7 @@ TABLES = (
     "radar_sites", "radar_scans", "scan_catalog", "scan_predictions",
     "watch_locations", "training_runs", "batch_log", "model_scores",
     "model_versions", "activation_maps",
+    "scan_archives", "registry_log", "run_models", "run_splits",
 )
 
 

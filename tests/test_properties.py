@@ -96,7 +96,8 @@ def test_bucketed_running_sums_equal_one_window(spark):
         for s in scores:
             rows.append((run, float(s), int(rng.integers(0, 3)), int(rng.integers(0, 3))))
     df = spark.createDataFrame(rows, "run string, score double, pos long, neg long")
-    got = ranking.descending_running_sums(df, ["run"], "score", ["pos", "neg"], n_buckets=64).toPandas()
+    dealt = ranking.in_score_order(df, ["run"], "score")
+    got = ranking.descending_running_sums(dealt, ["run"], "score", ["pos", "neg"]).toPandas()
     p = pd.DataFrame(rows, columns=["run", "score", "pos", "neg"]).sort_values(["run", "score"], ascending=[True, False])
     p["want_pos"] = p.groupby("run")["pos"].cumsum()
     p["want_neg"] = p.groupby("run")["neg"].cumsum()
@@ -105,6 +106,12 @@ def test_bucketed_running_sums_equal_one_window(spark):
     assert (m["cum_pos"] == m["want_pos"]).all() and (m["cum_neg"] == m["want_neg"]).all()
 
 
+def test_scores_crowded_near_zero_fill_many_buckets(spark):
+    df = spark.range(20_000).select(F.lit("r").alias("run"), (F.col("id") / 1e9).alias("score"))
+    sizes = [r["count"] for r in ranking.in_score_order(df, ["run"], "score").groupBy("_bucket").count().collect()]
+    assert len(sizes) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(sizes) < 2 * 20_000 / len(sizes)
+
+
 def test_focal_gradient_matches_finite_differences(spark):
     zs = [-6.0, -2.5, -0.3, 0.0, 0.4, 1.7, 5.0]
     rows = [(z, y, w) for z in zs for y in (0, 1) for w in (1.0, 3.5)]
