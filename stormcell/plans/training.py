@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormcell.operators import labels as lb
+from stormcell.operators import metrics as mt
+from stormcell.operators import registry as rg
 from stormcell.operators import scans as sc
 from stormcell.operators import tensors as tn
 from stormcell.operators.training import LogisticModel, TrainConfig, score, train_logistic
@@ -50,6 +54,51 @@ def train_classifier(spark: SparkSession, tables_dir: str, runs_dir: str | None
     return run_training(spark, tables_dir, runs_dir or shared_dir(spark, "training-runs"))[1]
 
 
+def run_retraining(spark: SparkSession, tables_dir: str, runs_dir: str, registry_path: str,
+                   config: TrainConfig | None = None) -> DataFrame:
+    """Retrain every model family on one shared split and register the runs that beat their family's champion.
+
+    Each run is logged with its parameters, metrics and model, and the split
+    it saw is stored by file name.  The metrics come from the model read back
+    from the store, over the test split.  A new registry row is appended for
+    each run whose average precision is above the champion's.
+    """
+    config, now = config or TrainConfig(), datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    versions = read_table(spark, tables_dir, "model_versions")
+    rows = stored(split_features(spark, tables_dir), "split-features")
+    test, scored, runs = rows.filter(F.col("split") == "test"), None, []
+    learned, settings = rows.filter(F.col("split").isin("train", "val")), [replace(config, seed=config.seed + k) for k in range(len(rg.FAMILIES))]
+    with ThreadPoolExecutor(len(settings)) as pool:  # the families' small jobs share the cluster
+        models = list(pool.map(lambda own: train_logistic(learned, own), settings))
+    for family, own, model in zip(rg.FAMILIES, settings, models):
+        run_id = log_training_run(spark, model, family, own, runs_dir)
+        rows.select(F.lit(run_id).alias("run_id"), "filename", "split").write.mode("append").parquet(f"{runs_dir}/splits")
+        part = score(test, stored_model(spark, runs_dir, run_id)) \
+            .select(F.lit(run_id).alias("run_id"), "label", "probability", F.lit(True).alias("usable"))
+        scored = part if scored is None else scored.unionByName(part)
+        runs.append((family, run_id, model.history[-1]["epoch"]))
+    champions = rg.latest_versions(versions).select("lname", F.col("eval_ap").alias("champion_ap"))
+    out = spark.createDataFrame(runs, "family string, run_id string, epochs int") \
+        .withColumn("test_scans", F.lit(test.count()).cast("long")) \
+        .join(mt.ranking_metrics(mt.score_points(scored)), "run_id", "left") \
+        .withColumn("lname", F.concat(F.lit(rg.MODEL_PREFIX), "family")).join(champions, "lname", "left") \
+        .withColumn("champion_ap", F.coalesce("champion_ap", F.lit(0.0))) \
+        .select("family", "run_id", "epochs", "test_scans", "roc_auc", "average_precision", "champion_ap",
+                F.coalesce(F.col("average_precision") > F.col("champion_ap"), F.lit(False)).alias("registered"))
+    out = stored(out, "retrained")
+    rg.new_versions(out.withColumnRenamed("average_precision", "ap"), versions, now).write.mode("append").parquet(registry_path)
+    return out
+
+
+def retrain_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every model family retrained, tested with its stored model, and whether it was registered.
+
+    Runs, models and registry rows go to a new folder under the shared checkpoint folder.
+    """
+    out = shared_dir(spark, "retraining")
+    return run_retraining(spark, tables_dir, f"{out}/runs", f"{out}/registry")
+
+
 def stored_model(spark: SparkSession, runs_dir: str, run_id: str) -> LogisticModel:
     """The model that a training run stored; fails clearly when there is none."""
     models = read_if_exists(spark, f"{runs_dir}/models")

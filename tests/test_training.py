@@ -26,6 +26,16 @@ def test_loss_falls_and_the_run_is_stored(spark, sf001, scratch):
     assert len(model.weights) == N_FEATURES and any(model.weights)
 
 
+def test_every_family_is_retrained_and_better_runs_registered(spark, sf001, scratch):
+    out = training.run_retraining(spark, sf001, f"{scratch}/runs", f"{scratch}/registry").collect()
+    assert sorted(r.family for r in out) == ["2dcnn", "3dcnn", "resnet3d", "spatialcnn"] and len({r.run_id for r in out}) == 4
+    splits = spark.read.parquet(f"{scratch}/runs/splits").filter("split = 'test'").groupBy("run_id").count().collect()
+    assert {r.run_id: r["count"] for r in splits} == {r.run_id: r.test_scans for r in out}
+    assert all(r.epochs == TrainConfig().epochs and r.registered == (r.average_precision > r.champion_ap) for r in out)
+    new = spark.read.parquet(f"{scratch}/registry").collect()
+    assert {r.run_id for r in new} == {r.run_id for r in out if r.registered}
+
+
 def test_tasks_learn_together(spark):
     # Made-up features: the label shows in two of them.
     rows = spark.range(4000).select(
