@@ -4,10 +4,11 @@ A document's distinct word shingles are thrown into the bins of a sketch,
 round after round with a new hash function, until every bin is filled, so
 short and long texts alike get full sketches whose agreement is concentrated
 around the true similarity.  Bands of the sketch bring candidates together.
-Inside a bucket each document proposes only its likeliest partners outside its
-own component, never all pairs; proposals are confirmed on full shingle sets,
-components are merged, and the next round looks only at buckets that still
-hold several components.
+Inside a bucket each document first proposes only its likeliest partners outside
+its own component; proposals are confirmed on full shingle sets, components are
+merged, and the next round looks only at buckets that still hold several
+components.  When a round finds no more links, one last pass confirms every pair
+across components that shares a bucket and that the sketch does not rule out.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ BINS = BANDS * BAND_BINS
 # Sketches agree within four standard deviations of the similarity.
 DEVIATION = (MIN_SIMILARITY * (1 - MIN_SIMILARITY) / BINS) ** 0.5
 SLACK = 4 * DEVIATION
-# Members of a bucket compared with each other at once; a larger bucket is dealt anew in every round.
+# Members of a bucket compared with each other at once; a larger bucket is dealt anew in every round but the last.
 DEAL = 1000
-# Partners that a document proposes in a bucket, round by round; the last number holds from then on.
+# Partners that a document proposes in a bucket, round by round; the last number holds until the last pass.
 PARTNERS = (1, 2, 4)
 
 
@@ -101,6 +102,35 @@ def _sketched(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
     return docs.select(F.col(doc_id).cast("long"), text).mapInArrow(run, "doc long, n long, digest binary, keys array<long>, tails binary")
 
 
+def in_first_band(one: np.ndarray, others: np.ndarray, band: int) -> np.ndarray:
+    """Whether ``band`` is the first band that a set shares with each of the others, all given by their tails."""
+    same = (others[:, :BINS] == one[:BINS]).reshape(-1, BANDS, BAND_BINS).all(2)
+    same &= np.ascontiguousarray(others[:, BINS:]).view(np.uint16) == one[BINS:].copy().view(np.uint16)
+    return same.argmax(1) == band
+
+
+def all_partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, sizes: np.ndarray, sides: np.ndarray, band: int,
+                 least: float) -> list[tuple[int, int]]:
+    """Every pair of nodes in different groups that neither sketch nor sizes rule out, in the first band that it shares.
+
+    Where the nodes have two sides, only pairs across them count.
+    """
+    found = []
+    across = bool(sides.any())
+    right = np.flatnonzero(sides) if across else np.arange(len(nodes))
+    columns = np.ascontiguousarray(tails[right, :BINS].T)
+    for at, i in enumerate(np.flatnonzero(sides == 0)):
+        first = 0 if across else at + 1
+        others = right[first:]
+        alike = (columns[:, first:] == tails[i, :BINS, None]).sum(0, dtype=np.uint8)
+        picks = others[(alike >= BINS * (least - SLACK)) & (groups[others] != groups[i])
+                       & (np.minimum(sizes[others], sizes[i]) >= least * np.maximum(sizes[others], sizes[i]))]
+        if picks.size:
+            picks = picks[in_first_band(tails[i], tails[picks], band)]
+            found.extend((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for j in picks)
+    return found
+
+
 def partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, sizes: np.ndarray, band: int,
              least: float, most: int) -> list[tuple[int, int]]:
     """Pairs of nodes in different groups that each node proposes, by how many sketch bins agree.
@@ -113,11 +143,8 @@ def partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, sizes: np
     """
     found = set()
     sure = BINS * min(0.99, least + DEVIATION)
-    bins, keys = tails[:, :BINS], np.ascontiguousarray(tails[:, BINS:]).view(np.uint16)
-
-    def first_here(i: int, others: np.ndarray) -> np.ndarray:
-        same = (bins[others] == bins[i]).reshape(-1, BANDS, BAND_BINS).all(2) & (keys[others] == keys[i])
-        return others[same.argmax(1) == band]
+    bins = tails[:, :BINS]
+    first_here = lambda i, others: others[in_first_band(tails[i], tails[others], band)]
 
     for i in range(len(nodes)):
         alike = (bins == bins[i]).sum(1)
@@ -136,19 +163,25 @@ def partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, sizes: np
     return list(found)
 
 
-def _proposals(members: DataFrame, least: float, most: int) -> DataFrame:
-    """Candidate pairs from ``members (key, deal, band, node, component, n, tails)``, streamed bucket by bucket."""
+def _proposals(members: DataFrame, least: float, most: int | None) -> DataFrame:
+    """Candidate pairs from ``members (key, deal, side, band, node, component, n, tails)``, streamed bucket by bucket.
+
+    Each member proposes its best ``most`` partners, or all of them where that is None.
+    """
 
     def run(batches):
         held: list[pa.RecordBatch] = []
 
         def pairs(table: pa.Table):
             key, deal, node, group = (table.column(c).to_numpy() for c in ("key", "deal", "node", "component"))
-            band, size = table.column("band").to_numpy(), table.column("n").to_numpy()
+            band, size, side = (table.column(c).to_numpy() for c in ("band", "n", "side"))
             tails = np.frombuffer(b"".join(table.column("tails").to_pylist()), np.uint8).reshape(-1, BINS + 2 * BANDS)
             cuts = np.flatnonzero((np.diff(key) != 0) | (np.diff(deal) != 0)) + 1
             out = set()
             for a, b in zip([0, *cuts], [*cuts, len(key)]):
+                if most is None:
+                    out.update(all_partners(node[a:b], group[a:b], tails[a:b], size[a:b], side[a:b], band[a], least))
+                    continue
                 for s in range(a, b, 2 * DEAL):
                     e = min(b, s + 2 * DEAL)
                     if e - s > 1:
@@ -169,7 +202,7 @@ def _proposals(members: DataFrame, least: float, most: int) -> DataFrame:
             yield pairs(pa.Table.from_batches(held))
 
     return members.repartition("key", "deal").sortWithinPartitions("key", "deal", "node") \
-        .select("key", "deal", "band", "node", "component", "n", "tails").mapInArrow(run, "a long, b long")
+        .select("key", "deal", "side", "band", "node", "component", "n", "tails").mapInArrow(run, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, least: float) -> DataFrame:
@@ -226,8 +259,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     buckets = stored(banded.join(shared, "key"), "buckets")
     links = label = tested = None
     turn = seen = 0
+    last = False
     while True:
-        most = PARTNERS[min(turn, len(PARTNERS) - 1)]
+        most = None if last else PARTNERS[min(turn, len(PARTNERS) - 1)]
         turn += 1
         members = buckets.withColumn("component", F.col("node"))
         if label is not None:
@@ -235,21 +269,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             open_keys = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
                 .filter("low < high").select("key")
             members = members.join(open_keys, "key", "left_semi")
-        deals = F.ceil(F.col("members") / DEAL)
-        members = members.withColumn("deal", F.pmod(F.xxhash64(F.lit(turn), "node"), deals)) \
-            .join(classes.select("node", "n", "tails"), "node")
-        pairs = _proposals(members, least, most).distinct()
+        deals = F.lit(1) if last else F.ceil(F.col("members") / DEAL)
+        members = members.withColumns({"deal": F.pmod(F.xxhash64(F.lit(turn), "node"), deals), "side": F.lit(0)})
+        pairs = _proposals(members.join(classes.select("node", "n", "tails"), "node"), least, most).distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
         tested = pairs if tested is None else tested.unionByName(pairs)
         new = stored(confirmed(pairs, docs, doc_id, text, size, least), "new-links")
         links = new if links is None else links.union(new).distinct()
         count = links.count()
-        if count == seen and turn >= len(PARTNERS):
+        if count > seen:
+            label = stored(components(links), "components")
+        if last:
             break
-        if count == seen:
-            continue
-        seen = count
-        label = stored(components(links), "components")
+        last, seen = count == seen, count
     by_set = classes.select("digest", "node")
     out = found.select("doc", "n", "digest").join(by_set, "digest", "left")
     if label is not None:

@@ -164,6 +164,16 @@ def test_large_buckets_are_dealt_until_joined(spark, monkeypatch):
     assert {r.component for r in near_duplicates.near_duplicates(df).collect()} == {-3}
 
 
+def test_a_link_among_many_near_misses_is_found(spark):
+    shared, made = words(11, 740), []
+    for pair in range(40):  # any two texts agree in 0.73 of their shingles, those of a pair in 0.76
+        both = words(500 + pair, 16)
+        made += [" ".join(shared + both + words(1000 + 2 * pair + i, 120)) for i in range(2)]
+    df, texts = documents(spark, made)
+    got = {r.doc: (r.n, r.component) for r in near_duplicates.near_duplicates(df).collect()}
+    assert len({c for _, c in got.values()}) == 40 and got == brute_groups(texts)
+
+
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (5, 4), (200, 201), (201, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
