@@ -7,7 +7,7 @@ around the true similarity.  Bands of the sketch bring candidates together.
 Inside a bucket each document first proposes only its likeliest partners outside
 its own component; proposals are confirmed on full shingle sets, components are
 merged, and the next round looks only at buckets that still hold several
-components.  When a round finds no more links, one last pass confirms every pair
+components.  When a round finds hardly any more links, one last pass confirms every pair
 across components that shares a bucket and that the sketch does not rule out.
 """
 
@@ -32,7 +32,8 @@ BINS = BANDS * BAND_BINS
 # Sketches agree within four standard deviations of the similarity.
 DEVIATION = (MIN_SIMILARITY * (1 - MIN_SIMILARITY) / BINS) ** 0.5
 SLACK = 4 * DEVIATION
-# Members of a bucket compared with each other at once; a larger bucket is dealt anew in every round but the last.
+# Members of a bucket compared with each other at once; a larger bucket is dealt anew in every round,
+# and in the last pass each of its parts meets every other.
 DEAL = 1000
 # Partners that a document proposes in a bucket, round by round; the last number holds until the last pass.
 PARTNERS = (1, 2, 4)
@@ -163,6 +164,30 @@ def partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, sizes: np
     return list(found)
 
 
+def _dealt(members: DataFrame) -> DataFrame:
+    """``members`` with ``deal`` and ``side``, so that all of a bucket meet: those of one deal, or its two sides.
+
+    Large buckets are cut into parts, and every two parts make a deal.  A
+    component that fills whole parts has its own, which need not meet.
+    """
+    large = members.filter(F.col("members") > DEAL)
+    held = large.groupBy("key", "component").agg(F.count("*").alias("own"))
+    rest = held.groupBy("key").agg(F.sum(F.when(F.col("own") < DEAL, F.col("own")).otherwise(0)).alias("rest"))
+    owners = held.filter(F.col("own") >= DEAL).withColumn("owner", F.col("component"))
+    # Both have at most one row for every DEAL members.
+    large = large.join(F.broadcast(rest), "key").join(F.broadcast(owners), ["key", "component"], "left")
+    slots = F.greatest(F.ceil(F.coalesce("own", "rest") / DEAL), F.lit(1))
+    large = large.withColumn("part", F.xxhash64("owner", F.pmod(F.xxhash64("node"), slots)))
+    parts = large.select("key", "part", "owner").distinct()
+    two = parts.join(parts.select("key", F.col("part").alias("other"), F.col("owner").alias("other_owner")), "key") \
+        .filter("part <= other AND (owner IS NULL OR other_owner IS NULL OR owner <> other_owner)") \
+        .withColumn("deal", F.xxhash64("part", "other"))
+    sides = two.select("key", "part", "deal", F.lit(0).alias("side")) \
+        .union(two.filter("part <> other").select("key", "other", "deal", F.lit(1)))
+    return members.filter(F.col("members") <= DEAL).withColumns({"deal": F.lit(0).cast("long"), "side": F.lit(0)}) \
+        .unionByName(large.drop("rest", "own", "owner").join(sides, ["key", "part"]).drop("part"))
+
+
 def _proposals(members: DataFrame, least: float, most: int | None) -> DataFrame:
     """Candidate pairs from ``members (key, deal, side, band, node, component, n, tails)``, streamed bucket by bucket.
 
@@ -269,8 +294,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             open_keys = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
                 .filter("low < high").select("key")
             members = members.join(open_keys, "key", "left_semi")
-        deals = F.lit(1) if last else F.ceil(F.col("members") / DEAL)
-        members = members.withColumns({"deal": F.pmod(F.xxhash64(F.lit(turn), "node"), deals), "side": F.lit(0)})
+        if last:
+            members = _dealt(members)
+        else:
+            deals = F.ceil(F.col("members") / DEAL)
+            members = members.withColumns({"deal": F.pmod(F.xxhash64(F.lit(turn), "node"), deals), "side": F.lit(0)})
         pairs = _proposals(members.join(classes.select("node", "n", "tails"), "node"), least, most).distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
         tested = pairs if tested is None else tested.unionByName(pairs)
@@ -281,7 +309,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             label = stored(components(links), "components")
         if last:
             break
-        last, seen = count == seen, count
+        last, seen = count - seen <= count // 100, count
     by_set = classes.select("digest", "node")
     out = found.select("doc", "n", "digest").join(by_set, "digest", "left")
     if label is not None:

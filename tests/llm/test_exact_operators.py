@@ -174,6 +174,18 @@ def test_a_link_among_many_near_misses_is_found(spark):
     assert len({c for _, c in got.values()}) == 40 and got == brute_groups(texts)
 
 
+def test_small_groups_in_large_buckets_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "DEAL", 8)
+    shared, made = words(12, 300), []
+    for group in range(60):
+        both = words(2000 + group, 60)
+        made += [" ".join(shared + both + words(3000 + 2 * group + i, 50)) for i in range(2)]
+    made += [" ".join(shared + words(4000, 60) + words(5000 + i, 10)) for i in range(30)]  # one group that fills parts of its own
+    df, texts = documents(spark, made)
+    got = {r.doc: (r.n, r.component) for r in near_duplicates.near_duplicates(df).collect()}
+    assert got == brute_groups(texts)
+
+
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (5, 4), (200, 201), (201, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
