@@ -11,7 +11,7 @@ from stormcell.functions import names as nm
 from stormcell.operators import scans as sc
 from stormcell.plans.sql_common import (GOOD_SCANS_CTE, VARIABLE_NAMES, bad_reason_sql, product_sql,
                                         radar_id_sql, scan_date_sql, scan_ts_sql, year_dir_sql)
-from stormcell.sources.archives import archive_members
+from stormcell.sources.archives import archive_files, archive_members
 from stormcell.sources.stored import stored
 from stormcell.sources.tables import read_table
 
@@ -147,6 +147,11 @@ def ingest_scan_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.ingest_scan_inventory(_raw(spark, tables_dir))
 
 
+def read_scan_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file of the scan archives with its content; an archive that is cut off gives one row without a path."""
+    return archive_files(read_table(spark, tables_dir, "scan_archives"))
+
+
 def scan_archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members and bytes read back from each scan archive, checked against the listing of scan files."""
     archives = read_table(spark, tables_dir, "scan_archives")

@@ -90,26 +90,54 @@ def read_scan_archives(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.format("scan_archives").load(location)
 
 
+def _listed(packed: bytes | None) -> tuple[list[tuple[str, int]], bool]:
+    """Names and sizes of an archive's regular files, and whether it can be read to its end."""
+    try:
+        with gzip.open(io.BytesIO(packed or b"")) as unpacked, tarfile.open(fileobj=unpacked, mode="r:") as tar:
+            found = [(m.name.rsplit("/", 1)[-1], m.size) for m in tar if m.isfile()]
+            while unpacked.read(1 << 20):  # the checksum stands at the very end
+                pass
+        return found, True
+    except (OSError, EOFError, zlib.error, tarfile.TarError):
+        return [], False
+
+
+def archive_files(archives: DataFrame, key: str = "archive_id", content: str = "content") -> DataFrame:
+    """``(key, path, length, content)`` per regular file in archives held as table rows; paths lose their first component.
+
+    Files are unpacked one at a time.  An archive that cannot be read to its
+    end gives a single row, with a null ``path``.
+    """
+    def files(packed: bytes | None):
+        if not _listed(packed)[1]:
+            yield None, None, None
+            return
+        with gzip.open(io.BytesIO(packed)) as unpacked, tarfile.open(fileobj=unpacked, mode="r|") as tar:
+            for member in tar:
+                if member.isfile():
+                    yield strip_first_component(member.name), member.size, tar.extractfile(member).read()
+
+    def run(batches):
+        for batch in batches:
+            for k, packed in zip(batch.column(0), batch.column(1)):
+                for path, length, data in files(packed.as_py()):
+                    yield pa.RecordBatch.from_arrays([pa.array([k.as_py()], pa.int64()), pa.array([path], pa.string()), pa.array([length], pa.int64()),
+                                                      pa.array([data], pa.binary())], names=[key, "path", "length", "content"])
+
+    ship_package(archives.sparkSession)
+    return archives.select(archives[key].cast("long"), content).mapInArrow(run, f"{key} long, path string, length long, content binary")
+
+
 def archive_members(archives: DataFrame, key: str = "archive_id", content: str = "content") -> DataFrame:
     """``(key, member, size, readable)`` per regular file in archives held as table rows, read by name and size only.
 
     Each archive also gives one row with a null ``member``.  An archive that
     cannot be read to its end gives only that row, with ``readable`` false.
     """
-    def read(packed: bytes | None) -> tuple[list[tuple[str, int]], bool]:
-        try:
-            with gzip.open(io.BytesIO(packed or b"")) as unpacked, tarfile.open(fileobj=unpacked, mode="r:") as tar:
-                found = [(m.name.rsplit("/", 1)[-1], m.size) for m in tar if m.isfile()]
-                while unpacked.read(1 << 20):  # the checksum stands at the very end
-                    pass
-            return found, True
-        except (OSError, EOFError, zlib.error, tarfile.TarError):
-            return [], False
-
     def run(batches):
         for batch in batches:
             for k, packed in zip(batch.column(0), batch.column(1)):
-                found, whole = read(packed.as_py())
+                found, whole = _listed(packed.as_py())
                 names, sizes = zip((None, None), *found)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k.as_py()] * len(names), pa.int64()), pa.array(names, pa.string()),

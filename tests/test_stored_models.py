@@ -10,7 +10,7 @@ import pytest
 
 from stormcell.operators import scans as sc
 from stormcell.plans import scans, stored_models, tensors
-from stormcell.sources.archives import archive_members, strip_first_component
+from stormcell.sources.archives import archive_files, archive_members, strip_first_component
 
 
 def test_store_holds_every_usable_pair_once(spark, sf001, scratch):
@@ -65,6 +65,24 @@ def test_archive_inventory_of_small_archives(spark):
                    4: (False, None, None, None, None, 0)}
 
 
+def test_files_of_small_archives(spark):
+    rows = [(1, packed({"2021/x.nc": 5, "y.nc": 0})), (2, packed({"w.nc": 9}, -4)), (3, packed({})), (4, None)]
+    got = archive_files(spark.createDataFrame(rows, "archive_id long, content binary")).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, "2021/x.nc", 5, bytes(5)), (1, "y.nc", 0, b""), (2, None, None, None), (4, None, None, None)]
+
+
+def test_files_come_from_the_table_of_archives(spark, sf001):
+    got = scans.read_scan_archives(spark, sf001)
+    want = {}
+    for r in pd.read_parquet(f"{sf001}/scan_archives.parquet").itertuples():
+        try:
+            with tarfile.open(fileobj=io.BytesIO(gzip.decompress(r.content))) as tar:
+                want |= {(r.archive_id, m.name.split("/", 1)[1]): tar.extractfile(m).read() for m in tar if m.isfile()}
+        except EOFError:
+            want[r.archive_id, None] = None
+    assert {(r.archive_id, r.path): None if r.content is None else bytes(r.content) for r in got.collect()} == want
+
+
 def test_archive_inventory_of_the_table(spark, sf001):
     rows = scans.scan_archive_inventory(spark, sf001).toPandas()
     assert len(rows) == len(pd.read_parquet(f"{sf001}/scan_archives.parquet", columns=["archive_id"])) and rows.readable.any()
