@@ -107,13 +107,25 @@ def train(texts: list[bytes], languages: list[str], seed: int = 0) -> LanguageMo
 
 
 def fit_languages(docs: DataFrame, text: str, language: str, training_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Train on a bounded sample of ``docs``: excerpts from anywhere in the labelled texts."""
+    """Train on a bounded sample of ``docs``: excerpts from anywhere in the labelled texts.
+
+    Every language has up to an equal share of the sample; what small ones leave goes to the others.
+    """
     labelled = docs.filter(F.col(text).isNotNull() & F.col(language).isNotNull() & (F.length(text) > 0))
-    total = max(1, labelled.select(F.xxhash64(text).alias("text")).distinct().count())
+    held = labelled.select(F.col(language).alias("l"), F.xxhash64(text).alias("t")).distinct().groupBy("l").count().collect()
+    if not held:
+        return train([], [])
+    left = training_rows
+    for i, n in enumerate(sorted(r["count"] for r in held)):
+        share = left / (len(held) - i)
+        if n > share:
+            break
+        left -= n
+    rate = F.create_map(*[F.lit(x) for r in held for x in (r["l"], share / r["count"] if r["count"] > share else 1.0)])
     draw = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / (1 << 30)
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(1))) + 1
     # Copies of a text are drawn together, so each distinct excerpt counts once.
-    rows = labelled.filter(draw < training_rows / total) \
+    rows = labelled.filter(draw < rate[F.col(language)]) \
         .select(F.substring(text, start, F.lit(EXCERPT_CHARS)).alias("t"), F.col(language).alias("l")).distinct().collect()
     rows.sort()  # the same model whatever order the rows arrive in
     return train([r["t"].encode() for r in rows], [r["l"] for r in rows])

@@ -58,6 +58,13 @@ def test_languages(spark):
     assert language.identify(empty, language.fit_languages(empty, "text", "lang")).count() == 0
 
 
+def test_rare_languages_have_their_share_of_the_sample(spark, monkeypatch):
+    rows = [(i, " ".join(words(i, 20)), "xb" if i % 100 == 0 else "xa" if i % 2 else "xc", None, None) for i in range(4000)]
+    monkeypatch.setattr(language, "train", lambda texts, languages: languages)
+    drawn = language.fit_languages(spark.createDataFrame(rows, SCHEMA), "text", "lang", training_rows=640)
+    assert drawn.count("xb") == 40 and all(240 <= drawn.count(x) <= 360 for x in ("xa", "xc"))
+
+
 def test_languages_among_repetitive_texts():
     """Texts of one repeated word, and near copies by the hundred, leave the fit finite and right."""
     rng, endings = random.Random(6), {"xa": "ation", "xb": "keit", "xc": "eaux"}
