@@ -38,18 +38,12 @@ def _before(df: DataFrame, total) -> DataFrame:
     return sums.select("conv_id", "range", F.coalesce(total("n").over(earlier), F.lit(0)).alias("before"))
 
 
-def numbered_turns(turns: DataFrame) -> DataFrame:
-    """``turns (conv_id, turn, role, text)`` with ``place``: 0 for a conversation's first turn.
-
-    A null turn comes first; null roles and texts are empty.  Turns with equal
-    numbers are ordered by role and content.
-    """
-    turns = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    order = ["turn", "role", "content"]
-    ranged = _in_ranges(turns.withColumn("content", F.xxhash64("text")), "conv_id", *order)
+def numbered(turns: DataFrame, order: list[str]) -> DataFrame:
+    """``turns`` with ``place``: the position within their ``conv_id`` by ``order``, from 0; and a ``range`` of places."""
+    ranged = _in_ranges(turns, "conv_id", *order)
     here = Window.partitionBy("conv_id", "range").orderBy(*order)
     return ranged.join(_before(ranged.withColumn("n", F.lit(1)), F.sum), ["conv_id", "range"]) \
-        .select("conv_id", "turn", "role", "text", "range", (F.col("before") + F.row_number().over(here) - 1).alias("place"))
+        .withColumn("place", F.col("before") + F.row_number().over(here) - 1).drop("before")
 
 
 def _running(turns: DataFrame, hashed: str, name: str) -> DataFrame:
@@ -62,9 +56,11 @@ def _running(turns: DataFrame, hashed: str, name: str) -> DataFrame:
 
 def prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """One row per conversation and prefix ``(depth, a, b)``, the empty one included, with the prefix one turn shorter."""
-    turns = numbered_turns(turns).select(
-        "conv_id", "range", "place", F.regexp_count("text", F.lit(WORD)).cast("long").alias("words"),
-        *[F.xxhash64(F.lit(seed), "place", "role", "text").alias(name) for seed, name in ((1, "x"), (2, "y"))])
+    # Only hashes of the turns are sorted and shuffled, not their texts.
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    turns = turns.select("conv_id", "turn", F.regexp_count(text, F.lit(WORD)).cast("long").alias("words"),
+                         *[F.xxhash64(F.lit(seed), role, text).alias(name) for seed, name in ((1, "x"), (2, "y"))])
+    turns = numbered(turns, ["turn", "x", "y"]).withColumns({name: F.xxhash64("place", name) for name in "xy"})
     turns = _running(_running(stored(turns, "turns"), "x", "a"), "y", "b")
     first = F.lit(0).cast("long")
     return turns.select("conv_id", (F.col("place") + 1).cast("long").alias("depth"), "a", "b", F.col("a").bitwiseXOR(F.col("x")).alias("parent_a"),
@@ -120,8 +116,9 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     """One row per distinct sequence of first turns (role and text), the empty one included.
 
     ``turns`` holds ``conv_id`` (an integer), ``turn``, ``role`` and ``text``,
-    ordered as in :func:`numbered_turns`; other columns are ignored, and rows
-    without a ``conv_id`` are left out.  ``conversations (conv_id)`` may name
+    ordered by turn with a null one first; turns of equal number have an
+    order that depends on their content alone.  Null roles and texts are
+    empty, other columns are ignored, and rows without a ``conv_id`` are left out.  ``conversations (conv_id)`` may name
     further ones without any turn.  Repeated rows are turns of their own.  No
     conversation at all gives no node.
 

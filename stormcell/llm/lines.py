@@ -177,6 +177,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
             return pa.array(rows, pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())]))
 
         if first + at_once >= shards:
+            # Otherwise a filter on the result would make Spark run this step twice.
+            cut = cut.asNondeterministic()
             return out.withColumn("_lines", cut(id_column, F.col(text), F.col("_dropped"))).drop("_dropped")
         out = stored(out.withColumn("_dropped", probe(id_column, F.col(text), F.col("_dropped"))), "probed-documents")
 
