@@ -24,7 +24,7 @@ def id_fold(doc_id: str, folds: int) -> Column:
 class Memo(dict):
     """``memo[key]`` is ``make(key)``, remembered; forgotten as a whole beyond ``limit`` keys."""
 
-    def __init__(self, make, limit: int = 400_000):
+    def __init__(self, make, limit: int = 100_000):
         super().__init__()
         self.make, self.limit = make, limit
 
@@ -61,6 +61,13 @@ def texts_of(column) -> list:
     return column.cast(kind).to_pylist()
 
 
+def in_slices(make, *columns, rows: int = 1000):
+    """``make(*columns)`` for so many rows at a time, as one Arrow array, so that working memory stays small."""
+    import pyarrow as pa
+
+    return pa.concat_arrays([make(*(c.slice(at, rows) for c in columns)) for at in range(0, max(1, len(columns[0])), rows)])
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)

@@ -92,7 +92,7 @@ def gather_counts(docs: DataFrame, text: str, shards: int) -> DataFrame:
             for t in texts_of(batch.column(0)):
                 held.append(tokens(t, memo))
                 n += held[-1].size
-                if n >= 4 * TOKENS_AT_ONCE:
+                if n >= 2 * TOKENS_AT_ONCE:
                     yield packed(held)
                     held, n = [], 0
         if held:

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormcell.llm.common import U64, mix, read_documents, texts_of
+from stormcell.llm.common import U64, in_slices, mix, read_documents, texts_of
 from stormcell.session import ship_package
 from stormcell.sources.stored import stored
 
@@ -165,10 +165,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
 
         @F.arrow_udf("array<int>")
         def probe(ids: pa.Array, texts: pa.Array, before: pa.Array) -> pa.Array:
-            return pa.array(dropped(ids, texts, before), pa.list_(pa.int32()))
+            return in_slices(lambda *rows: pa.array(dropped(*rows), pa.list_(pa.int32())), ids, texts, before)
 
-        @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
-        def cut(ids: pa.Array, texts: pa.Array, before: pa.Array) -> pa.Array:
+        def kept(ids: pa.Array, texts: pa.Array, before: pa.Array) -> pa.Array:
             rows = []
             for t, gone in zip(texts.to_pylist(), dropped(ids, texts, before)):
                 lines, gone = (t or "").split("\n"), set(gone)
@@ -176,6 +175,10 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                              "n_lines": len(lines), "n_dropped": len(gone)})
             return pa.array(rows, pa.struct([("text", pa.string()), ("n_lines", pa.int64()), ("n_dropped", pa.int64())]))
 
+        @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
+        def cut(ids: pa.Array, texts: pa.Array, before: pa.Array) -> pa.Array:
+            return in_slices(kept, ids, texts, before)
+
         if first + at_once >= shards:
             # Otherwise a filter on the result would make Spark run this step twice.
             cut = cut.asNondeterministic()
