@@ -141,10 +141,11 @@ def fill_and_scale(var: str) -> F.Column:
         F.lit(0.0)), F.lit(1.0)).cast("float"))
 
 
-def preprocess_scans(raw: DataFrame) -> DataFrame:
-    """Masked, filled and scaled scans, one per usable file, with year and scan date."""
+def preprocess_scans(raw: DataFrame, *also: str) -> DataFrame:
+    """Masked, filled and scaled scans, one per usable file, with year and scan date; and the raw columns ``also``."""
     g = good_scans(raw)
     return g.select(
+        *also,
         "filename",
         nm.year_dir("path").alias("year"),
         nm.scan_date("filename").alias("scan_date"),

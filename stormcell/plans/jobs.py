@@ -11,6 +11,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormcell.functions import names as nm
 from stormcell.operators import forecast as fc
 from stormcell.operators import metrics as mt
 from stormcell.operators import registry as rg
@@ -57,16 +58,38 @@ def run_batch_predictions(spark: SparkSession, tables_dir: str, out_path: str, r
     return {"written": written, "dropped": dropped}
 
 
+def _key_digests(records: DataFrame) -> DataFrame:
+    """Per scan date: how many records there are, and an order-free digest of their keys."""
+    return records.groupBy("scan_date").agg(F.count("*").alias("records"), F.bit_xor(F.xxhash64("run_id", "filename")).alias("keys"))
+
+
 def run_incremental_scores(spark: SparkSession, tables_dir: str, store: str) -> dict:
-    """Append the records of scored scans that ``store`` lacks; returns how many keys were reused and new."""
+    """Append the records of scored scans that ``store`` lacks; returns how many keys were reused and new.
+
+    The store is partitioned by scan date and lists a digest of its keys per
+    date.  Only dates whose digest differs from that of the scores are read.
+    """
     scores, sites = read_table(spark, tables_dir, "model_scores"), read_table(spark, tables_dir, "radar_sites")
-    old = sinks.read_if_exists(spark, store)
-    new = fc.keyed_predictions(scores, sites) if old is None else fc.score_incremental(scores, sites, old)
+    records = fc.keyed_predictions(scores, sites).withColumn("scan_date", nm.scan_date("filename"))
+    listed = f"{store}/_dates"  # hidden from readers of the store
+    wanted = _key_digests(records)
+    done = sinks.read_if_exists(spark, listed)
+    if done is not None:
+        same = [wanted[c].eqNullSafe(done[c]) for c in wanted.columns]
+        wanted = wanted.join(done, same, "left_anti")
+    dates = [r["scan_date"] for r in wanted.select("scan_date").collect()]  # at most one per calendar day
+    total = records.count()
+    if not dates:
+        return {"reused": total, "new": 0}
+    new = records.filter(sinks.on_dates(dates))
+    if sinks.path_exists(spark, store):
+        held = sinks.read_dates(spark, store, records.schema, dates).select("run_id", "filename")
+        new = new.join(held, ["run_id", "filename"], "left_anti")
     new = stored(new, "new-predictions")
-    counts = {"reused": 0 if old is None else old.count(), "new": new.count()}
-    if counts["new"]:
-        sinks.append(new, store)
-    return counts
+    count = new.count()
+    sinks.append(new, store, "scan_date")
+    sinks.append(_key_digests(sinks.read_dates(spark, store, records.schema, dates)), listed)
+    return {"reused": total - count, "new": count}
 
 
 def run_evaluation_log(spark: SparkSession, tables_dir: str, metrics_path: str) -> int:
@@ -110,7 +133,9 @@ def run_register_challengers(spark: SparkSession, tables_dir: str, registry_path
     """Register every family's latest finished run that beats its champion; returns the decisions."""
     versions = registry_view(spark, tables_dir, registry_path)
     rows = mt.scored_rows(read_table(spark, tables_dir, "model_scores"), read_table(spark, tables_dir, "scan_catalog"))
-    decisions = rg.register_challengers(read_table(spark, tables_dir, "training_runs"), rows, versions).persist()
+    decisions = rg.register_challengers(read_table(spark, tables_dir, "training_runs"), rows, versions)
+    # Stored, since appending changes the registry that the decision was made from.
+    decisions = stored(decisions, "registrations")
     new = rg.new_versions(decisions, versions, _now()).withColumn("source_version_id", F.lit(None).cast("long"))
     new.write.mode("append").parquet(registry_path)
     return decisions
@@ -136,7 +161,7 @@ def run_promotion(spark: SparkSession, tables_dir: str, registry_path: str, day:
     """Promote the day's best version if it beats production: append the new production
     version (with its source version and run) and archive rows for the old production versions."""
     versions = registry_view(spark, tables_dir, registry_path)
-    decision = rg.promote_champion(versions, day).persist()
+    decision = stored(rg.promote_champion(versions, day), "promotion")
     rg.apply_promotion(decision, versions, _now()).write.mode("append").parquet(registry_path)
     return decision
 

@@ -21,11 +21,13 @@ from stormcell.sources.tables import read_table
 DEFAULT_TIME = "2021-09-01 00:00:00"
 
 
-def _models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usable_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registered version whose run stored a whole model, with its weights."""
     return sv.usable_models(read_table(spark, tables_dir, "model_versions"), read_table(spark, tables_dir, "run_models"))
 
 
-def _features(raw: DataFrame) -> DataFrame:
+def channel_features(raw: DataFrame) -> DataFrame:
+    """The features that stored models are linear in, per usable scan."""
     return tn.scan_channel_features(tn.scan_tensors(sc.preprocess_scans(raw)))
 
 
@@ -35,7 +37,7 @@ def run_stored_model_scores(spark: SparkSession, tables_dir: str, store: str) ->
     Only scans with a missing version are preprocessed again.  Returns how
     many rows were reused and new, and the versions without a usable model.
     """
-    raw, models = read_table(spark, tables_dir, "radar_scans"), _models(spark, tables_dir)
+    raw, models = read_table(spark, tables_dir, "radar_scans"), usable_models(spark, tables_dir)
     unusable = read_table(spark, tables_dir, "model_versions").join(models, "version_id", "left_anti").select("version_id")
     # The result holds each scan under each version; the registry is a short list that every scan task expands.
     registered = models.agg(F.collect_list("version_id")).scalar()
@@ -47,7 +49,7 @@ def run_stored_model_scores(spark: SparkSession, tables_dir: str, store: str) ->
     counts = {"reused": 0 if old is None else old.count(), "new": wanted.count(),
               "unusable": sorted(r["version_id"] for r in unusable.collect())}
     if counts["new"] or old is None:
-        features = _features(raw.join(wanted.select("filename").distinct(), "filename", "left_semi"))
+        features = channel_features(raw.join(wanted.select("filename").distinct(), "filename", "left_semi"))
         sinks.append(features.join(wanted, "filename").join(models, "version_id")
                      .select("version_id", "filename", "run_id", sigmoid(sv.linear_logit()).alias("probability")), store)
     return counts
@@ -72,7 +74,7 @@ def run_scans_to_alerts(spark: SparkSession, tables_dir: str, out_dir: str, vers
     files and the prediction table under ``out_dir``; returns the alerts and
     counts of quarantined, written and dropped scans.
     """
-    models = _models(spark, tables_dir)
+    models = usable_models(spark, tables_dir)
     asked = models if version_id is None else models.filter(F.col("version_id") == version_id)
     model = asked.orderBy(F.desc("version_id")).first()
     if model is None:
@@ -80,7 +82,7 @@ def run_scans_to_alerts(spark: SparkSession, tables_dir: str, out_dir: str, vers
     raw, sites = read_table(spark, tables_dir, "radar_scans"), read_table(spark, tables_dir, "radar_sites")
     bad = stored(sc.quarantined_scans(raw), "quarantined-scans")
     sinks.append(bad, f"{out_dir}/quarantine")
-    scores = stored(_features(raw).select(
+    scores = stored(channel_features(raw).select(
         F.lit(model["run_id"]).alias("run_id"), "filename", F.lit(now).cast("timestamp").alias("scored_at"),
         F.lit(model["bias"]).alias("bias"), F.array(*map(F.lit, model["weights"])).alias("weights"), "features")
         .select("run_id", "filename", "scored_at", sv.linear_logit().alias("logit")), "scan-scores")

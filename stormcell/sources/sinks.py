@@ -1,12 +1,11 @@
 """Writers for the stored outputs: scans, quarantine, predictions, run logs and the registry.
 
-Writers only add files; they never delete or overwrite what is stored.
-"Replacing" a table writes a new version folder, and readers resolve the
-newest one:
+Stored rows are kept but for two writers that replace whole partitions:
 
-* preprocessed scans go to ``<out>/run=<id>/year=…/scan_date=…``; a
-  (year, scan_date) partition is read from the newest run that wrote it, so
-  a rerun supersedes exactly the partitions it writes;
+* preprocessed scans go to ``<out>/year=…/scan_date=…``; a rerun replaces
+  exactly the partitions it writes;
+* merged records go to ``<out>/scan_date=…``; a merge rewrites the dates it
+  adds rows to, with what they held;
 * a replaced table goes to ``<path>/version=<id>``; the newest version is
   current, and an empty result writes no version;
 * a micro-batch goes to ``<path>/batch_id=N/attempt=<id>``; readers keep one
@@ -21,6 +20,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormcell.sources.stored import stored
+
 
 def new_version_id() -> str:
     """Sortable, unique folder id: UTC time to the microsecond plus a random suffix."""
@@ -58,8 +59,35 @@ def write_scans(scans: DataFrame, out_dir: str) -> None:
     scans.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "scan_date").parquet(out_dir)
 
 
-def append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def append(df: DataFrame, path: str, *partition_by: str) -> None:
+    writer = df.write.mode("append")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
+
+def on_dates(dates: list, column: str = "scan_date") -> F.Column:
+    """Whether ``column`` is one of ``dates``, null included."""
+    known = F.coalesce(F.col(column).isin([d for d in dates if d is not None]), F.lit(False))
+    return known | F.col(column).isNull() if None in dates else known
+
+
+def read_dates(spark: SparkSession, path: str, schema, dates: list) -> DataFrame:
+    """The rows of some dates from a table partitioned by ``scan_date``; no other partition is opened."""
+    return spark.read.schema(schema).parquet(path).filter(on_dates(dates))
+
+
+def merge_dates(new: DataFrame, path: str, keys: list[str]) -> None:
+    """Add the rows whose keys a table partitioned by ``scan_date`` lacks, rewriting only the dates they fall on.
+
+    Every date stays one compact set of files, however many small merges it takes.
+    Repeating a merge changes nothing.
+    """
+    spark = new.sparkSession
+    new = stored(new.dropDuplicates(keys), "merged-rows")
+    dates = [r["scan_date"] for r in new.select("scan_date").distinct().collect()]  # at most one per calendar day
+    if path_exists(spark, path):
+        old = read_dates(spark, path, new.schema, dates)
+        new = stored(old.unionByName(new.join(old.select(*keys), keys, "left_anti")), "merged-dates")
+    new.repartition("scan_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("scan_date").parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

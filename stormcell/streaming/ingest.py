@@ -1,4 +1,9 @@
-"""Continuous preprocessing of newly arriving scan files, each file name stored once."""
+"""Continuous preprocessing of newly arriving scan files, with the same result in any order of arrival.
+
+Of several usable copies of a scan the one with the smallest path counts,
+however late it comes.  Stored scans keep their path, so a better copy is
+stored beside the one it replaces and readers see only the best.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stormcell.functions import names as nm
 from stormcell.operators import scans as sc
 from stormcell.sources import sinks
 
@@ -15,8 +21,9 @@ def start_ingest(spark: SparkSession, source_dir: str, schema: StructType, out_d
                  files_per_batch: int | None = None, available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Preprocess arriving scan rows; bad files go to quarantine as they arrive.
 
-    A file name already stored by an earlier batch is not processed again;
-    copies of a file arriving together keep one row.
+    A file is processed only if its name is new or its path smaller than the
+    stored copy's.  To tell, a batch reads the names and paths of the scan
+    dates that it holds, and no arrays.  A repeated batch adds nothing.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -29,11 +36,13 @@ def start_ingest(spark: SparkSession, source_dir: str, schema: StructType, out_d
         try:
             sinks.write_batch(sc.quarantined_scans(batch), f"{out_dir}/quarantine", batch_id)
             fresh = sc.scan_files(batch)
-            if sinks.path_exists(batch.sparkSession, scans_path):
-                stored = sinks.read_batches(batch.sparkSession, scans_path) \
-                    .filter(F.col("batch_id") != F.lit(int(batch_id))).select("filename").distinct()
-                fresh = fresh.join(stored, "filename", "left_anti")
-            sinks.write_batch(sc.preprocess_scans(fresh), scans_path, batch_id)
+            if sinks.path_exists(spark, scans_path):
+                date = nm.scan_date("filename").alias("scan_date")
+                dates = [r["scan_date"] for r in fresh.select(date).distinct().collect()]  # at most one per calendar day
+                best = sinks.read_dates(spark, scans_path, "filename string, path string, scan_date date", dates) \
+                    .groupBy("filename").agg(F.min("path").alias("_best"))
+                fresh = fresh.join(best, "filename", "left").filter("_best IS NULL OR path < _best").drop("_best")
+            sinks.append(sc.preprocess_scans(fresh, "path"), scans_path, "scan_date")
         finally:
             batch.unpersist()
 
@@ -47,9 +56,9 @@ def start_ingest(spark: SparkSession, source_dir: str, schema: StructType, out_d
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stored preprocessed scans, one row per file name."""
-    stored = sinks.read_batches(spark, f"{out_dir}/scans")
-    first = stored.groupBy("filename").agg(F.min("batch_id").alias("batch_id"))
-    return stored.join(first, ["filename", "batch_id"], "left_semi").select(*sc.SCAN_COLUMNS)
+    stored = spark.read.parquet(f"{out_dir}/scans").withColumn("scan_date", F.col("scan_date").cast("date"))
+    best = stored.groupBy("filename").agg(F.min("path").alias("path"))
+    return stored.join(best, ["filename", "path"], "left_semi").select(*sc.SCAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

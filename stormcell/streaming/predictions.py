@@ -1,4 +1,9 @@
-"""Continuous prediction records from arriving scan scores of one run."""
+"""Continuous prediction records from arriving scan scores of one run.
+
+The store is partitioned by scan date and kept compact: a batch is merged into
+the dates it touches, so what it reads and writes does not grow with the
+number of earlier batches.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stormcell.functions import names as nm
 from stormcell.operators import forecast as fc
 from stormcell.sources import sinks
 
@@ -37,13 +43,9 @@ def start_predictions(spark: SparkSession, source_dir: str, schema: StructType,
         batch = batch.persist()
         try:
             sinks.write_batch(fc.batch_prediction_drops(batch, sites, run_id), f"{out_dir}/dropped", batch_id)
-            recs = fc.keyed_predictions(batch, sites).dropDuplicates(["run_id", "filename"])
-            if sinks.path_exists(batch.sparkSession, store):
-                done = sinks.read_batches(batch.sparkSession, store) \
-                    .filter(F.col("batch_id") != F.lit(int(batch_id))).select("run_id", "filename")
-                recs = recs.join(done, ["run_id", "filename"], "left_anti")
-            out = recs.withColumn("scan_id", stable_scan_id()).withColumn("source", F.lit("batch"))
-            sinks.write_batch(out.select("run_id", *STORE_COLUMNS), store, batch_id)
+            recs = fc.keyed_predictions(batch, sites).withColumns(
+                {"scan_id": stable_scan_id(), "source": F.lit("batch"), "scan_date": nm.scan_date("filename")})
+            sinks.merge_dates(recs.select("run_id", *STORE_COLUMNS, "scan_date"), store, ["run_id", "filename"])
         finally:
             batch.unpersist()
 
@@ -56,7 +58,7 @@ def start_predictions(spark: SparkSession, source_dir: str, schema: StructType,
 
 
 def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{out_dir}/store").select(*STORE_COLUMNS)
+    return spark.read.parquet(f"{out_dir}/store").select(*STORE_COLUMNS)
 
 
 def read_dropped(spark: SparkSession, out_dir: str) -> DataFrame:

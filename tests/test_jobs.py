@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from stormcell.functions import names as nm
 from stormcell.operators import forecast as fc
 from stormcell.plans import jobs
 from stormcell.sources import sinks
@@ -73,9 +74,39 @@ def test_incremental_scores_append_only_what_is_missing(spark, sf001, scratch):
     all_rows = fc.keyed_predictions(spark.read.parquet(f"{sf001}/model_scores.parquet"), spark.read.parquet(f"{sf001}/radar_sites.parquet"))
     # A made-up stored value shows whether the row is computed again.
     early = all_rows.filter("hash(filename) % 2 = 0").withColumn("probability", F.lit(-1.0))
-    early.write.parquet(store)
+    early.withColumn("scan_date", nm.scan_date("filename")).write.partitionBy("scan_date").parquet(store)
     n, total = early.count(), all_rows.count()
     assert jobs.run_incremental_scores(spark, sf001, store) == {"reused": n, "new": total - n}
     assert jobs.run_incremental_scores(spark, sf001, store) == {"reused": total, "new": 0}
     assert spark.read.parquet(store).filter("probability = -1").count() == n
     assert jobs.run_incremental_scores(spark, sf001, os.path.join(scratch, "fresh")) == {"reused": 0, "new": total}
+
+
+def test_incremental_scores_open_only_dates_that_changed(spark, sf001, scratch):
+    tables, store = os.path.join(scratch, "tables"), os.path.join(scratch, "records")
+    scores = spark.read.parquet(f"{sf001}/model_scores.parquet")
+    day = nm.scan_date("filename")
+    newest = scores.agg(F.max(day)).first()[0]
+    spark.read.parquet(f"{sf001}/radar_sites.parquet").write.parquet(f"{tables}/radar_sites.parquet")
+    scores.filter(day != F.lit(newest)).write.parquet(f"{tables}/model_scores.parquet")
+    before = jobs.run_incremental_scores(spark, tables, store)["new"]
+    # Files of older dates that cannot be read show whether they are opened.
+    for folder in os.listdir(store):
+        if folder.startswith("scan_date="):
+            with open(os.path.join(store, folder, "unreadable.parquet"), "w") as file:
+                file.write("not a Parquet file")
+    scores.filter(day == F.lit(newest)).write.mode("append").parquet(f"{tables}/model_scores.parquet")
+    counts = jobs.run_incremental_scores(spark, tables, store)
+    assert counts["reused"] == before and counts["new"] > 0
+    assert jobs.run_incremental_scores(spark, tables, store) == {"reused": before + counts["new"], "new": 0}
+
+
+def test_decisions_are_those_that_were_carried_out(spark, sf001, scratch):
+    reg, day = os.path.join(scratch, "registry"), datetime.date(2021, 9, 1)
+    jobs.run_reevaluate(spark, sf001, reg, day)  # the registry folder exists from here on
+    registered = [jobs.run_register_challengers(spark, sf001, reg).filter("registered").count() for _ in range(2)]
+    appended = jobs.registry_view(spark, sf001, reg).count() - spark.read.parquet(f"{sf001}/model_versions.parquet").count()
+    assert registered[0] > 0 and registered[1] == 0
+    assert appended == registered[0] + jobs.rg.reevaluate_versions(spark.read.parquet(f"{sf001}/model_versions.parquet"), jobs.mt.scored_rows(
+        spark.read.parquet(f"{sf001}/model_scores.parquet"), spark.read.parquet(f"{sf001}/scan_catalog.parquet")), day).count()
+    assert [jobs.run_promotion(spark, sf001, reg, day).first()["promoted"] for _ in range(2)] == [True, False]

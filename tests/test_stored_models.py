@@ -7,7 +7,9 @@ import tarfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from compare import diff_frames
 from stormcell.operators import scans as sc
 from stormcell.plans import scans, stored_models, tensors
 from stormcell.sources.archives import archive_files, archive_members, strip_first_component
@@ -90,3 +92,18 @@ def test_archive_inventory_of_the_table(spark, sf001):
 
 def test_hidden_members_keep_their_dot():
     assert [strip_first_component(m) for m in ("top/a.nc", "./top/.hidden", ".hidden", "/top/b/c")] == ["a.nc", ".hidden", ".hidden", "b/c"]
+
+
+def test_scoring_with_production_uses_the_stored_weights(spark, sf001):
+    from stormcell.plans import serving
+
+    version = spark.read.parquet(f"{sf001}/model_versions.parquet")
+    got = serving.score_with_production(spark, sf001).toPandas()
+    stamp = got[["model_name", "model_version"]].drop_duplicates()
+    assert len(stamp) == 1
+    name, number = stamp.iloc[0]
+    ids = [r.version_id for r in version.filter((version.name == name) & (version.version == int(number))).collect()]
+    want = stored_models.score_stored_models(spark, sf001).filter(F.col("version_id").isin(ids)).select("filename", "probability").toPandas()
+    assert diff_frames(got[["filename", "probability"]], want) is None
+    with pytest.raises(LookupError):
+        serving.score_with_production(spark, sf001, request="tornado_unknown")
