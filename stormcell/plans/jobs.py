@@ -16,6 +16,7 @@ from stormcell.operators import forecast as fc
 from stormcell.operators import metrics as mt
 from stormcell.operators import registry as rg
 from stormcell.operators import scans as sc
+from stormcell.operators.content_tree import changed_days, content_tree
 from stormcell.plans import evaluation
 from stormcell.sources import sinks
 from stormcell.sources.stored import stored
@@ -47,6 +48,14 @@ def run_ingest_record(spark: SparkSession, tables_dir: str, log_path: str, run_i
     return sinks.append_new_keys(rows, log_path, ["fingerprint"])
 
 
+def run_content_tree(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
+    """Store the content tree of the scans as a new version; returns the days that changed since the last one."""
+    old = sinks.read_current(spark, out_path)
+    sinks.replace_unless_empty(content_tree(read_table(spark, tables_dir, "radar_scans")), out_path)
+    new = sinks.read_current(spark, out_path)
+    return changed_days(old, new)
+
+
 def run_batch_predictions(spark: SparkSession, tables_dir: str, out_path: str, run_id: str | None = None,
                           now=None) -> dict:
     """Make one run's records the current prediction table; an empty result keeps the current one."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stormcell.functions import names as nm
 from stormcell.operators import scans as sc
+from stormcell.operators.content_tree import content_tree
 from stormcell.plans.sql_common import (GOOD_SCANS_CTE, VARIABLE_NAMES, bad_reason_sql, product_sql,
                                         radar_id_sql, scan_date_sql, scan_ts_sql, year_dir_sql)
 from stormcell.sources.archives import archive_files, archive_members
@@ -147,6 +148,11 @@ def ingest_scan_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.ingest_scan_inventory(_raw(spark, tables_dir))
 
 
+def scan_content_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content fingerprints of all scans by file, day, year and archive."""
+    return stored(content_tree(_raw(spark, tables_dir)), "content-tree")
+
+
 def read_scan_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file of the scan archives with its content; an archive that is cut off gives one row without a path."""
     return archive_files(read_table(spark, tables_dir, "scan_archives"))
