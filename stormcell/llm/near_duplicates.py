@@ -7,12 +7,15 @@ around the true similarity.  Bands of the sketch bring candidates together.
 Inside a bucket each document first proposes only its likeliest partners outside
 its own component; proposals are confirmed on full shingle sets, components are
 merged, and the next round looks only at buckets that still hold several
-components.  When a round finds hardly any more links, one last pass confirms every pair
-across components that shares a bucket and that the sketch does not rule out.
+components.  When a round finds hardly any more links, one last pass brings the full
+sets to the buckets and compares every pair across components there that the
+sketch does not rule out; only links that join components leave a bucket.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -110,15 +113,13 @@ def in_first_band(one: np.ndarray, others: np.ndarray, band: int) -> np.ndarray:
     return same.argmax(1) == band
 
 
-def all_partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, sizes: np.ndarray, sides: np.ndarray, band: int,
-                 least: float) -> list[tuple[int, int]]:
-    """Every pair of nodes in different groups that neither sketch nor sizes rule out, in the first band that it shares.
+def all_partners(groups: np.ndarray, tails: np.ndarray, sizes: np.ndarray, sides: np.ndarray, band: int, least: float):
+    """Per set the places of its partners: all in other groups that neither sketch nor sizes rule out, in the first band shared.
 
-    Where the nodes have two sides, only pairs across them count.
+    Where the sets have two sides, only pairs across them count.
     """
-    found = []
     across = bool(sides.any())
-    right = np.flatnonzero(sides) if across else np.arange(len(nodes))
+    right = np.flatnonzero(sides) if across else np.arange(len(groups))
     columns = np.ascontiguousarray(tails[right, :BINS].T)
     for at, i in enumerate(np.flatnonzero(sides == 0)):
         first = 0 if across else at + 1
@@ -127,9 +128,7 @@ def all_partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, sizes
         picks = others[(alike >= BINS * (least - SLACK)) & (groups[others] != groups[i])
                        & (np.minimum(sizes[others], sizes[i]) >= least * np.maximum(sizes[others], sizes[i]))]
         if picks.size:
-            picks = picks[in_first_band(tails[i], tails[picks], band)]
-            found.extend((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for j in picks)
-    return found
+            yield i, picks[in_first_band(tails[i], tails[picks], band)]
 
 
 def partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, sizes: np.ndarray, band: int,
@@ -188,50 +187,95 @@ def _dealt(members: DataFrame) -> DataFrame:
         .unionByName(large.drop("rest", "own", "owner").join(sides, ["key", "part"]).drop("part"))
 
 
-def _proposals(members: DataFrame, least: float, most: int | None) -> DataFrame:
-    """Candidate pairs from ``members (key, deal, side, band, node, component, n, tails)``, streamed bucket by bucket.
+def whole_buckets(batches):
+    """The rows of ``key`` and ``deal``, sorted by them, in tables that each hold all rows of some buckets; and where these begin."""
+    held: list[pa.RecordBatch] = []
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            held.append(batch)
+        table = pa.Table.from_batches(held) if held else None
+        if not table:
+            continue
+        key, deal = table.column("key").to_numpy(), table.column("deal").to_numpy()
+        cuts = np.flatnonzero((np.diff(key) != 0) | (np.diff(deal) != 0)) + 1
+        # The last bucket may go on in the next batch.
+        end = table.num_rows if batch is None else int(cuts[-1]) if cuts.size else 0
+        if end:
+            yield table.slice(0, end), [0, *(int(c) for c in cuts if c < end), end]
+            held = table.slice(end).to_batches()
+
 
-    Each member proposes its best ``most`` partners, or all of them where that is None.
-    """
+def _sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("tails").to_pylist()), np.uint8).reshape(-1, BINS + 2 * BANDS)
+
+
+def _pair_batch(pairs) -> pa.RecordBatch:
+    a, b = zip(*pairs) if pairs else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+def _by_bucket(members: DataFrame) -> DataFrame:
+    return members.repartition("key", "deal").sortWithinPartitions("key", "deal", "node")
+
+
+def _proposals(members: DataFrame, least: float, most: int) -> DataFrame:
+    """Candidate pairs from ``members (key, deal, band, node, component, n, tails)``: each proposes its best ``most`` partners."""
 
     def run(batches):
-        held: list[pa.RecordBatch] = []
-
-        def pairs(table: pa.Table):
-            key, deal, node, group = (table.column(c).to_numpy() for c in ("key", "deal", "node", "component"))
-            band, size, side = (table.column(c).to_numpy() for c in ("band", "n", "side"))
-            tails = np.frombuffer(b"".join(table.column("tails").to_pylist()), np.uint8).reshape(-1, BINS + 2 * BANDS)
-            cuts = np.flatnonzero((np.diff(key) != 0) | (np.diff(deal) != 0)) + 1
-            out = set()
-            for a, b in zip([0, *cuts], [*cuts, len(key)]):
-                if most is None:
-                    out.update(all_partners(node[a:b], group[a:b], tails[a:b], size[a:b], side[a:b], band[a], least))
-                    continue
+        for table, cuts in whole_buckets(batches):
+            node, group, band, size = (table.column(c).to_numpy() for c in ("node", "component", "band", "n"))
+            tails, out = _sketches(table), set()
+            for a, b in zip(cuts, cuts[1:]):
                 for s in range(a, b, 2 * DEAL):
                     e = min(b, s + 2 * DEAL)
                     if e - s > 1:
                         out.update(partners(node[s:e], group[s:e], tails[s:e], size[s:e], band[s], least, most))
-            a, b = zip(*out) if out else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            yield _pair_batch(out)
 
-        for batch in batches:
-            held.append(batch)
-            table = pa.Table.from_batches(held)
-            key, deal = table.column("key").to_numpy(), table.column("deal").to_numpy()
-            last = np.flatnonzero((key != key[-1]) | (deal != deal[-1])) if len(key) else np.array([])
-            end = int(last[-1]) + 1 if last.size else 0
-            if end:  # the last bucket may go on in the next batch
-                yield pairs(table.slice(0, end))
-                held = table.slice(end).to_batches()
-        if held and sum(b.num_rows for b in held):
-            yield pairs(pa.Table.from_batches(held))
+    return _by_bucket(members).select("key", "deal", "band", "node", "component", "n", "tails").mapInArrow(run, "a long, b long")
 
-    return members.repartition("key", "deal").sortWithinPartitions("key", "deal", "node") \
-        .select("key", "deal", "side", "band", "node", "component", "n", "tails").mapInArrow(run, "a long, b long")
 
+def similar(x: np.ndarray, y: np.ndarray, least: float) -> bool:
+    """Whether two sorted shingle sets reach the similarity."""
+    if min(x.size, y.size) < least * max(x.size, y.size):
+        return False
+    both = x.size + y.size - np.union1d(x, y).size
+    return 100 * both >= round(100 * least) * (x.size + y.size - both)
 
-def confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, least: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+
+def _links_inside(members: DataFrame, least: float) -> DataFrame:
+    """Confirmed links among all members of each deal that join its components, from ``members`` with their ``shingles``.
+
+    Every pair is compared unless earlier links of its deal already join it,
+    so at most one link a member comes out, however many pairs there are.
+    """
+
+    def run(batches):
+        for table, cuts in whole_buckets(batches):
+            node, group, band, size, side = (table.column(c).to_numpy() for c in ("node", "component", "band", "n", "side"))
+            tails, sets, out = _sketches(table), table.column("shingles").combine_chunks(), []
+            for a, b in zip(cuts, cuts[1:]):
+                joined = {g: g for g in group[a:b].tolist()}
+
+                def top(g):
+                    while joined[g] != g:
+                        joined[g] = g = joined[joined[g]]
+                    return g
+
+                own = lambda i: np.frombuffer(sets[int(a + i)].as_buffer(), U64)
+                for i, picks in all_partners(group[a:b], tails[a:b], size[a:b], side[a:b], band[a], least):
+                    for j in picks:
+                        one, other = top(int(group[a + i])), top(int(group[a + j]))
+                        if one != other and similar(own(i), own(j), least):
+                            joined[one] = other
+                            out.append((min(node[a + i], node[a + j]), max(node[a + i], node[a + j])))
+            yield _pair_batch(out)
+
+    return _by_bucket(members).select("key", "deal", "side", "band", "node", "component", "n", "tails", "shingles").mapInArrow(run, "a long, b long")
+
+
+def shingle_sets(docs: DataFrame, wanted: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
+    """``(doc, shingles)``: the stored full shingle set of each ``wanted (doc)``."""
 
     def sets(batches):
         memo = word_hashes()
@@ -239,25 +283,22 @@ def confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: i
             rows = [shingle_set(t, memo, size).tobytes() for t in texts_of(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["doc", "shingles"])
 
-    @F.arrow_udf("boolean")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a.to_pylist(), b.to_pylist()):
-            x, y = np.frombuffer(x, U64), np.frombuffer(y, U64)
-            if min(x.size, y.size) < least * max(x.size, y.size):
-                out.append(False)
-                continue
-            both = np.intersect1d(x, y, assume_unique=True).size
-            out.append(100 * both >= round(100 * least) * (x.size + y.size - both))
-        return pa.array(out, pa.bool_())
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("_text")).join(wanted, "doc", "left_semi")
-    full = stored(texts.mapInArrow(sets, "doc long, shingles binary").dropDuplicates(["doc"]), "shingle-sets")
+    return stored(texts.mapInArrow(sets, "doc long, shingles binary").dropDuplicates(["doc"]), "shingle-sets")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, least: float) -> DataFrame:
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+
+    @F.arrow_udf("boolean")
+    def linked(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([similar(np.frombuffer(x, U64), np.frombuffer(y, U64), least) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
+
+    full = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), doc_id, text, size)
     # Sets are large rows: both sides are sorted and merged, whatever the number of pairs.
     return pairs.join(full.select(F.col("doc").alias("b"), F.col("shingles").alias("y")).hint("merge"), "b") \
         .join(full.select(F.col("doc").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a") \
-        .filter(similar("x", "y")).select("a", "b")
+        .filter(linked("x", "y")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
@@ -286,7 +327,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     turn = seen = 0
     last = False
     while True:
-        most = None if last else PARTNERS[min(turn, len(PARTNERS) - 1)]
+        most = PARTNERS[min(turn, len(PARTNERS) - 1)]
         turn += 1
         members = buckets.withColumn("component", F.col("node"))
         if label is not None:
@@ -295,14 +336,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 .filter("low < high").select("key")
             members = members.join(open_keys, "key", "left_semi")
         if last:
-            members = _dealt(members)
+            full = shingle_sets(docs, members.select(F.col("node").alias("doc")).distinct(), doc_id, text, size)
+            members = _dealt(members).join(classes.select("node", "n", "tails"), "node")
+            new = stored(_links_inside(members.join(full.withColumnRenamed("doc", "node").hint("merge"), "node"), least).distinct(), "new-links")
         else:
             deals = F.ceil(F.col("members") / DEAL)
-            members = members.withColumns({"deal": F.pmod(F.xxhash64(F.lit(turn), "node"), deals), "side": F.lit(0)})
-        pairs = _proposals(members.join(classes.select("node", "n", "tails"), "node"), least, most).distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        new = stored(confirmed(pairs, docs, doc_id, text, size, least), "new-links")
+            members = members.withColumn("deal", F.pmod(F.xxhash64(F.lit(turn), "node"), deals))
+            pairs = _proposals(members.join(classes.select("node", "n", "tails"), "node"), least, most).distinct()
+            pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
+            tested = pairs if tested is None else tested.unionByName(pairs)
+            new = stored(confirmed(pairs, docs, doc_id, text, size, least), "new-links")
         links = new if links is None else links.union(new).distinct()
         count = links.count()
         if count > seen:
