@@ -3,8 +3,16 @@
 Counts of words and word pairs are gathered over all training texts and
 quantised on a logarithmic scale.  An n-gram of level q enters the filter once
 for every level up to q, so its count is read back by probing level after
-level until one is missing.  The filter is small enough to be sent to every
-worker, where texts are scored without any join.
+level until one is missing.
+
+The model interpolates words and pairs with absolute discounting: a pair counts
+one less than it was seen, so pairs seen once weigh nothing and need no entry.
+Next-word probabilities add up to at most one: counts are rounded down for
+pairs and up for the words before them, and so many probes confirm a pair that
+the whole vocabulary gives a context a false one only now and then.
+
+The filter grows with the corpus.  It is cut by the word before, and workers get
+as much of it at once as fits them; each part scores the tokens after its words.
 """
 
 from __future__ import annotations
@@ -22,12 +30,12 @@ from stormcell.session import ship_package
 from stormcell.sources.stored import stored
 
 LOG_BASE = 1.5
-BITS_PER_ENTRY, PROBES = 12, 4
-# Word pairs enter the filter from this count on, and from a higher one where the filter would outgrow its size.
-MIN_PAIR_COUNT = 2
-MAX_FILTER_BYTES = 192 << 20
+# Probes for a word or a higher level; those for a pair grow with the vocabulary, and so many more make a false pair rare.
+PROBES, EXTRA_PROBES = 6, 4
+# The part of the filter that is sent to the workers at once.
+MAX_FILTER_BYTES = 128 << 20
 # Weight of the pair estimate against that of the word alone.
-PAIR_WEIGHT = 0.3
+PAIR_WEIGHT = 0.6
 # Exact counts of the most frequent words that are sent to the workers; all others are joined.
 HEAD_WORDS = 400_000
 TEXT_PER_SHARD = 16 << 20
@@ -45,18 +53,17 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(mix(first, 11) ^ second, 12)
 
 
-def levels(counts: np.ndarray) -> np.ndarray:
-    return np.floor(np.log(counts) / np.log(LOG_BASE) + 1e-9).astype(np.int64)
+def levels(counts: np.ndarray, size: int) -> np.ndarray:
+    """Level of each count of words (``size`` 1) or pairs (2); level 0 starts at a count of ``size``."""
+    return np.floor(np.log(counts / size) / np.log(LOG_BASE) + 1e-9).astype(np.int64)
 
 
-#: The smallest count of each level; a missing n-gram (level -1) reads the last entry, 0.
-LEVEL_COUNTS = np.append(np.ceil(LOG_BASE ** np.arange(110) - 1e-9), 0)
+#: The smallest count of each level by size; a missing n-gram (level -1) reads the last entry, 0.
+LEVEL_COUNTS = {size: np.append(np.ceil(size * LOG_BASE ** np.arange(105) - 1e-9), 0) for size in (1, 2)}
 
 
-def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, sorted, with their total counts."""
-    if counts is None:
-        return np.unique(keys, return_counts=True)
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if keys.size else np.zeros(0, np.int64)
@@ -64,7 +71,10 @@ def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
 
 
 def gather_counts(docs: DataFrame, text: str, shards: int) -> DataFrame:
-    """Counts of words (size 1) and pairs (size 2), one row per size and shard, keys and counts packed."""
+    """Counts of words (size 1) and pairs seen more than once (2), packed in one row per size and shard.
+
+    A pair lies in the shard of its first word.
+    """
 
     def count(batches):
         memo = word_hashes()
@@ -74,15 +84,15 @@ def gather_counts(docs: DataFrame, text: str, shards: int) -> DataFrame:
             # The word before a text's first is the end of another.
             before = np.append(END, flat[:-1])
             rows = []
-            for size, keys in ((1, flat), (2, pair_keys(before, flat))):
-                k, n = summed(keys)
-                shard = (k % U64(shards)).astype(np.int64)
+            for size, keys, by in ((1, flat, flat), (2, pair_keys(before, flat), before)):
+                k, at, n = np.unique(keys, return_index=True, return_counts=True)
+                shard = (by[at] % U64(shards)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
                 ends = np.searchsorted(shard[order], np.arange(shards + 1))
                 for s in range(shards):
                     here = order[ends[s]:ends[s + 1]]
                     if here.size:
-                        rows.append((size, s, k[here].tobytes(), n[here].astype(np.int64).tobytes()))
+                        rows.append((size, s, k[here].tobytes(), n[here].astype(np.uint32).tobytes()))
             a, b, c, d = zip(*rows)
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int32()), pa.array(b, pa.int64()), pa.array(c, pa.binary()),
                                                pa.array(d, pa.binary())], names=["size", "shard", "keys", "counts"])
@@ -101,12 +111,11 @@ def gather_counts(docs: DataFrame, text: str, shards: int) -> DataFrame:
     def merge(key, table):
         size = key[0].as_py()
         keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), U64)
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int64)
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).astype(np.int64)
         keys, counts = summed(keys, counts)
         total, distinct = int(counts.sum()), keys.size
-        if size == 2:
-            keys, counts = keys[counts >= MIN_PAIR_COUNT], counts[counts >= MIN_PAIR_COUNT]
-        by_level = np.bincount(levels(counts), minlength=1) if counts.size else np.zeros(1, np.int64)
+        keys, counts = keys[counts >= size], counts[counts >= size]
+        by_level = np.bincount(levels(counts, size), minlength=1) if counts.size else np.zeros(1, np.int64)
         return pa.table({"size": pa.array([size], pa.int32()), "shard": pa.array([key[1].as_py()], pa.int64()),
                          "keys": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary()),
                          "total": pa.array([total], pa.int64()), "distinct": pa.array([distinct], pa.int64()),
@@ -118,72 +127,107 @@ def gather_counts(docs: DataFrame, text: str, shards: int) -> DataFrame:
 
 @dataclass
 class CountFilter:
-    """A Bloom filter in segments, one per n-gram size and shard."""
+    """Some shards of a Bloom filter in segments, one per n-gram size and shard."""
 
     shards: int
+    pair_probes: int
     starts: np.ndarray
     bits: np.ndarray
     data: np.ndarray
 
     @staticmethod
-    def places(keys: np.ndarray, level: int, bits: np.ndarray) -> list[np.ndarray]:
-        """The bit positions of one level within segments of the given sizes."""
-        a, b = mix(keys, 100 + level), mix(keys, 300 + level) | U64(1)
+    def probes(size: int, level: int, pair_probes: int) -> int:
+        return pair_probes if size == 2 and level == 0 else PROBES
+
+    @staticmethod
+    def places(keys: np.ndarray, level: int, probe: int, bits) -> np.ndarray:
+        """The bit of one probe at one level within segments of the given sizes."""
         with np.errstate(over="ignore"):
-            return [(a + U64(i) * b) % bits for i in range(PROBES)]
+            return (mix(keys, 100 + level) + U64(probe) * (mix(keys, 300 + level) | U64(1))) % bits
 
     @classmethod
-    def segment(cls, keys: np.ndarray, level: np.ndarray) -> bytes:
-        bits = max(64, int((level + 1).sum()) * BITS_PER_ENTRY)
-        out = np.zeros(-(-bits // 8), np.uint8)
-        flags = np.zeros(out.size * 8, bool)
-        for q in range(int(level.max(initial=-1)) + 1):
-            for at in cls.places(keys[level >= q], q, U64(out.size * 8)):
-                flags[at] = True
+    def segment(cls, keys: np.ndarray, level: np.ndarray, size: int, pair_probes: int) -> bytes:
+        held = [keys[level >= q] for q in range(int(level.max(initial=-1)) + 1)]
+        bits = sum(k.size * cls.probes(size, q, pair_probes) for q, k in enumerate(held)) / np.log(2)
+        flags = np.zeros(8 * max(8, int(np.ceil(bits / 8))), bool)
+        for q, k in enumerate(held):
+            for probe in range(cls.probes(size, q, pair_probes)):
+                flags[cls.places(k, q, probe, U64(flags.size))] = True
         return np.packbits(flags, bitorder="little").tobytes()
 
-    def counts(self, keys: np.ndarray, size: int) -> np.ndarray:
-        """Estimated counts: the smallest of the highest level found, 0 for unknown n-grams."""
+    def levels(self, keys: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+        """The highest level found of each n-gram that starts with the word ``first``, -1 for unknown ones."""
         found, left = np.full(keys.size, -1), np.arange(keys.size)
-        segment = (keys % U64(self.shards)).astype(np.int64) + (size - 1) * self.shards
-        for q in range(LEVEL_COUNTS.size - 1):
-            here = segment[left]
-            bits, ok = np.maximum(self.bits[here], U64(1)), self.bits[here] > 0
-            for at in self.places(keys[left], q, bits):
-                at = at + self.starts[here]
-                ok = ok & ((self.data[np.minimum(at >> U64(3), U64(self.data.size - 1))] >> (at & U64(7)).astype(np.uint8)) & 1 == 1)
-            left = left[ok]
+        segment = (first % U64(self.shards)).astype(np.int64) + (size - 1) * self.shards
+        left = left[self.bits[segment] > 0]
+        for q in range(LEVEL_COUNTS[size].size - 1):
+            for probe in range(self.probes(size, q, self.pair_probes)):
+                here = segment[left]
+                at = self.places(keys[left], q, probe, self.bits[here]) + self.starts[here]
+                left = left[(self.data[at >> U64(3)] >> (at & U64(7)).astype(np.uint8)) & 1 == 1]
             if not left.size:
                 break
             found[left] = q
-        return LEVEL_COUNTS[found]
+        return found
 
 
-def build_filter(counts: DataFrame, shards: int, max_bytes: int) -> CountFilter:
-    """The filter over all counted words and over the pairs that fit ``max_bytes``."""
-    held = {(r["size"], r["pos"]): r["n"] for r in counts.select("size", F.posexplode("levels").alias("pos", "n"))
-            .groupBy("size", "pos").agg(F.sum("n").alias("n")).collect()}
-    entries = lambda least: sum(n * (q + 1) for (size, q), n in held.items() if size == 1 or q >= least)
-    least = 0
-    while entries(least) * BITS_PER_ENTRY > 8 * max_bytes and least < LEVEL_COUNTS.size:
-        least += 1
+@dataclass
+class BigramModel:
+    """Next-word probabilities from a part of the filter and the exact counts of frequent words, sorted by word."""
+
+    filter: CountFilter
+    known: np.ndarray
+    known_counts: np.ndarray
+    total: int
+    distinct: int
+
+    def exact(self, words: np.ndarray) -> np.ndarray:
+        """Counts of frequent words, 0 for others."""
+        if not self.known.size:
+            return np.zeros(words.size, np.int64)
+        place = np.minimum(np.searchsorted(self.known, words.view(np.int64)), self.known.size - 1)
+        return np.where(self.known[place] == words.view(np.int64), self.known_counts[place], 0)
+
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        """Probabilities of words by exact count; all rare and unseen ones share what frequent words leave."""
+        rare = (self.total - self.known_counts.sum() + 1) / (self.distinct - self.known.size + 1)
+        return np.where(counts > 0, counts, rare) / (self.total + 1)
+
+    def probabilities(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Probability of each word after the one before it, whose shard must be in the filter."""
+        first, at = np.unique(before, return_inverse=True)
+        level = self.filter.levels(first, first, 1)
+        exact = self.exact(first)
+        most = np.where(exact > 0, exact, np.where(level >= 0, LEVEL_COUNTS[1][level + 1] - 1, 0))[at]
+        pairs = LEVEL_COUNTS[2][self.filter.levels(pair_keys(before, words), before, 2)]
+        single = self.alone(self.exact(words))
+        # One more than the count leaves room for a false pair.
+        share = np.maximum(pairs - 1, 0) / (most + 1)
+        return np.where(most > 0, PAIR_WEIGHT * np.minimum(share, 1) + (1 - PAIR_WEIGHT) * single, single)
+
+
+def build_segments(counts: DataFrame, distinct: int) -> tuple[DataFrame, int]:
+    """The filter's stored segments ``(size, shard, bits)``, and the probes that confirm a pair."""
+    pair_probes = int(np.ceil(np.log2(distinct + 2))) + EXTRA_PROBES
 
     def segments(batches):
         for batch in batches:
-            rows = []
-            for size, keys, n in zip(*(batch.column(c).to_pylist() for c in ("size", "keys", "counts"))):
-                keys, level = np.frombuffer(keys, U64), levels(np.frombuffer(n, np.int64))
-                kept = level >= (least if size == 2 else 0)
-                rows.append(CountFilter.segment(keys[kept], level[kept]))
-            yield pa.RecordBatch.from_arrays([batch.column("size"), batch.column("shard"), pa.array(rows, pa.binary())],
-                                             names=["size", "shard", "bits"])
-
-    parts = {(r["size"] - 1) * shards + r["shard"]: r["bits"] for r in counts.select("size", "shard", "keys", "counts")
-             .mapInArrow(segments, "size int, shard long, bits binary").toLocalIterator()}
+            for size, shard, keys, n in zip(*(batch.column(c).to_pylist() for c in ("size", "shard", "keys", "counts"))):
+                bits = CountFilter.segment(np.frombuffer(keys, U64), levels(np.frombuffer(n, np.int64), size), size, pair_probes)
+                yield pa.RecordBatch.from_arrays([pa.array([size], pa.int32()), pa.array([shard], pa.int64()), pa.array([bits], pa.binary())],
+                                                 names=["size", "shard", "bits"])
+
+    made = counts.select("size", "shard", "keys", "counts").mapInArrow(segments, "size int, shard long, bits binary")
+    return stored(made, "filter-segments"), pair_probes
+
+
+def load_filter(segments: DataFrame, shards: int, pair_probes: int, first: int, end: int) -> CountFilter:
+    """The part of the filter with shards ``first..end - 1``."""
+    parts = {(r["size"] - 1) * shards + r["shard"]: r["bits"] for r in segments.filter(F.col("shard").between(first, end - 1)).toLocalIterator()}
     sizes = np.array([len(parts.get(i, b"")) for i in range(2 * shards)], np.int64)
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     data = np.frombuffer(b"".join(parts.get(i, b"") for i in range(2 * shards)) or b"\0", np.uint8)
-    return CountFilter(shards, (starts * 8).astype(U64), (sizes * 8).astype(U64), data)
+    return CountFilter(shards, pair_probes, (starts * 8).astype(U64), (sizes * 8).astype(U64), data)
 
 
 def word_counts(counts: DataFrame, least: int, below: int) -> DataFrame:
@@ -193,7 +237,7 @@ def word_counts(counts: DataFrame, least: int, below: int) -> DataFrame:
         for batch in batches:
             for keys, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 keys, n = np.frombuffer(keys, np.int64), np.frombuffer(n, np.int64)
-                here = (levels(n) >= least) & (levels(n) < below)
+                here = (levels(n, 1) >= least) & (levels(n, 1) < below)
                 yield pa.RecordBatch.from_arrays([pa.array(keys[here]), pa.array(n[here])], names=["word", "count"])
 
     return counts.filter("size = 1").select("keys", "counts").mapInArrow(rows, "word long, count long")
@@ -204,10 +248,10 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     """Per document its token counts, exact one-word score and the model's log10 probability.
 
     Words are split at ASCII white space with A-Z in lower case, and every
-    text ends with an end token; null and empty texts have it alone.  A word's
-    probability mixes the share of its pair among those of the word before
-    with its own smoothed share.  Each row is scored by itself, so repeated
-    rows agree; without training texts all words are unknown.
+    text ends with an end token; null and empty texts have it alone.  Each row
+    is scored by itself, so repeated rows agree; without training texts all
+    words are unknown.  A filter larger than ``max_filter_bytes`` is sent in
+    parts, each of which reads the texts once more.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -215,62 +259,71 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     shards = max(8, size // TEXT_PER_SHARD)
     counts = stored(gather_counts(training, text, shards), "ngram-counts")
     total, distinct = counts.filter("size = 1").agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    model = build_filter(counts, shards, max_filter_bytes)
     by_level = {r["pos"]: r["n"] for r in counts.filter("size = 1").select(F.posexplode("levels").alias("pos", "n"))
                 .groupBy("pos").agg(F.sum("n").alias("n")).collect()}
     head = max(by_level, default=0) + 1
     while head > 0 and sum(n for q, n in by_level.items() if q >= head - 1) <= HEAD_WORDS:
         head -= 1
-    table = word_counts(counts, head, LEVEL_COUNTS.size).toPandas().sort_values("word")
-    known, known_counts = table["word"].to_numpy(np.int64), table["count"].to_numpy(np.int64)
-    sent = spark.sparkContext.broadcast((model, known, known_counts))
+    table = word_counts(counts, head, LEVEL_COUNTS[1].size).toPandas().sort_values("word")
+    known = table["word"].to_numpy(np.int64), table["count"].to_numpy(np.int64)
     whole = total + ADDED * (distinct + 1)
+    segments, pair_probes = build_segments(counts, distinct)
+    filter_bytes = segments.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
+    at_once = max(1, int(shards * max_filter_bytes // max(filter_bytes, 1)))
 
-    def score(batches):
-        model, known, known_counts = sent.value
-        memo = word_hashes()
+    def scorer(sent, first: int, end: int):
+        """Scores the tokens after words of some shards; the first part also counts all tokens."""
 
-        def scored(rows, ids, held):
+        def scored(model, rows, ids, held):
             sizes = np.array([h.size for h in held])
             flat = np.concatenate(held)
-            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            words, at = np.unique(flat, return_inverse=True)
-            alone = model.counts(words, 1)
-            before = np.append(END, flat[:-1])
-            pairs = model.counts(pair_keys(before, flat), 2)
-            before_counts = np.append(model.counts(np.array([END]), 1), alone[at][:-1])
-            single = (alone[at] + ADDED) / whole
-            share = pairs / np.maximum(np.maximum(before_counts, pairs), 1)
-            p = np.where(before_counts > 0, PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * single, single)
-            place = np.minimum(np.searchsorted(known, words.view(np.int64)), max(known.size - 1, 0))
-            exact = np.where(known[place] == words.view(np.int64), known_counts[place], 0) if known.size else np.zeros(words.size, np.int64)
-            c = exact[at]
-            base = np.add.reduceat(np.where(c > 0, np.log10((c + ADDED) / whole), 0.0), starts)
-            # Words outside the table go on as rows to be joined, each once per document.
             doc = np.repeat(np.arange(sizes.size), sizes)
-            code, times = np.unique((doc * words.size + at)[c == 0], return_counts=True)
-            own = np.concatenate([np.arange(sizes.size), code // words.size])
-            none = np.zeros(code.size)
+            before = np.append(END, flat[:-1])
+            shard = before % U64(shards)
+            here = np.flatnonzero((shard >= U64(first)) & (shard < U64(end)))
+            score = np.bincount(doc[here], np.log10(model.probabilities(before[here], flat[here])), sizes.size)
+            none = np.zeros(0, np.int64)
+            code = times = words = none
+            n_tokens, n_known, base = np.zeros((3, sizes.size))
+            if first == 0:
+                words, at = np.unique(flat, return_inverse=True)
+                c = model.exact(words)[at]
+                n_tokens, n_known = sizes, np.bincount(doc, c > 0, sizes.size)
+                base = np.bincount(doc, np.where(c > 0, np.log10((c + ADDED) / whole), 0.0), sizes.size)
+                # Words outside the table go on as rows to be joined, each once per document.
+                code, times = np.unique((doc * words.size + at)[c == 0], return_counts=True)
+            own = np.concatenate([np.arange(sizes.size), code // max(words.size, 1)])
             # A document's own row matches no word: it stands for no token.
-            word = np.concatenate([mix(rows.astype(U64), 77), words[code % words.size]]).view(np.int64)
-            columns = [pa.array(rows[own]), pa.concat_arrays([ids, pa.nulls(code.size, ids.type)]), pa.array(word), pa.array(np.concatenate([np.zeros(sizes.size, np.int64), times])),
-                       pa.array(np.concatenate([sizes, none]).astype(np.int64)),
-                       pa.array(np.concatenate([np.add.reduceat((c > 0).astype(np.int64), starts), none]).astype(np.int64)),
-                       pa.array(np.concatenate([base, none])), pa.array(np.concatenate([np.add.reduceat(np.log10(p), starts), none]))]
+            word = np.concatenate([mix(rows.astype(U64), 77), words[code % max(words.size, 1)].astype(U64)]).view(np.int64)
+            filled = lambda values, kind: pa.array(np.concatenate([values, np.zeros(code.size)]).astype(kind))
+            columns = [pa.array(rows[own]), pa.concat_arrays([ids, pa.nulls(code.size, ids.type)]), pa.array(word),
+                       pa.array(np.concatenate([np.zeros(sizes.size, np.int64), times])), filled(n_tokens, np.int64), filled(n_known, np.int64),
+                       filled(base, np.float64), filled(score, np.float64)]
             return pa.RecordBatch.from_arrays(columns, names=["row", "id", "word", "times", "n_tokens", "n_known", "base", "score"])
 
-        for batch in batches:
-            rows, held, n, first = batch.column(0).to_numpy(), [], 0, 0
-            for end, t in enumerate(texts_of(batch.column(2)), 1):
-                held.append(tokens(t, memo))
-                n += held[-1].size
-                if n >= TOKENS_AT_ONCE or end == len(rows):
-                    yield scored(rows[first:end], batch.column(1)[first:end], held)
-                    held, n, first = [], 0, end
-
-    kind = docs.schema[doc_id].dataType.simpleString()
-    parts = docs.select(F.monotonically_increasing_id(), doc_id, text).mapInArrow(
-        score, f"row long, id {kind}, word long, times long, n_tokens long, n_known long, base double, score double")
+        def run(batches):
+            memo = word_hashes()
+            for batch in batches:
+                rows, held, n, start = batch.column(0).to_numpy(), [], 0, 0
+                for stop, t in enumerate(texts_of(batch.column(2)), 1):
+                    held.append(tokens(t, memo))
+                    n += held[-1].size
+                    if n >= TOKENS_AT_ONCE or stop == len(rows):
+                        yield scored(sent.value, rows[start:stop], batch.column(1)[start:stop], held)
+                        held, n, start = [], 0, stop
+
+        return run
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), text)
+    if at_once < shards:
+        rows = stored(rows, "numbered-texts")
+    parts = None
+    for first in range(0, shards, at_once):
+        part = load_filter(segments, shards, pair_probes, first, first + at_once)
+        sent = spark.sparkContext.broadcast(BigramModel(part, *known, total, distinct))
+        found = rows.mapInArrow(scorer(sent, first, first + at_once), f"row long, id {docs.schema[doc_id].dataType.simpleString()}, word long, "
+                                "times long, n_tokens long, n_known long, base double, score double")
+        parts = found if parts is None else parts.unionByName(found)
     rare = word_counts(counts, 0, head)
     count = F.coalesce("count", F.lit(0))
     sums = parts.join(rare, "word", "left").groupBy("row").agg(

@@ -42,6 +42,34 @@ def test_base_scores_and_model(spark, monkeypatch):
     assert language_model.score_texts(df, empty).filter("n_known = 0").count() == len(texts)
 
 
+def test_next_word_probabilities_add_up_to_at_most_one(spark):
+    rng = random.Random(3)
+    vocabulary = words(12, 3000)
+    texts = [" ".join(vocabulary[min(int(rng.paretovariate(0.6)), 2999)] for _ in range(200)) for _ in range(300)]
+    df, _ = documents(spark, texts)
+    counts = language_model.stored(language_model.gather_counts(df, "text", 8), "test-counts")
+    total, distinct = counts.filter("size = 1").agg(F.sum("total"), F.sum("distinct")).first()
+    segments, probes = language_model.build_segments(counts, distinct)
+    table = language_model.word_counts(counts, 8, 100).toPandas().sort_values("word")
+    model = language_model.BigramModel(language_model.load_filter(segments, 8, probes, 0, 8), table["word"].to_numpy(), table["count"].to_numpy(), total, distinct)
+    seen = Counter(w for t in texts for w in tokens(t))
+    assert 20 < len(table) < len(seen) == distinct
+    h = np.array([language_model.xxhash.xxh3_64_intdigest(w) for w in [*seen, b"never seen"]], np.uint64)
+    sums = {w: model.probabilities(np.full(h.size, x), h).sum() for w, x in list(zip(seen, h))[::7]}
+    assert {1, 2} < {seen[w] for w in sums} and max(seen[w] for w in sums) > 1000
+    assert max(sums.values()) <= 1 + 1e-9 and min(sums.values()) > 0.35
+
+
+def test_a_filter_sent_in_parts_gives_the_same_scores(spark):
+    rng = random.Random(4)
+    texts = odd_texts() + [" ".join(rng.choices(words(13, 50), k=40)) for _ in range(50)]
+    df, _ = documents(spark, texts)
+    whole, parts = ({r.doc_id: r for r in language_model.score_texts(df, df, max_filter_bytes=n).collect()} for n in (1 << 30, 1))
+    assert whole.keys() == parts.keys()
+    for i, r in whole.items():
+        assert np.allclose(r[1:], parts[i][1:], rtol=1e-9)
+
+
 def test_languages(spark):
     rng, endings = random.Random(2), {"xa": ["ation", "ing", "the"], "xb": ["keit", "ung", "der"], "xc": ["eaux", "ment", "les"]}
     text = lambda lang, n: " ".join(rng.choice(words(rng.randint(0, 999), 1)) + rng.choice(endings[lang]) for _ in range(n))
