@@ -35,7 +35,7 @@ PROBES, EXTRA_PROBES = 6, 4
 # The part of the filter that is sent to the workers at once.
 MAX_FILTER_BYTES = 128 << 20
 # Weight of the pair estimate against that of the word alone.
-PAIR_WEIGHT = 0.6
+PAIR_WEIGHT = 0.3
 # Exact counts of the most frequent words that are sent to the workers; all others are joined.
 HEAD_WORDS = 400_000
 TEXT_PER_SHARD = 16 << 20
@@ -180,6 +180,7 @@ class BigramModel:
     known_counts: np.ndarray
     total: int
     distinct: int
+    pair_weight: float = PAIR_WEIGHT
 
     def exact(self, words: np.ndarray) -> np.ndarray:
         """Counts of frequent words, 0 for others."""
@@ -203,7 +204,7 @@ class BigramModel:
         single = self.alone(self.exact(words))
         # One more than the count leaves room for a false pair.
         share = np.maximum(pairs - 1, 0) / (most + 1)
-        return np.where(most > 0, PAIR_WEIGHT * np.minimum(share, 1) + (1 - PAIR_WEIGHT) * single, single)
+        return np.where(most > 0, self.pair_weight * np.minimum(share, 1) + (1 - self.pair_weight) * single, single)
 
 
 def build_segments(counts: DataFrame, distinct: int) -> tuple[DataFrame, int]:
@@ -320,7 +321,7 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     parts = None
     for first in range(0, shards, at_once):
         part = load_filter(segments, shards, pair_probes, first, first + at_once)
-        sent = spark.sparkContext.broadcast(BigramModel(part, *known, total, distinct))
+        sent = spark.sparkContext.broadcast(BigramModel(part, *known, total, distinct, PAIR_WEIGHT))
         found = rows.mapInArrow(scorer(sent, first, first + at_once), f"row long, id {docs.schema[doc_id].dataType.simpleString()}, word long, "
                                 "times long, n_tokens long, n_known long, base double, score double")
         parts = found if parts is None else parts.unionByName(found)
