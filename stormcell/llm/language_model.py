@@ -30,8 +30,10 @@ from stormcell.session import ship_package
 from stormcell.sources.stored import stored
 
 LOG_BASE = 1.5
-# Probes for a word or a higher level; those for a pair grow with the vocabulary, and so many more make a false pair rare.
-PROBES, EXTRA_PROBES = 6, 4
+# Share of the filter's bits that are set: each probe of a missing n-gram succeeds with this chance.
+FILL = 0.25
+# Probes for a word or a higher level.  Those for a pair let the whole vocabulary pass FALSE_PAIRS times after a word.
+PROBES, FALSE_PAIRS = 3, 1 / 16
 # The part of the filter that is sent to the workers at once.
 MAX_FILTER_BYTES = 128 << 20
 # Weight of the pair estimate against that of the word alone.
@@ -49,8 +51,10 @@ def tokens(text: bytes | None, memo) -> np.ndarray:
     return np.append(hashed((text or b"").lower().split(), memo), END)
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(mix(first, 11) ^ second, 12)
+def pair_keys(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:
+    """Hashes of word pairs that lie in the shard of their first word."""
+    key = mix(mix(first, 11) ^ second, 12) >> U64(1)
+    return key - key % U64(shards) + first % U64(shards)
 
 
 def levels(counts: np.ndarray, size: int) -> np.ndarray:
@@ -84,9 +88,9 @@ def gather_counts(docs: DataFrame, text: str, shards: int) -> DataFrame:
             # The word before a text's first is the end of another.
             before = np.append(END, flat[:-1])
             rows = []
-            for size, keys, by in ((1, flat, flat), (2, pair_keys(before, flat), before)):
-                k, at, n = np.unique(keys, return_index=True, return_counts=True)
-                shard = (by[at] % U64(shards)).astype(np.int64)
+            for size, keys in ((1, flat), (2, pair_keys(before, flat, shards))):
+                k, n = np.unique(keys, return_counts=True)
+                shard = (k % U64(shards)).astype(np.int64)
                 order = np.argsort(shard, kind="stable")
                 ends = np.searchsorted(shard[order], np.arange(shards + 1))
                 for s in range(shards):
@@ -140,31 +144,35 @@ class CountFilter:
         return pair_probes if size == 2 and level == 0 else PROBES
 
     @staticmethod
-    def places(keys: np.ndarray, level: int, probe: int, bits) -> np.ndarray:
-        """The bit of one probe at one level within segments of the given sizes."""
-        with np.errstate(over="ignore"):
-            return (mix(keys, 100 + level) + U64(probe) * (mix(keys, 300 + level) | U64(1))) % bits
+    def start_and_step(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first probe of each key at one level, and how far the next ones lie apart."""
+        return mix(keys, 100 + level), mix(keys, 300 + level) | U64(1)
 
     @classmethod
     def segment(cls, keys: np.ndarray, level: np.ndarray, size: int, pair_probes: int) -> bytes:
         held = [keys[level >= q] for q in range(int(level.max(initial=-1)) + 1)]
-        bits = sum(k.size * cls.probes(size, q, pair_probes) for q, k in enumerate(held)) / np.log(2)
+        bits = sum(k.size * cls.probes(size, q, pair_probes) for q, k in enumerate(held)) / -np.log(1 - FILL)
         flags = np.zeros(8 * max(8, int(np.ceil(bits / 8))), bool)
         for q, k in enumerate(held):
-            for probe in range(cls.probes(size, q, pair_probes)):
-                flags[cls.places(k, q, probe, U64(flags.size))] = True
+            at, step = cls.start_and_step(k, q)
+            for _ in range(cls.probes(size, q, pair_probes)):
+                flags[at % U64(flags.size)] = True
+                at = at + step
         return np.packbits(flags, bitorder="little").tobytes()
 
-    def levels(self, keys: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
-        """The highest level found of each n-gram that starts with the word ``first``, -1 for unknown ones."""
-        found, left = np.full(keys.size, -1), np.arange(keys.size)
-        segment = (first % U64(self.shards)).astype(np.int64) + (size - 1) * self.shards
-        left = left[self.bits[segment] > 0]
+    def levels(self, keys: np.ndarray, size: int) -> np.ndarray:
+        """The highest level found of each n-gram, -1 for unknown ones."""
+        found = np.full(keys.size, -1)
+        segment = (keys % U64(self.shards)).astype(np.int64) + (size - 1) * self.shards
+        left = np.flatnonzero(self.bits[segment])
         for q in range(LEVEL_COUNTS[size].size - 1):
-            for probe in range(self.probes(size, q, self.pair_probes)):
-                here = segment[left]
-                at = self.places(keys[left], q, probe, self.bits[here]) + self.starts[here]
-                left = left[(self.data[at >> U64(3)] >> (at & U64(7)).astype(np.uint8)) & 1 == 1]
+            at, step = self.start_and_step(keys[left], q)
+            bits, start = self.bits[segment[left]], self.starts[segment[left]]
+            for _ in range(self.probes(size, q, self.pair_probes)):
+                bit = at % bits + start
+                hit = (self.data[bit >> U64(3)] >> (bit & U64(7)).astype(np.uint8)) & 1 == 1
+                left, step, bits, start = left[hit], step[hit], bits[hit], start[hit]
+                at = at[hit] + step
             if not left.size:
                 break
             found[left] = q
@@ -194,14 +202,16 @@ class BigramModel:
         rare = (self.total - self.known_counts.sum() + 1) / (self.distinct - self.known.size + 1)
         return np.where(counts > 0, counts, rare) / (self.total + 1)
 
-    def probabilities(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Probability of each word after the one before it, whose shard must be in the filter."""
-        first, at = np.unique(before, return_inverse=True)
-        level = self.filter.levels(first, first, 1)
-        exact = self.exact(first)
-        most = np.where(exact > 0, exact, np.where(level >= 0, LEVEL_COUNTS[1][level + 1] - 1, 0))[at]
-        pairs = LEVEL_COUNTS[2][self.filter.levels(pair_keys(before, words), before, 2)]
-        single = self.alone(self.exact(words))
+    def probabilities(self, vocabulary: np.ndarray, exact: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Probability of each word after the one before it, both given by their places in ``vocabulary``.
+
+        ``exact`` holds the vocabulary's counts by :meth:`exact`.  The words
+        before must lie in shards that the filter has.
+        """
+        level = self.filter.levels(vocabulary, 1)
+        most = np.where(exact > 0, exact, np.where(level >= 0, LEVEL_COUNTS[1][level + 1] - 1, 0))[before]
+        pairs = LEVEL_COUNTS[2][self.filter.levels(pair_keys(vocabulary[before], vocabulary[after], self.filter.shards), 2)]
+        single = self.alone(exact)[after]
         # One more than the count leaves room for a false pair.
         share = np.maximum(pairs - 1, 0) / (most + 1)
         return np.where(most > 0, self.pair_weight * np.minimum(share, 1) + (1 - self.pair_weight) * single, single)
@@ -209,7 +219,7 @@ class BigramModel:
 
 def build_segments(counts: DataFrame, distinct: int) -> tuple[DataFrame, int]:
     """The filter's stored segments ``(size, shard, bits)``, and the probes that confirm a pair."""
-    pair_probes = int(np.ceil(np.log2(distinct + 2))) + EXTRA_PROBES
+    pair_probes = int(np.ceil(np.log((distinct + 2) / FALSE_PAIRS) / -np.log(FILL)))
 
     def segments(batches):
         for batch in batches:
@@ -224,11 +234,15 @@ def build_segments(counts: DataFrame, distinct: int) -> tuple[DataFrame, int]:
 
 def load_filter(segments: DataFrame, shards: int, pair_probes: int, first: int, end: int) -> CountFilter:
     """The part of the filter with shards ``first..end - 1``."""
-    parts = {(r["size"] - 1) * shards + r["shard"]: r["bits"] for r in segments.filter(F.col("shard").between(first, end - 1)).toLocalIterator()}
-    sizes = np.array([len(parts.get(i, b"")) for i in range(2 * shards)], np.int64)
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    data = np.frombuffer(b"".join(parts.get(i, b"") for i in range(2 * shards)) or b"\0", np.uint8)
-    return CountFilter(shards, pair_probes, (starts * 8).astype(U64), (sizes * 8).astype(U64), data)
+    here = segments.filter(F.col("shard").between(first, end - 1)).withColumn("at", (F.col("size") - 1) * shards + F.col("shard"))
+    sizes = np.zeros(2 * shards, np.int64)
+    for r in here.select("at", F.octet_length("bits").alias("n")).collect():
+        sizes[r["at"]] = r["n"]
+    ends = np.cumsum(sizes)
+    data = np.zeros(max(1, ends[-1]), np.uint8)
+    for r in here.select("at", "bits").toLocalIterator():
+        data[ends[r["at"]] - sizes[r["at"]]:ends[r["at"]]] = np.frombuffer(r["bits"], np.uint8)
+    return CountFilter(shards, pair_probes, ((ends - sizes) * 8).astype(U64), (sizes * 8).astype(U64), data)
 
 
 def word_counts(counts: DataFrame, least: int, below: int) -> DataFrame:
@@ -279,23 +293,23 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
             sizes = np.array([h.size for h in held])
             flat = np.concatenate(held)
             doc = np.repeat(np.arange(sizes.size), sizes)
-            before = np.append(END, flat[:-1])
-            shard = before % U64(shards)
+            words, at = np.unique(flat, return_inverse=True)
+            exact = model.exact(words)
+            before = np.append(np.searchsorted(words, END), at[:-1])
+            shard = (words % U64(shards))[before]
             here = np.flatnonzero((shard >= U64(first)) & (shard < U64(end)))
-            score = np.bincount(doc[here], np.log10(model.probabilities(before[here], flat[here])), sizes.size)
-            none = np.zeros(0, np.int64)
-            code = times = words = none
+            score = np.bincount(doc[here], np.log10(model.probabilities(words, exact, before[here], at[here])), sizes.size)
+            code = times = np.zeros(0, np.int64)
             n_tokens, n_known, base = np.zeros((3, sizes.size))
             if first == 0:
-                words, at = np.unique(flat, return_inverse=True)
-                c = model.exact(words)[at]
+                c = exact[at]
                 n_tokens, n_known = sizes, np.bincount(doc, c > 0, sizes.size)
-                base = np.bincount(doc, np.where(c > 0, np.log10((c + ADDED) / whole), 0.0), sizes.size)
+                base = np.bincount(doc, np.where(exact > 0, np.log10((exact + ADDED) / whole), 0.0)[at], sizes.size)
                 # Words outside the table go on as rows to be joined, each once per document.
                 code, times = np.unique((doc * words.size + at)[c == 0], return_counts=True)
-            own = np.concatenate([np.arange(sizes.size), code // max(words.size, 1)])
+            own = np.concatenate([np.arange(sizes.size), code // words.size])
             # A document's own row matches no word: it stands for no token.
-            word = np.concatenate([mix(rows.astype(U64), 77), words[code % max(words.size, 1)].astype(U64)]).view(np.int64)
+            word = np.concatenate([mix(rows.astype(U64), 77), words[code % words.size]]).view(np.int64)
             filled = lambda values, kind: pa.array(np.concatenate([values, np.zeros(code.size)]).astype(kind))
             columns = [pa.array(rows[own]), pa.concat_arrays([ids, pa.nulls(code.size, ids.type)]), pa.array(word),
                        pa.array(np.concatenate([np.zeros(sizes.size, np.int64), times])), filled(n_tokens, np.int64), filled(n_known, np.int64),
@@ -318,10 +332,11 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), text)
     if at_once < shards:
         rows = stored(rows, "numbered-texts")
-    parts = None
+    parts, all_sent = None, []
     for first in range(0, shards, at_once):
         part = load_filter(segments, shards, pair_probes, first, first + at_once)
         sent = spark.sparkContext.broadcast(BigramModel(part, *known, total, distinct, PAIR_WEIGHT))
+        all_sent.append(sent)
         found = rows.mapInArrow(scorer(sent, first, first + at_once), f"row long, id {docs.schema[doc_id].dataType.simpleString()}, word long, "
                                 "times long, n_tokens long, n_known long, base double, score double")
         parts = found if parts is None else parts.unionByName(found)
@@ -330,7 +345,10 @@ def score_texts(docs: DataFrame, training: DataFrame, doc_id: str = "doc_id", te
     sums = parts.join(rare, "word", "left").groupBy("row").agg(
         F.max("id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(count > 0, F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + F.col("times") * F.log10((count + ADDED) / whole)).alias("base_score"), F.sum("score").alias("score"))
-    return sums.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    scores = stored(sums.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"), "text-scores")
+    for sent in all_sent:
+        sent.destroy()
+    return scores
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:

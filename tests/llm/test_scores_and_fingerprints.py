@@ -55,7 +55,8 @@ def test_next_word_probabilities_add_up_to_at_most_one(spark):
     seen = Counter(w for t in texts for w in tokens(t))
     assert 20 < len(table) < len(seen) == distinct
     h = np.array([language_model.xxhash.xxh3_64_intdigest(w) for w in [*seen, b"never seen"]], np.uint64)
-    sums = {w: model.probabilities(np.full(h.size, x), h).sum() for w, x in list(zip(seen, h))[::7]}
+    after = np.arange(h.size)
+    sums = {w: model.probabilities(h, model.exact(h), np.full(h.size, i), after).sum() for i, w in list(enumerate(seen))[::7]}
     assert {1, 2} < {seen[w] for w in sums} and max(seen[w] for w in sums) > 1000
     assert max(sums.values()) <= 1 + 1e-9 and min(sums.values()) > 0.35
 
