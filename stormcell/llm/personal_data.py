@@ -21,13 +21,16 @@ from stormcell.llm.common import read_documents
 from stormcell.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
+# An email is a name, an at-sign and a domain.
+NAME = re.compile(r"[A-Za-z0-9._%+-]+(?=(@?))")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# An address starts where its digits do, so a long number is looked at once.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+NEEDED = {"ip": ".", "card": "", "phone": "+"}
 DIGIT = re.compile(r"[0-9]")
 # Where the network looks: every digit, at-sign and at-sign in words.
 TRIGGER = re.compile(r"[0-9@]+|[(\[]at[)\]]")
@@ -63,11 +66,22 @@ def valid(kind: str, found: str) -> bool:
     return 9 <= len(digits) <= 15 if kind == "phone" else True
 
 
+def email_spans(text: str) -> list[tuple[str, int, int]]:
+    """Emails from the left, none overlapping another; every run of name characters is read once."""
+    found, free = [], 0
+    for name in NAME.finditer(text):
+        domain = name[1] and name.end() > free and DOMAIN.match(text, name.end())
+        if domain:
+            found.append(("email", max(name.start(), free), domain.end()))
+            free = domain.end()
+    return found
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """The spans of the fixed patterns, by kind, then start."""
     numbers = DIGIT.search(text)
-    return [(k, *m.span()) for k in KINDS if (numbers or k == "email") and NEEDED[k] in text
-            for m in PATTERNS[k].finditer(text) if valid(k, m[0])]
+    emails = email_spans(text) if "@" in text else []
+    return emails + [(k, *m.span()) for k in KINDS[1:] if numbers and NEEDED[k] in text for m in PATTERNS[k].finditer(text) if valid(k, m[0])]
 
 
 def rewritten(kind: str, found: str, rng: random.Random) -> str:

@@ -21,8 +21,8 @@ HEX = r"[0-9a-f]{24,}"
 MIN_VALUE_CHARS = 6
 KINDS = ("assign", "access", "hex", "random")
 
-# A candidate has letters and digits.
-CANDIDATE = r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+# A candidate has letters and digits.  It can only start where its run of symbols does, so each run is looked at once.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 FALSE_DISCOVERIES = 0.001
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 # Encodings by the symbols they use, the narrowest first.
