@@ -254,3 +254,17 @@ def scan_archive_inventory(archives: DataFrame, members: DataFrame, listing: Dat
     return years.join(found, "archive_id").join(counts, "archive_id", "left").join(missing, "year", "left") \
         .select("archive_id", "name", years["year"], "readable", *map(count, ["members", "bytes", "unlisted", "resized"]),
                 F.coalesce("missing", F.lit(0)).alias("missing"))
+
+
+def folder_audit(found: DataFrame, raw: DataFrame) -> DataFrame:
+    """Files found in the year folders against the listed ones, side files included.
+
+    ``found`` has ``(year, path, bytes)``.  Files match by year and exact
+    name.  A listed file that is not there gives one row with its name.
+    """
+    listed = raw.select(nm.year_dir("path").alias("year"), F.col("filename").alias("name"), "length").filter("year IS NOT NULL") \
+        .groupBy("year", "name").agg(F.collect_set("length").alias("lengths"))
+    both = found.withColumn("name", F.substring_index("path", "/", -1)).join(listed, ["year", "name"], "full")
+    status = F.when(F.col("path").isNull(), "missing").when(F.col("lengths").isNull(), "unlisted") \
+        .when(F.array_contains("lengths", F.col("bytes")), "same").otherwise("resized")
+    return both.select("year", F.coalesce("path", "name").alias("path"), "bytes", status.alias("status"))

@@ -12,7 +12,9 @@ from stormcell.operators import scans as sc
 from stormcell.operators.content_tree import content_tree
 from stormcell.plans.sql_common import (GOOD_SCANS_CTE, VARIABLE_NAMES, bad_reason_sql, product_sql,
                                         radar_id_sql, scan_date_sql, scan_ts_sql, year_dir_sql)
+from stormcell.session import shared_dir
 from stormcell.sources.archives import archive_files, archive_members
+from stormcell.sources.scan_folders import list_folder, unpack_archives
 from stormcell.sources.stored import stored
 from stormcell.sources.tables import read_table
 
@@ -163,3 +165,13 @@ def scan_archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = read_table(spark, tables_dir, "scan_archives")
     return sc.scan_archive_inventory(archives, stored(archive_members(archives), "archive-members"),
                                      read_table(spark, tables_dir, "radar_scans"))
+
+
+def scan_folder_audit(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Scan archives unpacked into year folders, and the files there that are missing, resized or not listed.
+
+    Without a ``folder``, a new one is filled under the shared checkpoint folder.
+    """
+    folder = folder or shared_dir(spark, "scan-folders")
+    unpack_archives(read_table(spark, tables_dir, "scan_archives"), folder)
+    return sc.folder_audit(list_folder(spark, folder), _raw(spark, tables_dir))

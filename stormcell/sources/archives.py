@@ -102,6 +102,11 @@ def _listed(packed: bytes | None) -> tuple[list[tuple[str, int]], bool]:
         return [], False
 
 
+def readable(packed: bytes | None) -> bool:
+    """Whether an archive can be read to its end."""
+    return _listed(packed)[1]
+
+
 def archive_files(archives: DataFrame, key: str = "archive_id", content: str = "content") -> DataFrame:
     """``(key, path, length, content)`` per regular file in archives held as table rows; paths lose their first component.
 

@@ -41,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark names the files below it."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def list_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the sub-folders of ``path`` starting with ``prefix``."""
     if not path_exists(spark, path):
