@@ -30,11 +30,13 @@ def watched_locations(locations: DataFrame) -> DataFrame:
                 F.coalesce(F.col("radius_km"), F.lit(DEFAULT_RADIUS_KM)).alias("radius_km"))
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"lat_cell": lat_cell("latitude"), "lon_cell": lon_cell("longitude")})
+
+
 def detections(latest: DataFrame) -> DataFrame:
     """Latest rows that detect a tornado, placed in their grid cell."""
-    return latest.filter(F.col("tornado_detected") == 1) \
-        .select("day", "sensor", "probability", "latitude", "longitude",
-                lat_cell("latitude").alias("lat_cell"), lon_cell("longitude").alias("lon_cell"))
+    return _placed(latest.filter(F.col("tornado_detected") == 1).select("day", "sensor", "probability", "latitude", "longitude"))
 
 
 def build_side(dets: DataFrame, max_rows: int | None = None):
@@ -119,6 +121,32 @@ def proximity_alerts(latest: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def alert_coverage(latest: DataFrame, locations: DataFrame, sites: DataFrame) -> DataFrame:
+    """Whether each watched location was on alert, safe or unwatched on each day with a valid prediction.
+
+    ``reporting`` counts the stations in range that sent anything that day,
+    ``silent`` the listed ones in range that sent nothing.  A location that
+    no reporting station reaches is ``unknown``, not safe.
+    """
+    locs = watched_locations(locations)
+    reports = _placed(latest.select("day", "sensor", "latitude", "longitude", "tornado_detected"))
+    side = build_side(reports)
+    stations = _placed(sites.select("radar_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude")))
+    near = pairs_within(locs, stations).select("location_id", "radar_id")
+    none = F.lit(None).cast("long")
+    # One row per location and day, then one per report in range and one per listed station that was heard.
+    days = _location_days(locs.join(near.groupBy("location_id").agg(F.count("*").alias("near")), "location_id", "left")
+                          .select("location_id", "near"), latest.select("day").distinct())
+    grid = days.select("location_id", "day", "near", none.alias("flag"), none.alias("heard"))
+    reported = pairs_within(locs, reports, side).select("location_id", "day", none.alias("near"), F.col("tornado_detected").cast("long").alias("flag"), none.alias("heard"))
+    heard = near.join(side(latest.select("day", "sensor")), F.col("radar_id") == F.col("sensor")) \
+        .select("location_id", "day", none.alias("near"), none.alias("flag"), F.lit(1).cast("long").alias("heard"))
+    counts = grid.unionByName(reported).unionByName(heard).groupBy("location_id", "day").agg(
+        F.count("flag").alias("reporting"), (F.coalesce(F.max("near"), F.lit(0)) - F.count("heard")).alias("silent"), F.max("flag").alias("flag"))
+    status = F.when(F.col("flag") == 1, "alert").when(F.col("reporting") > 0, "safe").otherwise("unknown")
+    return counts.select("location_id", "day", "reporting", "silent", status.alias("status"))
+
+
 def alert_transitions(alerts: DataFrame) -> DataFrame:
     """Days on which a location's alert is raised or cleared, from its per-day alert states.
 

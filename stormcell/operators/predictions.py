@@ -146,3 +146,31 @@ def warning_verification(valid: DataFrame, catalog: DataFrame) -> DataFrame:
     share = lambda a, b: F.when(F.col(a) + F.col(b) > 0, F.col(a) / (F.col(a) + F.col(b)))
     return counts.select("*", share("hits", "misses").alias("hit_rate"),
                          share("false_alarms", "hits").alias("false_alarm_ratio"))
+
+
+def warning_lead_times(valid: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each catalogued tornado, when its station's predictions first showed it.
+
+    ``ahead``: the station's last prediction up to the start was a detection,
+    counted from the beginning of its unbroken series that day.  ``late``: the
+    first detection came after the start.  ``missed``: there was none;
+    ``silent``: the station sent nothing that day.  Leads are negative when late.
+    """
+    storms = catalog.filter(F.col("category") == "TOR").select("filename", "start_time", "ef_number").distinct() \
+        .withColumns({"sensor": radar_id(F.substring_index("filename", "/", -1)), "day": F.to_date("start_time")}).filter("sensor IS NOT NULL")
+    best = F.min(F.struct(-F.col("probability"), "scan_id", -F.col("tornado_detected")))
+    told = valid.join(storms.select("sensor", "day").distinct(), ["sensor", "day"], "left_semi") \
+        .groupBy("sensor", "day", "ts").agg((-best["col3"] == 1).alias("detected"))
+    # A station's day holds at most one row a scan.
+    w = Window.partitionBy("sensor", "day").orderBy("ts")
+    begins = F.col("detected") & ~F.coalesce(F.lag("detected").over(w), F.lit(False))
+    told = told.withColumn("_begins", begins).withColumn("since", F.last(F.when(F.col("_begins"), F.col("ts")), ignorenulls=True).over(w))
+    before, after = F.col("ts") <= F.col("start_time"), F.col("ts") > F.col("start_time")
+    seen = storms.join(told, ["sensor", "day"], "left").groupBy("filename", "start_time", "ef_number", "sensor").agg(
+        F.count("ts").alias("reports"), F.max(F.when(before, F.struct("ts", "detected", "since"))).alias("last"),
+        F.min(F.when(after & F.col("detected"), F.col("ts"))).alias("next"))
+    outcome = F.when(F.col("reports") == 0, "silent").when(F.col("last.detected"), "ahead").when(F.col("next").isNotNull(), "late").otherwise("missed")
+    return seen.withColumn("outcome", outcome) \
+        .withColumn("detected_at", F.when(F.col("outcome") == "ahead", F.col("last.since")).when(F.col("outcome") == "late", F.col("next"))) \
+        .select("filename", "start_time", "ef_number", "sensor", "outcome", "detected_at",
+                ((F.unix_micros("start_time") - F.unix_micros("detected_at")) / 1e6).alias("lead_seconds"))

@@ -238,3 +238,60 @@ c AS (
 SELECT *, CASE WHEN hits + misses > 0 THEN hits / (hits + misses) END AS hit_rate,
        CASE WHEN hits + false_alarms > 0 THEN false_alarms / (hits + false_alarms) END AS false_alarm_ratio FROM c
 """
+
+
+def alert_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every watched location and day: on alert, safe, or out of reach of any station that reported."""
+    return al.alert_coverage(_latest(spark, tables_dir), read_table(spark, tables_dir, "watch_locations"),
+                             read_table(spark, tables_dir, "radar_sites"))
+
+
+ALERT_COVERAGE_SQL = "WITH " + ALERT_INPUTS_CTE + f""",
+reports AS (
+  SELECT l.location_id, t.day, count(*) AS reporting FROM locs l JOIN latest t
+    ON round_even({haversine_sql('l.lat', 'l.lon', 't.latitude', 't.longitude')}, 1) <= l.radius
+  GROUP BY l.location_id, t.day),
+near AS (
+  SELECT l.location_id, s.radar_id FROM locs l JOIN radar_sites s
+    ON round_even({haversine_sql('l.lat', 'l.lon', 's.lat', 's.lon')}, 1) <= l.radius),
+quiet AS (
+  SELECT n.location_id, d.day, count(*) AS silent FROM near n JOIN days d ON true
+  WHERE NOT EXISTS (SELECT 1 FROM latest t WHERE t.day = d.day AND t.sensor = n.radar_id)
+  GROUP BY n.location_id, d.day)
+SELECT a.location_id, a.day, coalesce(r.reporting, 0) AS reporting, coalesce(q.silent, 0) AS silent,
+       CASE WHEN a.alert THEN 'alert' WHEN r.reporting > 0 THEN 'safe' ELSE 'unknown' END AS status
+FROM alerts a LEFT JOIN reports r ON r.location_id = a.location_id AND r.day = a.day
+LEFT JOIN quiet q ON q.location_id = a.location_id AND q.day = a.day
+"""
+
+
+def warning_lead_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long before or after each catalogued tornado its station's predictions first showed it."""
+    return pr.warning_lead_times(_valid(spark, tables_dir), read_table(spark, tables_dir, "scan_catalog"))
+
+
+_STORM_NAME = "string_split(filename, '/')[-1]"
+WARNING_LEAD_TIMES_SQL = "WITH " + VALID_PREDICTIONS_CTE + f""",
+storm AS (
+  SELECT DISTINCT filename, start_time AT TIME ZONE 'UTC' AS start_time, ef_number, {radar_id_sql(_STORM_NAME)} AS sensor
+  FROM scan_catalog WHERE category = 'TOR' AND {radar_id_sql(_STORM_NAME)} IS NOT NULL),
+track AS (
+  SELECT sensor, day, ts, tornado_detected AS flag FROM valid
+  QUALIFY row_number() OVER (PARTITION BY sensor, ts ORDER BY probability DESC, scan_id, tornado_detected DESC) = 1),
+facts AS (
+  SELECT s.*,
+    (SELECT count(*) FROM track t WHERE t.sensor = s.sensor AND t.day = CAST(s.start_time AS DATE)) AS n,
+    (SELECT max(ts) FROM track t WHERE t.sensor = s.sensor AND t.day = CAST(s.start_time AS DATE) AND ts <= s.start_time AND flag = 1) AS last_hit,
+    (SELECT max(ts) FROM track t WHERE t.sensor = s.sensor AND t.day = CAST(s.start_time AS DATE) AND ts <= s.start_time AND flag = 0) AS last_clear,
+    (SELECT min(ts) FROM track t WHERE t.sensor = s.sensor AND t.day = CAST(s.start_time AS DATE) AND ts > s.start_time AND flag = 1) AS next_hit
+  FROM storm s),
+told AS (
+  SELECT *, CASE WHEN n = 0 THEN 'silent' WHEN last_hit > coalesce(last_clear, TIMESTAMP '1900-01-01') THEN 'ahead'
+                 WHEN next_hit IS NOT NULL THEN 'late' ELSE 'missed' END AS outcome FROM facts),
+dated AS (
+  SELECT *, CASE outcome WHEN 'late' THEN next_hit WHEN 'ahead' THEN (
+    SELECT min(ts) FROM track t WHERE t.sensor = f.sensor AND t.day = CAST(f.start_time AS DATE) AND flag = 1
+      AND ts > coalesce(f.last_clear, TIMESTAMP '1900-01-01')) END AS detected_at FROM told f)
+SELECT filename, start_time, ef_number, sensor, outcome, detected_at, (epoch_us(start_time) - epoch_us(detected_at)) / 1e6 AS lead_seconds
+FROM dated
+"""
