@@ -98,6 +98,13 @@ def production_row(versions: DataFrame) -> DataFrame:
         .filter(F.col("p").isNotNull()).select("p.*")
 
 
+def production_ap(versions: DataFrame) -> Column:
+    """The average precision of the version under the production alias; 0 without one."""
+    return versions.filter(F.col("stage") == PRODUCTION).agg(
+        F.max(F.struct("created_at", "version_id", "eval_ap")).alias("p")).select(
+        F.coalesce(F.col("p.eval_ap"), F.lit(0.0)).alias("production_ap")).scalar()
+
+
 def promote_champion(versions: DataFrame, day) -> DataFrame:
     """The best version evaluated on ``day`` and whether it strictly beats production.
 
@@ -113,9 +120,7 @@ def promote_champion(versions: DataFrame, day) -> DataFrame:
     top_ap = lv.agg(F.max("eval_ap").alias("_top")).scalar()
     best = lv.filter(F.col("eval_ap") == top_ap).agg(F.min(F.struct(
         "lname", "version_id", "name", "version", "run_id", "eval_ap")).alias("b"))
-    prod_ap = versions.filter(F.col("stage") == PRODUCTION).agg(
-        F.max(F.struct("created_at", "version_id", "eval_ap")).alias("p")).select(
-        F.coalesce(F.col("p.eval_ap"), F.lit(0.0)).alias("production_ap")).scalar()
+    prod_ap = production_ap(versions)
     return best.select(
         F.col("b.version_id").alias("version_id"), F.col("b.name").alias("name"),
         F.col("b.version").alias("version"), F.col("b.eval_ap").alias("eval_ap"),

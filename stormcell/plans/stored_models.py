@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormcell.functions.names import scan_timestamp
 from stormcell.functions.scoring import sigmoid
 from stormcell.operators import alerts as al
 from stormcell.operators import forecast as fc
 from stormcell.operators import predictions as pr
+from stormcell.operators import registry as rg
 from stormcell.operators import scans as sc
 from stormcell.operators import serving as sv
 from stormcell.operators import tensors as tn
@@ -97,3 +99,37 @@ def run_scans_to_alerts(spark: SparkSession, tables_dir: str, out_dir: str, vers
 def scans_to_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts of every watched location straight from the raw scans, scored by the newest usable version."""
     return run_scans_to_alerts(spark, tables_dir, shared_dir(spark, "scans-to-alerts"))[0]
+
+
+def in_production(scans: DataFrame, log: DataFrame) -> DataFrame:
+    """Add the ``version_id`` and ``run_id`` in production at each row's ``scan_ts``; NULL when none was.
+
+    Of several versions in production the one promoted last counts.  The
+    periods in production, one per registry row with that stage, are few and
+    go to every scan task as one list.
+    """
+    period = F.struct("stage_since", "version_id", "run_id", "recorded_at", "valid_to")
+    periods = rg.registry_history(log).filter(F.col("stage") == rg.PRODUCTION).agg(F.collect_list(period)).scalar()
+    holds = lambda p: (p["recorded_at"] <= F.col("scan_ts")) & (p["valid_to"].isNull() | (p["valid_to"] > F.col("scan_ts")))
+    return scans.withColumn("_periods", periods).withColumn("_p", F.array_max(F.filter("_periods", holds))) \
+        .withColumns({"version_id": F.col("_p.version_id"), "run_id": F.col("_p.run_id")}).drop("_periods", "_p")
+
+
+def production_forecast_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scan scored with the stored weights of the version that was in production when it was taken.
+
+    ``probability`` is NULL when no version was in production or its model
+    cannot be used; no other version stands in.
+    """
+    log = read_table(spark, tables_dir, "registry_log")
+    scans = channel_features(read_table(spark, tables_dir, "radar_scans")) \
+        .withColumn("scan_ts", scan_timestamp("filename")).filter("scan_ts IS NOT NULL")
+    models = sv.usable_models(log, read_table(spark, tables_dir, "run_models")).select("run_id", "bias", "weights").dropDuplicates(["run_id"])
+    return in_production(scans, log).join(models, "run_id", "left").select(
+        "filename", "scan_ts", "version_id", "run_id", F.when(F.col("weights").isNotNull(), sigmoid(sv.linear_logit())).alias("probability"))
+
+
+def unscored_by_reason(history: DataFrame) -> DataFrame:
+    """How many scans of a production forecast have no probability, by reason."""
+    reason = F.when(F.col("version_id").isNull(), "no_version").otherwise("no_usable_model")
+    return history.filter("probability IS NULL").groupBy(reason.alias("reason")).agg(F.count("*").alias("scans"))

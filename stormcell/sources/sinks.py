@@ -47,6 +47,13 @@ def full_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create an empty folder on the file system that holds ``path``."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.mkdirs(hpath):
+        raise OSError(f"could not create {path}")
+
+
 def list_dirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the sub-folders of ``path`` starting with ``prefix``."""
     if not path_exists(spark, path):
