@@ -2,10 +2,10 @@
 
 Keys and tokens that no pattern knows still look random.  For every long run
 of key characters the encoding is inferred from the symbols it uses; then its
-symbol counts, its changes between letters and digits and the correlation of
-its neighbours are compared with what ordinary names and numbers of that
-length would show.  The combined p-values pass a false-discovery control over
-the document.  Everything is a column expression.
+symbol counts, its share of common letters, its runs of digits and letters and
+the correlation of its neighbours are compared with what ordinary names and
+numbers of that length would show.  The combined p-values pass a
+false-discovery control over the document.  Everything is a column expression.
 """
 
 from __future__ import annotations
@@ -29,9 +29,16 @@ DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = [("[0-9a-f]+", DIGITS + "abcdef"), ("[0-9A-F]+", DIGITS + "ABCDEF"), ("[2-7A-Z]+=*", LOWER.upper() + "234567"),
              ("[0-9a-z]+", DIGITS + LOWER), ("[0-9A-Z]+", DIGITS + LOWER.upper())]
 BASE64 = LOWER.upper() + LOWER + DIGITS + "+/-_"
-# What ordinary names with numbers show: how often two of their symbols agree, how often letters and
-# digits take turns, and how neighbours correlate.
-ORDINARY_AGREEMENT, ORDINARY_TURNS, ORDINARY_CORRELATION = 0.05, 0.12, 0.5
+# The letters that words use most, and a new run: digits after letters or the reverse, or a capital after a small letter.
+COMMON_LETTERS = "etaoinsr"
+NEW_RUN = "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])"
+# What ordinary names with numbers show: how often two of their symbols agree, how many of their letters
+# are common ones, how often a run starts, and how neighbours correlate.
+ORDINARY_AGREEMENT, ORDINARY_COMMON, ORDINARY_RUNS, ORDINARY_CORRELATION = 0.05, 0.62, 0.12, 0.5
+# Weights of the four tests by how well they tell keys from names, and the mean and deviation of the
+# weighted sum over 30,000 names put together from program identifiers and numbers.
+WEIGHTS = {"symbols": 0.25, "common": 1.0, "runs": 1.25, "serial": 0.25}
+ORDINARY_MEAN, ORDINARY_DEVIATION = 1.18, 1.86
 
 SPAN = "struct<kind: string, start: int, end: int>"
 
@@ -69,8 +76,11 @@ def ordinary_share(token: Column) -> Column:
         excess = F.greatest(k * ORDINARY_AGREEMENT - 1, F.lit(0.5))
         squares = F.aggregate(F.split(symbols, ""), F.lit(0.0), lambda s, c: s + F.pow(n - F.length(F.replace(token, c, F.lit(""))), F.lit(2.0)))
         chi = (k / n * squares - n - (k - 1) - n * excess) / F.sqrt(2 * (k - 1) + 4 * n * excess)
-        turns = (F.length(F.regexp_replace(token, "(?<=[0-9])(?=[^0-9])|(?<=[^0-9])(?=[0-9])", " ")) - n).cast("double")
-        runs = (ORDINARY_TURNS * n - turns) / F.sqrt(n * ORDINARY_TURNS * (1 - ORDINARY_TURNS))
+        letters = F.length(F.regexp_replace(token, "[^A-Za-z]", "")).cast("double")
+        found = F.length(F.regexp_replace(token, f"(?i)[^{COMMON_LETTERS}]", ""))
+        common = (found - ORDINARY_COMMON * letters) / F.sqrt(letters * ORDINARY_COMMON * (1 - ORDINARY_COMMON))
+        starts = F.length(F.regexp_replace(token, NEW_RUN, " ")) - n
+        runs = (ORDINARY_RUNS * n - starts) / F.sqrt(n * ORDINARY_RUNS * (1 - ORDINARY_RUNS))
 
         def correlation(v: Column) -> Column:
             mean = F.aggregate(v, F.lit(0.0), lambda s, a: s + a) / n
@@ -79,7 +89,8 @@ def ordinary_share(token: Column) -> Column:
 
         values = F.transform(F.split(token, ""), lambda c: F.instr(symbols, c).cast("double"))
         serial = (F.abs(let(values, correlation)) - ORDINARY_CORRELATION) * F.sqrt(n)
-        return normal_share((chi + runs + serial) / 3 ** 0.5)
+        total = WEIGHTS["symbols"] * chi + WEIGHTS["common"] * common + WEIGHTS["runs"] * runs + WEIGHTS["serial"] * serial
+        return normal_share((total - ORDINARY_MEAN) / ORDINARY_DEVIATION)
 
     return let(F.struct(token.alias("token"), alphabet.alias("symbols")), battery)
 
