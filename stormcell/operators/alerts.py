@@ -165,23 +165,31 @@ def alert_transitions(alerts: DataFrame) -> DataFrame:
     return marked.filter(F.col("change").isNotNull())
 
 
-def _top_k(pairs: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("location_id", "day").orderBy("distance_km", "sensor")
-    return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-
-
 def nearest_detections(latest: DataFrame, locations: DataFrame, k: int = 10) -> DataFrame:
     """For each location and day, the ``k`` closest detections, whatever the radius.
 
-    A day holds at most one latest row per station, so its detections are
-    bounded by the station list; each location is compared with all of them,
-    and every input partition keeps its ``k`` best before the shuffle.
+    A day holds at most one latest row per station, so its detections fit one
+    array.  Each location takes its distance from every station once and ranks
+    each day's detections in place: only the locations themselves are
+    shuffled, so that rows of one id meet.
     """
     dets = detections(latest)
-    days = _location_days(watched_locations(locations), dets.select("day").distinct())
-    pairs = days.join(build_side(dets)(dets), "day") \
-        .withColumn("distance_km", rounded_km(haversine_km("loc_lat", "loc_lon", "latitude", "longitude")))
-    return _top_k(pairs, k).select("location_id", "day", F.col("rank").cast("int"), "sensor", "distance_km", "probability")
+    stations = dets.select("latitude", "longitude").distinct().agg(F.sort_array(F.collect_list(F.struct("latitude", "longitude"))).alias("_stations"))
+    numbered = stations.select(F.posexplode("_stations").alias("_station", "_at")).select("_station", "_at.*")
+    same_place = dets["latitude"].eqNullSafe(numbered["latitude"]) & dets["longitude"].eqNullSafe(numbered["longitude"])
+    by_day = dets.join(numbered, same_place).groupBy("day").agg(F.collect_list(F.struct("_station", "sensor", "probability")).alias("_found"))
+    # A fixed number of partitions: small as they are, the locations carry most of the work.
+    partitions = int(latest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distance = lambda place, station: rounded_km(haversine_km(place["loc_lat"], place["loc_lon"], station["latitude"], station["longitude"]))
+    places = watched_locations(locations).repartition(partitions, "location_id") \
+        .groupBy("location_id").agg(F.collect_list(F.struct("loc_lat", "loc_lon")).alias("_places")) \
+        .withColumn("_stations", stations.scalar()) \
+        .select("location_id", F.transform("_places", lambda place: F.transform("_stations", lambda station: distance(place, station))).alias("_km"))
+    ranked = F.sort_array(F.flatten(F.transform("_km", lambda km: F.transform("_found", lambda found: F.struct(
+        F.get(km, found["_station"]).alias("distance_km"), found["sensor"].alias("sensor"), found["probability"].alias("probability"))))))
+    return _location_days(places, dets.select("day").distinct()).join(build_side(dets)(by_day), "day") \
+        .select("location_id", "day", F.posexplode(F.slice(ranked, 1, k)).alias("rank", "_near")) \
+        .select("location_id", "day", (F.col("rank") + 1).alias("rank"), "_near.sensor", "_near.distance_km", "_near.probability")
 
 
 def distance_ranking(latest: DataFrame, lat: float = DEFAULT_POINT[0], lon: float = DEFAULT_POINT[1]) -> DataFrame:

@@ -41,3 +41,12 @@ def test_only_detections_are_broadcast(spark, data_root):
     for line in _plan(df).splitlines():
         if "BroadcastHashJoin" in line and "Inner" in line:
             assert "BuildRight" in line, line
+
+
+def test_nearest_detections_shuffle_locations_only(spark, data_root):
+    latest, locs = _inputs(spark, os.path.join(data_root, "sf0.01"))
+    near = al.nearest_detections(latest, locs)
+    assert not [line for line in _plan(near).splitlines() if "hashpartitioning(location_id" in line and "day" in line]
+    # Rows of one id are ranked together.
+    twice = al.nearest_detections(latest, locs.unionByName(locs))
+    assert twice.count() == twice.select("location_id", "day", "rank").distinct().count() and twice.agg({"rank": "max"}).first()[0] == 10
