@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from stormcell.operators import alerts as al
 from stormcell.operators import predictions as pr
 from stormcell.sources import sinks
+from stormcell.streaming.state import kept_state
 
 
 def _source(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
@@ -26,10 +27,11 @@ def _source(spark: SparkSession, source_dir: str, schema: StructType, files_per_
     return reader.parquet(source_dir)
 
 
-def _start(stream_writer, checkpoint: str, available_now: bool, wait: bool) -> StreamingQuery:
+def _start(spark: SparkSession, stream_writer, checkpoint: str, available_now: bool, wait: bool) -> StreamingQuery:
     w = stream_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    q = w.start()
+    with kept_state(spark):
+        q = w.start()
     if wait and available_now:
         q.awaitTermination()
     return q
@@ -44,7 +46,7 @@ def start_violation_counts(spark: SparkSession, source_dir: str, schema: StructT
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(pr.prediction_violations(batch), f"{out_dir}/violations", batch_id)
 
-    return _start(rows.writeStream.foreachBatch(handle), checkpoint, available_now, wait)
+    return _start(spark, rows.writeStream.foreachBatch(handle), checkpoint, available_now, wait)
 
 
 def _state_changes(spark, source_dir, schema, files_per_batch) -> DataFrame:
@@ -52,9 +54,11 @@ def _state_changes(spark, source_dir, schema, files_per_batch) -> DataFrame:
     return pr.latest_per_station(pr.valid_predictions(rows))
 
 
-def _write_state(changes: DataFrame, out_dir: str, batch_id: int) -> None:
-    changes.write.mode("errorifexists").partitionBy("day") \
-        .parquet(f"{out_dir}/state/batch_id={int(batch_id)}/attempt={sinks.new_version_id()}")
+def _write_state(changes: DataFrame, out_dir: str, batch_id: int) -> str:
+    """Store a batch's states, one file a day (a day holds at most one state per station), and return their folder."""
+    folder = f"{out_dir}/state/batch_id={int(batch_id)}/attempt={sinks.new_version_id()}"
+    changes.repartition("day").write.mode("errorifexists").partitionBy("day").parquet(folder)
+    return folder
 
 
 def start_station_state(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str,
@@ -66,7 +70,7 @@ def start_station_state(spark: SparkSession, source_dir: str, schema: StructType
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_state(batch, out_dir, batch_id)
 
-    return _start(changes.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now, wait)
+    return _start(spark, changes.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now, wait)
 
 
 def read_station_state(spark: SparkSession, out_dir: str, days: DataFrame | None = None) -> DataFrame:
@@ -108,7 +112,7 @@ def start_alerts(spark: SparkSession, source_dir: str, schema: StructType, locat
         finally:
             days.unpersist()
 
-    return _start(changes.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now, wait)
+    return _start(spark, changes.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now, wait)
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

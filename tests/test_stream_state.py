@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from stormcell.streaming import alert_changes
+from stormcell.streaming import alert_changes, station_state
 from test_streaming import PREDICTIONS, UTC
 
 
@@ -38,3 +38,13 @@ def test_alert_changes_keep_state_in_few_partitions(many_partitions, scratch):
     got = {(r.location_id, r.day.day, r.change) for r in alert_changes.read_alert_changes(spark, f"{scratch}/out").collect()}
     assert got == {(k, day, "raised") for k in (1, None) for day in (1, 2)}
     assert max(state_partitions(f"{scratch}/ckpt/{name}") for name in ("detections", "changes")) <= 24
+
+
+def test_station_state_keeps_one_file_a_day(many_partitions, scratch):
+    spark = many_partitions
+    schema = arriving(spark, f"{scratch}/in")
+    station_state.start_station_state(spark, f"{scratch}/in", schema, f"{scratch}/out", f"{scratch}/ckpt")
+    state = station_state.read_station_state(spark, f"{scratch}/out")
+    assert state.count() == 24 and state_partitions(f"{scratch}/ckpt") <= 24
+    files = [f for _, _, names in os.walk(f"{scratch}/out/state") for f in names if f.endswith(".parquet")]
+    assert len(files) == 2
