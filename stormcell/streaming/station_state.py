@@ -96,21 +96,17 @@ def start_alerts(spark: SparkSession, source_dir: str, schema: StructType, locat
                   "status_sensor", "nearest_sensor"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_state(batch, out_dir, batch_id)
-        days = batch.select("day").distinct().persist()
-        try:
-            state = read_station_state(batch.sparkSession, out_dir, days)
-            fresh = al.proximity_alerts(state, locations)
-            alerts_path = f"{out_dir}/alerts"
-            if sinks.path_exists(batch.sparkSession, alerts_path):
-                prior = sinks.read_batches(batch.sparkSession, alerts_path) \
-                    .filter(F.col("batch_id") < F.lit(int(batch_id))).join(F.broadcast(days), "day", "left_semi")
-                current = sinks.latest_per_key(prior, ["location_id", "day"]).select(*alert_cols)
-                cond = [fresh[c].eqNullSafe(current[c]) for c in alert_cols]
-                fresh = fresh.join(current, cond, "left_anti")
-            sinks.write_batch(fresh.select(*alert_cols), alerts_path, batch_id)
-        finally:
-            days.unpersist()
+        # Reading ``batch`` again would run the aggregation again, and its session lacks adaptive execution.
+        days = spark.read.schema(batch.schema).parquet(_write_state(batch, out_dir, batch_id)).select("day").distinct()
+        fresh = al.proximity_alerts(read_station_state(spark, out_dir, days), locations)
+        alerts_path = f"{out_dir}/alerts"
+        if sinks.path_exists(spark, alerts_path):
+            prior = sinks.read_batches(spark, alerts_path) \
+                .filter(F.col("batch_id") < F.lit(int(batch_id))).join(F.broadcast(days), "day", "left_semi")
+            current = sinks.latest_per_key(prior, ["location_id", "day"]).select(*alert_cols)
+            cond = [fresh[c].eqNullSafe(current[c]) for c in alert_cols]
+            fresh = fresh.join(current, cond, "left_anti")
+        sinks.write_batch(fresh.select(*alert_cols), alerts_path, batch_id)
 
     return _start(spark, changes.writeStream.outputMode("update").foreachBatch(handle), checkpoint, available_now, wait)
 
