@@ -1,5 +1,6 @@
 """Detection joins: broadcast within the checked bound, sort-merge beyond it, same results."""
 
+import datetime
 import os
 
 from compare import diff_frames
@@ -43,10 +44,14 @@ def test_only_detections_are_broadcast(spark, data_root):
             assert "BuildRight" in line, line
 
 
-def test_nearest_detections_shuffle_locations_only(spark, data_root):
-    latest, locs = _inputs(spark, os.path.join(data_root, "sf0.01"))
+def test_nearest_detections_shuffle_locations_only(spark):
+    stations = [(datetime.date(2021, 5, day), f"K{k:03}", 1, 0.5, 35.0, -97.0 + k / 10) for day in (1, 2) for k in range(12)]
+    latest = spark.createDataFrame(stations, "day date, sensor string, tornado_detected long, probability double, latitude double, longitude double")
+    locs = spark.createDataFrame([(1, 35.0, -97.0, 50.0), (1, 35.0, -97.0, 50.0), (None, 35.0, -95.9, None)],
+                                 "location_id long, lat double, lon double, radius_km double")
     near = al.nearest_detections(latest, locs)
     assert not [line for line in _plan(near).splitlines() if "hashpartitioning(location_id" in line and "day" in line]
     # Rows of one id are ranked together.
-    twice = al.nearest_detections(latest, locs.unionByName(locs))
-    assert twice.count() == twice.select("location_id", "day", "rank").distinct().count() and twice.agg({"rank": "max"}).first()[0] == 10
+    got = {(r.location_id, r.day.day, r.rank): r.sensor for r in near.collect()}
+    want = {1: [f"K{k // 2:03}" for k in range(10)], None: [f"K{k:03}" for k in range(11, 1, -1)]}
+    assert near.count() == 40 and got == {(i, day, n + 1): s for i, names in want.items() for day in (1, 2) for n, s in enumerate(names)}
