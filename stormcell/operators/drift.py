@@ -15,9 +15,10 @@ def scan_roles(features: DataFrame, versions: DataFrame, splits: DataFrame) -> D
     """``(version_id, features, learned)`` for each scan a version trained on (true) or that its run never saw (false).
 
     Scans that the run held back for validation or testing are neither.  The
-    registry is a short list that every scan task expands.
+    registry is a short list that every scan task expands, and of the splits
+    only those of its runs are read on.
     """
-    seen = splits.groupBy("run_id", "filename").agg(F.max(F.col("split") == "train").alias("learned"))
+    seen = splits.join(F.broadcast(versions.select("run_id")), "run_id", "left_semi").groupBy("run_id", "filename").agg(F.max(F.col("split") == "train").alias("learned"))
     listed = versions.agg(F.collect_list(F.struct("version_id", "run_id"))).scalar()
     return features.withColumn("_v", F.explode(listed)).select("filename", "features", "_v.version_id", "_v.run_id") \
         .join(seen, ["run_id", "filename"], "left").filter("learned IS NULL OR learned") \

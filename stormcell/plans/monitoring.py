@@ -30,7 +30,9 @@ def run_input_drift(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, li
                     .select(F.col("lname").alias("name"), "version_id", "run_id"), "latest-versions")
     known = latest.join(splits.select("run_id"), "run_id", "left_semi")
     unknown = sorted(r["name"] for r in latest.join(known, "version_id", "left_anti").collect())
-    return dr.input_drift(channel_features(read_table(spark, tables_dir, "radar_scans")), known, splits), unknown
+    # Stored, since exploding computed features moves a filter on them down to the raw scans, which repeats their whole computation.
+    features = stored(channel_features(read_table(spark, tables_dir, "radar_scans")), "channel-features")
+    return dr.input_drift(features, known, splits), unknown
 
 
 def input_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

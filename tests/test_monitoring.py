@@ -4,6 +4,7 @@ import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stormcell.plans import monitoring
 from stormcell.plans.stored_models import channel_features
@@ -41,6 +42,14 @@ def test_drift_is_the_largest_gap_between_shares(spark, request, tables):
     assert unknown == sorted(n for n, v in latest.items() if v[2] not in splits)
 
 
+def test_drift_reads_finished_features(spark, sf001, monkeypatch):
+    given = []
+    monkeypatch.setattr(monitoring.dr, "input_drift", lambda features, *_: given.append(features))
+    monitoring.run_input_drift(spark, sf001)
+    plan = given[0].select(F.posexplode("features"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "features" in plan and "dbz" not in plan
+
+
 def auc(pairs):
     wins = [(p > q) + (p == q) / 2 for p, y in pairs if y == 1 for q, x in pairs if x == 0]
     return sum(wins) / len(wins)
