@@ -36,23 +36,28 @@ def channel_features(raw: DataFrame) -> DataFrame:
 def run_stored_model_scores(spark: SparkSession, tables_dir: str, store: str) -> dict:
     """Append to ``store`` the probability of every usable scan under every registered version that it lacks.
 
-    Only scans with a missing version are preprocessed again.  Returns how
-    many rows were reused and new, and the versions without a usable model.
+    Only scans with a missing version are preprocessed again, unless these are
+    too many to pick them out without a shuffle of all arrays.  Returns how many
+    rows were reused and new, and the versions without a usable model.
     """
     raw, models = read_table(spark, tables_dir, "radar_scans"), usable_models(spark, tables_dir)
     unusable = read_table(spark, tables_dir, "model_versions").join(models, "version_id", "left_anti").select("version_id")
-    # The result holds each scan under each version; the registry is a short list that every scan task expands.
-    registered = models.agg(F.collect_list("version_id")).scalar()
-    wanted = sc.good_scans(raw).select("filename").distinct().select("filename", F.explode(registered).alias("version_id"))
+    # The registry is a short list: a scan carries its missing versions as one array.
+    wanted = sc.good_scans(raw).select("filename").distinct().withColumn("missing", models.agg(F.collect_list("version_id")).scalar())
     old = sinks.read_if_exists(spark, store)
     if old is not None:
-        wanted = wanted.join(old.select("version_id", "filename"), ["version_id", "filename"], "left_anti")
-    wanted = stored(wanted, "missing-scores")
-    counts = {"reused": 0 if old is None else old.count(), "new": wanted.count(),
+        held = old.groupBy("filename").agg(F.collect_set("version_id").alias("_held"))
+        lacks = F.filter("missing", lambda v: ~F.array_contains(F.coalesce("_held", F.array().cast("array<bigint>")), v))
+        wanted = wanted.join(held, "filename", "left").select("filename", lacks.alias("missing"))
+    wanted = stored(wanted.filter(F.size("missing") > 0), "missing-scores")
+    counts = {"reused": 0 if old is None else old.count(), "new": wanted.agg(F.coalesce(F.sum(F.size("missing")), F.lit(0))).first()[0],
               "unusable": sorted(r["version_id"] for r in unusable.collect())}
     if counts["new"] or old is None:
-        features = channel_features(raw.join(wanted.select("filename").distinct(), "filename", "left_semi"))
-        sinks.append(features.join(wanted, "filename").join(models, "version_id")
+        if old is not None and wanted.count() <= sc.MAX_BROADCAST_COPIES:
+            raw = raw.join(F.broadcast(wanted.select("filename")), "filename", "left_semi")
+        # Stored, so that only the features and never the arrays they come from are shuffled and sorted.
+        features = stored(channel_features(raw), "channel-features")
+        sinks.append(features.join(wanted, "filename").withColumn("version_id", F.explode("missing")).join(F.broadcast(models), "version_id")
                      .select("version_id", "filename", "run_id", sigmoid(sv.linear_logit()).alias("probability")), store)
     return counts
 

@@ -33,6 +33,18 @@ def test_store_holds_every_usable_pair_once(spark, sf001, scratch):
     assert (again["reused"], again["new"]) == (len(want), 0) and spark.read.parquet(store).count() == len(want)
 
 
+def test_partly_filled_store_gets_what_it_lacks(spark, sf001, scratch, monkeypatch):
+    want = stored_models.score_stored_models(spark, sf001).toPandas()
+    want["held"] = (want.version_id == want.version_id.min()) | want.filename.str.contains("_2104")
+    spark.createDataFrame(want[want.held].drop(columns="held")).write.parquet(f"{scratch}/scores")
+    plans, append = [], stored_models.sinks.append
+    monkeypatch.setattr(stored_models.sinks, "append", lambda df, path: (plans.append(df._jdf.queryExecution().executedPlan().toString()), append(df, path)))
+    counts = stored_models.run_stored_model_scores(spark, sf001, f"{scratch}/scores")
+    assert (counts["reused"], counts["new"]) == (want.held.sum(), (~want.held).sum()) and 0 < want.held.sum() < len(want)
+    assert diff_frames(spark.read.parquet(f"{scratch}/scores").toPandas(), want.drop(columns="held")) is None
+    assert "features" in plans[0] and "dbz" not in plans[0]  # no scan is shuffled with its arrays
+
+
 def test_alerts_from_scans(spark, sf001, scratch):
     alerts, counts = stored_models.run_scans_to_alerts(spark, sf001, scratch)
     places = pd.read_parquet(f"{sf001}/watch_locations.parquet").dropna(subset=["lat", "lon"])
