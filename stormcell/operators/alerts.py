@@ -95,30 +95,31 @@ def proximity_alerts(latest: DataFrame, locations: DataFrame) -> DataFrame:
     ``status_sensor`` the smallest in-range station or ``NONE`` and
     ``nearest_sensor`` the nearest in-range station (ties: smallest).
 
-    Grid rows and in-range pairs are unioned and reduced in one aggregation,
-    which costs one shuffle instead of an aggregation plus a join.
+    Only locations and in-range pairs are shuffled and sorted.  A location's
+    days without a detection in range, most of the result, are added last and
+    in place.
     """
     locs = watched_locations(locations)
-    dets = detections(latest)
-    grid = _location_days(locs.select("location_id"), _days_of(latest)) \
-        .select("location_id", "day", "max_probability",
-                F.lit(None).cast("double").alias("distance_km"), F.lit(None).cast("string").alias("sensor"))
-    pairs = pairs_within(locs, dets).select(
-        "location_id", "day", F.lit(None).cast("double").alias("max_probability"), "distance_km", "sensor")
-    agg = grid.unionByName(pairs).groupBy("location_id", "day").agg(
-        F.count("distance_km").alias("stations_in_range"),
-        F.min("distance_km").alias("closest_km"),
-        F.max("max_probability").alias("max_probability"),
-        F.min("sensor").alias("_min_sensor"),
-        F.min(F.when(F.col("distance_km").isNotNull(), F.struct("distance_km", "sensor"))).alias("_nearest"),
-    )
-    return agg.select(
-        "location_id", "day",
-        (F.col("stations_in_range") > 0).alias("alert"),
-        "stations_in_range", "closest_km", "max_probability",
-        F.coalesce("_min_sensor", F.lit("NONE")).alias("status_sensor"),
-        F.col("_nearest.sensor").alias("nearest_sensor"),
-    )
+    pairs = pairs_within(locs, detections(latest)).select("location_id", "day", "distance_km", "sensor")
+    # One row without a day keeps each location.  A fixed number of partitions: small as they are, all days come from them.
+    partitions = int(latest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = pairs.unionByName(locs.select("location_id"), allowMissingColumns=True).repartition(partitions, "location_id") \
+        .groupBy("location_id", "day").agg(
+            F.count("distance_km").alias("stations_in_range"), F.min("distance_km").alias("closest_km"),
+            F.coalesce(F.min("sensor"), F.lit("NONE")).alias("status_sensor"),
+            F.min(F.struct("distance_km", "sensor"))["sensor"].alias("nearest_sensor"))
+    state = F.struct(*near.columns[1:])
+    found = near.groupBy("location_id").agg(F.collect_list(F.when(F.col("day").isNotNull(), state)).alias("_found"))
+    days = _days_of(latest)
+    quiet = F.array_except(days.agg(F.collect_list("day")).scalar(), F.transform("_found", lambda s: s["day"]))
+    safe = F.transform("_quiet", lambda day: F.struct(
+        day.alias("day"), F.lit(0).cast("long").alias("stations_in_range"), F.lit(None).cast("double").alias("closest_km"),
+        F.lit("NONE").alias("status_sensor"), F.lit(None).cast("string").alias("nearest_sensor")))
+    return found.withColumn("_quiet", quiet) \
+        .select("location_id", F.explode(F.concat("_found", safe)).alias("_s")).select("location_id", "_s.*") \
+        .join(F.broadcast(days), "day") \
+        .select("location_id", "day", (F.col("stations_in_range") > 0).alias("alert"), "stations_in_range", "closest_km",
+                "max_probability", "status_sensor", "nearest_sensor")
 
 
 def alert_coverage(latest: DataFrame, locations: DataFrame, sites: DataFrame) -> DataFrame:

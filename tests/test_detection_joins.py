@@ -44,6 +44,20 @@ def test_only_detections_are_broadcast(spark, data_root):
             assert "BuildRight" in line, line
 
 
+def test_alert_days_are_added_in_place(spark):
+    first, second = datetime.date(2021, 5, 1), datetime.date(2021, 5, 2)
+    latest = spark.createDataFrame([(first, "KB", 1, 0.9, 35.0, -97.0), (first, "KA", 1, 0.7, 35.0, -97.2), (second, "KB", 0, 0.2, 35.0, -97.0)],
+                                   "day date, sensor string, tornado_detected long, probability double, latitude double, longitude double")
+    locs = spark.createDataFrame([(1, 35.0, -97.0, 50.0), (1, 35.0, -97.0, 50.0), (None, 35.0, -97.0, 5.0), (2, 10.0, 10.0, None), (3, None, 1.0, None)],
+                                 "location_id long, lat double, lon double, radius_km double")
+    alerts = al.proximity_alerts(latest, locs)
+    assert not [line for line in _plan(alerts).splitlines() if "hashpartitioning(location_id" in line and "day" in line]
+    got = {(r.location_id, r.day): (r.alert, r.stations_in_range, r.max_probability, r.status_sensor, r.nearest_sensor) for r in alerts.collect()}
+    assert alerts.count() == 6 and got == {
+        (1, first): (True, 4, 0.9, "KA", "KB"), (None, first): (True, 1, 0.9, "KB", "KB"), (2, first): (False, 0, 0.9, "NONE", None),
+        **{(k, second): (False, 0, 0.0, "NONE", None) for k in (1, None, 2)}}
+
+
 def test_nearest_detections_shuffle_locations_only(spark):
     stations = [(datetime.date(2021, 5, day), f"K{k:03}", 1, 0.5, 35.0, -97.0 + k / 10) for day in (1, 2) for k in range(12)]
     latest = spark.createDataFrame(stations, "day date, sensor string, tornado_detected long, probability double, latitude double, longitude double")
