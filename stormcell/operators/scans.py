@@ -109,21 +109,27 @@ def quarantined_scans(raw: DataFrame) -> DataFrame:
                     F.when(F.col("reason") == "length_mismatch", _first_mismatch()).alias("variable"))
 
 
+def beside_scans(names: DataFrame) -> DataFrame:
+    """Stored file names as they should be joined with scans.
+
+    The names are counted: within ``MAX_BROADCAST_COPIES`` they are
+    broadcast, so the scans, arrays and all, stream through the join without
+    a shuffle whatever size the planner estimates for the names; beyond it
+    the join shuffles by file name.
+    """
+    return F.broadcast(names) if names.count() <= MAX_BROADCAST_COPIES else names
+
+
 def good_scans(raw: DataFrame) -> DataFrame:
     """Usable scan rows, one per file name.
 
     A file copied under a second directory keeps the copy with the smallest
-    path.  Only the (filename, path) keys are aggregated to find copies.  The
-    set of copied names is kept and counted: within
-    ``MAX_BROADCAST_COPIES`` it is broadcast, so the scans, arrays and all,
-    stream through the join without a shuffle whatever size the planner
-    estimates for the set; beyond it the join shuffles by file name.
+    path.  Only the (filename, path) keys are aggregated to find copies.
     """
     good = scan_files(raw).filter(bad_reason().isNull())
     dup = stored(good.groupBy("filename").agg(F.count("*").alias("_copies"), F.min("path").alias("_keep"))
                  .filter(F.col("_copies") > 1).select("filename", "_keep"), "copied-names")
-    side = F.broadcast(dup) if dup.count() <= MAX_BROADCAST_COPIES else dup
-    return good.join(side, "filename", "left") \
+    return good.join(beside_scans(dup), "filename", "left") \
         .filter(F.col("_keep").isNull() | (F.col("path") == F.col("_keep"))).drop("_keep")
 
 

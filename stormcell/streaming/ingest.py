@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from stormcell.functions import names as nm
 from stormcell.operators import scans as sc
 from stormcell.sources import sinks
+from stormcell.sources.stored import stored
 
 
 def start_ingest(spark: SparkSession, source_dir: str, schema: StructType, out_dir: str, checkpoint: str,
@@ -40,8 +41,8 @@ def start_ingest(spark: SparkSession, source_dir: str, schema: StructType, out_d
                 date = nm.scan_date("filename").alias("scan_date")
                 dates = [r["scan_date"] for r in fresh.select(date).distinct().collect()]  # at most one per calendar day
                 best = sinks.read_dates(spark, scans_path, "filename string, path string, scan_date date", dates) \
-                    .groupBy("filename").agg(F.min("path").alias("_best"))
-                fresh = fresh.join(best, "filename", "left").filter("_best IS NULL OR path < _best").drop("_best")
+                    .join(fresh.select("filename"), "filename", "left_semi").groupBy("filename").agg(F.min("path").alias("_best"))
+                fresh = fresh.join(sc.beside_scans(stored(best, "known-scans")), "filename", "left").filter("_best IS NULL OR path < _best").drop("_best")
             sinks.append(sc.preprocess_scans(fresh, "path"), scans_path, "scan_date")
         finally:
             batch.unpersist()
@@ -55,10 +56,14 @@ def start_ingest(spark: SparkSession, source_dir: str, schema: StructType, out_d
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The stored preprocessed scans, one row per file name."""
-    stored = spark.read.parquet(f"{out_dir}/scans").withColumn("scan_date", F.col("scan_date").cast("date"))
-    best = stored.groupBy("filename").agg(F.min("path").alias("path"))
-    return stored.join(best, ["filename", "path"], "left_semi").select(*sc.SCAN_COLUMNS)
+    """The stored preprocessed scans, one row per file name.
+
+    Only names stored under several paths are joined with the scans.
+    """
+    scans = spark.read.parquet(f"{out_dir}/scans").withColumn("scan_date", F.col("scan_date").cast("date"))
+    replaced = scans.groupBy("filename").agg(F.min("path").alias("_best"), F.max("path").alias("_last")).filter("_best < _last").drop("_last")
+    return scans.join(sc.beside_scans(stored(replaced, "replaced-scans")), "filename", "left") \
+        .filter("_best IS NULL OR path = _best").select(*sc.SCAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

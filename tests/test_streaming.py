@@ -73,6 +73,18 @@ def test_ingest_keeps_the_smallest_usable_copy_in_any_order(spark, scratch):
         assert diff_frames(ingest.read_ingested(spark, f"{work}/out").toPandas(), want) is None
 
 
+def test_ingested_scans_are_read_where_they_are(spark, scratch):
+    spark.createDataFrame([scan(f"/data/{d}/2021/{n}.nc", 1.0) for d, n in ("ax", "bx", "ay")], SCANS).write.parquet(f"{scratch}/in")
+    ingest.start_ingest(spark, f"{scratch}/in", spark.read.parquet(f"{scratch}/in").schema, f"{scratch}/out", f"{scratch}/ckpt")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many names for the planner
+    try:
+        found = ingest.read_ingested(spark, f"{scratch}/out")
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString() and found.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_merging_rewrites_only_the_dates_it_adds_to(spark, scratch):
     rows = lambda *r: spark.createDataFrame([(k, v, None if d is None else datetime.date(2021, 5, d)) for k, v, d in r], "key string, value int, scan_date date")
     path = f"{scratch}/store"
