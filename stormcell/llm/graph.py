@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from stormcell.sources.stored import stored
 
 
-def _state(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every larger end of ``links`` has one link only and is no other link's smaller end."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("low")).filter("ups > 1 OR ups = 1 AND low = 0").isEmpty()
 
 
 def components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links (a, b)``; a component is named by its smallest node.
 
-    Alternates two steps until nothing changes: every node's larger
+    Alternates two steps until only stars around smallest nodes are left: every node's larger
     neighbours, then its smaller ones, are linked to its smallest neighbour.
     The number of links never grows, and hubs are reduced to a minimum per
     input partition before any shuffle.
     """
     links = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    state = _state(links)
-    while state[0]:
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         links = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -30,8 +31,5 @@ def components(links: DataFrame) -> DataFrame:
         links = links.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")) \
             .union(least).distinct()
         links = stored(links, "links")
-        before, state = state, _state(links)
-        if before == state:
-            break
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")) \
         .union(links.select("b", "b").distinct())

@@ -4,12 +4,14 @@ A document's distinct word shingles are thrown into the bins of a sketch,
 round after round with a new hash function, until every bin is filled, so
 short and long texts alike get full sketches whose agreement is concentrated
 around the true similarity.  Bands of the sketch bring candidates together.
-Inside a bucket each document first proposes only its likeliest partners outside
-its own component; proposals are confirmed on full shingle sets, components are
-merged, and the next round looks only at buckets that still hold several
-components.  When a round finds hardly any more links, one last pass brings the full
-sets to the buckets and compares every pair across components there that the
-sketch does not rule out; only links that join components leave a bucket.
+Every pair of a bucket that neither its sketches nor its sizes rule out is compared
+there on full shingle sets, which only documents with such a partner bring along;
+what leaves a bucket is how its components join, not its pairs.
+
+Buckets too large for that are thinned out first: each document proposes only its
+likeliest partners outside its own component, proposals are confirmed, components
+are merged, and so on until a round finds hardly any more links.  Documents of one
+component need not meet again.
 """
 
 from __future__ import annotations
@@ -35,10 +37,11 @@ BINS = BANDS * BAND_BINS
 # Sketches agree within four standard deviations of the similarity.
 DEVIATION = (MIN_SIMILARITY * (1 - MIN_SIMILARITY) / BINS) ** 0.5
 SLACK = 4 * DEVIATION
-# Members of a bucket compared with each other at once; a larger bucket is dealt anew in every round,
-# and in the last pass each of its parts meets every other.
+# Members of a bucket compared with each other at once; of a larger bucket each part meets every other.
 DEAL = 1000
-# Partners that a document proposes in a bucket, round by round; the last number holds until the last pass.
+# A bucket of more parts is thinned out first, dealt anew in every round.
+MOST_PARTS = 4
+# Partners that a document proposes in such a bucket, round by round; the last number holds from then on.
 PARTNERS = (1, 2, 4)
 
 
@@ -128,7 +131,9 @@ def all_partners(groups: np.ndarray, tails: np.ndarray, sizes: np.ndarray, sides
         picks = others[(alike >= BINS * (least - SLACK)) & (groups[others] != groups[i])
                        & (np.minimum(sizes[others], sizes[i]) >= least * np.maximum(sizes[others], sizes[i]))]
         if picks.size:
-            yield i, picks[in_first_band(tails[i], tails[picks], band)]
+            picks = picks[in_first_band(tails[i], tails[picks], band)]
+        if picks.size:
+            yield i, picks
 
 
 def partners(nodes: np.ndarray, groups: np.ndarray, tails: np.ndarray, sizes: np.ndarray, band: int,
@@ -243,16 +248,34 @@ def similar(x: np.ndarray, y: np.ndarray, least: float) -> bool:
     return 100 * both >= round(100 * least) * (x.size + y.size - both)
 
 
+def _with_partners(members: DataFrame, least: float) -> DataFrame:
+    """The rows of ``members`` with a partner in their deal that neither sketch nor sizes rule out."""
+    members = _by_bucket(members).select("key", "deal", "side", "band", "node", "component", "n", "tails")
+
+    def run(batches):
+        for table, cuts in whole_buckets(batches):
+            group, band, size, side = (table.column(c).to_numpy() for c in ("component", "band", "n", "side"))
+            tails, found = _sketches(table), np.zeros(table.num_rows, bool)
+            for a, b in zip(cuts, cuts[1:]):
+                for i, picks in all_partners(group[a:b], tails[a:b], size[a:b], side[a:b], band[a], least):
+                    found[a + i] = found[a + picks] = True
+            yield from table.filter(pa.array(found)).to_batches()
+
+    return members.mapInArrow(run, members.schema)
+
+
 def _links_inside(members: DataFrame, least: float) -> DataFrame:
-    """Confirmed links among all members of each deal that join its components, from ``members`` with their ``shingles``.
+    """How links among all members of each deal join its components, from ``members`` with their ``shingles``.
 
-    Every pair is compared unless earlier links of its deal already join it,
-    so at most one link a member comes out, however many pairs there are.
+    Every pair is compared on full sets unless earlier links of its deal
+    already join it.  Each component is returned with the smallest one that
+    it reaches, so at most one row a member comes out, however many pairs
+    there are.
     """
 
     def run(batches):
         for table, cuts in whole_buckets(batches):
-            node, group, band, size, side = (table.column(c).to_numpy() for c in ("node", "component", "band", "n", "side"))
+            group, band, size, side = (table.column(c).to_numpy() for c in ("component", "band", "n", "side"))
             tails, sets, out = _sketches(table), table.column("shingles").combine_chunks(), []
             for a, b in zip(cuts, cuts[1:]):
                 joined = {g: g for g in group[a:b].tolist()}
@@ -267,15 +290,15 @@ def _links_inside(members: DataFrame, least: float) -> DataFrame:
                     for j in picks:
                         one, other = top(int(group[a + i])), top(int(group[a + j]))
                         if one != other and similar(own(i), own(j), least):
-                            joined[one] = other
-                            out.append((min(node[a + i], node[a + j]), max(node[a + i], node[a + j])))
+                            joined[max(one, other)] = min(one, other)
+                out += [(top(g), g) for g in joined if joined[g] != g]
             yield _pair_batch(out)
 
-    return _by_bucket(members).select("key", "deal", "side", "band", "node", "component", "n", "tails", "shingles").mapInArrow(run, "a long, b long")
+    return _by_bucket(members).select("key", "deal", "side", "band", "component", "n", "tails", "shingles").mapInArrow(run, "a long, b long")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """``(doc, shingles)``: the stored full shingle set of each ``wanted (doc)``."""
+    """``(doc, shingles)``: the full shingle set of each ``wanted (doc)``."""
 
     def sets(batches):
         memo = word_hashes()
@@ -283,8 +306,10 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, doc_id: str, text: str, siz
             rows = [shingle_set(t, memo, size).tobytes() for t in texts_of(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["doc", "shingles"])
 
+    # Stored on their own, the ids are seen to be few where they are, and picking the texts needs no shuffle.
+    wanted = stored(wanted.distinct(), "wanted-sets")
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("_text")).join(wanted, "doc", "left_semi")
-    return stored(texts.mapInArrow(sets, "doc long, shingles binary").dropDuplicates(["doc"]), "shingle-sets")
+    return texts.mapInArrow(sets, "doc long, shingles binary").dropDuplicates(["doc"])
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, least: float) -> DataFrame:
@@ -294,13 +319,43 @@ def confirmed(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, size: i
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array([similar(np.frombuffer(x, U64), np.frombuffer(y, U64), least) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
 
-    full = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), doc_id, text, size)
+    full = stored(shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc")), doc_id, text, size), "shingle-sets")
     # Sets are large rows: both sides are sorted and merged, whatever the number of pairs.
     return pairs.join(full.select(F.col("doc").alias("b"), F.col("shingles").alias("y")).hint("merge"), "b") \
         .join(full.select(F.col("doc").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a") \
         .filter(linked("x", "y")).select("a", "b")
 
 
+def _still_open(buckets: DataFrame, label: DataFrame | None) -> DataFrame:
+    """``buckets`` with each node's ``component``, without those that hold only one."""
+    if label is None:
+        return buckets.withColumn("component", F.col("node"))
+    members = buckets.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_keys = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    return stored(members.join(open_keys.select("key"), "key", "left_semi"), "open-buckets")
+
+
+def _likely_links(buckets: DataFrame, classes: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int,
+                  least: float) -> tuple[DataFrame, DataFrame | None]:
+    """Confirmed links between likely partners in ``buckets``, and the components they make (None without links)."""
+    links = label = tested = None
+    seen = 0
+    for turn in itertools.count():
+        deals = F.ceil(F.col("members") / DEAL)
+        members = _still_open(buckets, label).withColumn("deal", F.pmod(F.xxhash64(F.lit(turn), "key", "node"), deals))
+        pairs = _proposals(members.join(classes.select("node", "n", "tails"), "node"), least, PARTNERS[min(turn, len(PARTNERS) - 1)]).distinct()
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        new = stored(confirmed(pairs, docs, doc_id, text, size, least), "new-links")
+        links = new if links is None else links.union(new)
+        count = links.count()
+        if count > seen:
+            label = stored(components(links), "components")
+        if count - seen <= count // 100:
+            return links, label
+        seen = count
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
                     least: float = MIN_SIMILARITY) -> DataFrame:
     """Per document ``doc``: its set size ``n`` and ``component``, the smallest id it reaches over links.
@@ -323,42 +378,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     banded = classes.select("node", F.posexplode("keys").alias("band", "key"))
     shared = banded.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     buckets = stored(banded.join(shared, "key"), "buckets")
-    links = label = tested = None
-    turn = seen = 0
-    last = False
-    while True:
-        most = PARTNERS[min(turn, len(PARTNERS) - 1)]
-        turn += 1
-        members = buckets.withColumn("component", F.col("node"))
-        if label is not None:
-            members = buckets.join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            open_keys = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-                .filter("low < high").select("key")
-            members = members.join(open_keys, "key", "left_semi")
-        if last:
-            full = shingle_sets(docs, members.select(F.col("node").alias("doc")).distinct(), doc_id, text, size)
-            members = _dealt(members).join(classes.select("node", "n", "tails"), "node")
-            new = stored(_links_inside(members.join(full.withColumnRenamed("doc", "node").hint("merge"), "node"), least).distinct(), "new-links")
-        else:
-            deals = F.ceil(F.col("members") / DEAL)
-            members = members.withColumn("deal", F.pmod(F.xxhash64(F.lit(turn), "node"), deals))
-            pairs = _proposals(members.join(classes.select("node", "n", "tails"), "node"), least, most).distinct()
-            pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
-            tested = pairs if tested is None else tested.unionByName(pairs)
-            new = stored(confirmed(pairs, docs, doc_id, text, size, least), "new-links")
-        links = new if links is None else links.union(new).distinct()
-        count = links.count()
-        if count > seen:
-            label = stored(components(links), "components")
-        if last:
-            break
-        last, seen = count - seen <= count // 100, count
+    large = buckets.filter(F.col("members") > MOST_PARTS * DEAL)
+    links = label = None
+    if not large.isEmpty():
+        links, label = _likely_links(large, classes, docs, doc_id, text, size, least)
+    members = _dealt(_still_open(buckets, label)).join(classes.select("node", "n", "tails"), "node")
+    members = stored(_with_partners(members, least), "members-with-partners")
+    full = shingle_sets(docs, members.select(F.col("node").alias("doc")), doc_id, text, size)
+    new = _links_inside(members.join(full.withColumnRenamed("doc", "node").hint("merge"), "node"), least)
+    label = stored(components(new if links is None else links.union(new)), "components")
     by_set = classes.select("digest", "node")
-    out = found.select("doc", "n", "digest").join(by_set, "digest", "left")
-    if label is not None:
-        out = out.join(label, "node", "left")
-    else:
-        out = out.withColumn("component", F.lit(None).cast("long"))
+    out = found.select("doc", "n", "digest").join(by_set, "digest", "left").join(label, "node", "left")
     return out.select("doc", "n", F.coalesce("component", "node", "doc").alias("component"))
 
 

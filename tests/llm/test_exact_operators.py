@@ -186,6 +186,24 @@ def test_small_groups_in_large_buckets_are_found(spark, monkeypatch):
     assert got == brute_groups(texts)
 
 
+def test_only_documents_with_likely_partners_bring_their_sets(spark, monkeypatch):
+    shared, made = words(13, 300), []
+    for i in range(60):  # all share buckets, but any two agree in half of their shingles only
+        made.append(" ".join(shared + words(6000 + i, 150)))
+    made += [made[0] + " end", made[1] + " end"]
+    df, texts = documents(spark, made)
+    brought, shingle_sets = [], near_duplicates.shingle_sets
+
+    def counted(docs, wanted, *rest):
+        brought.append(wanted.distinct().count())
+        return shingle_sets(docs, wanted, *rest)
+
+    monkeypatch.setattr(near_duplicates, "shingle_sets", counted)
+    got = {r.doc: (r.n, r.component) for r in near_duplicates.near_duplicates(df).collect()}
+    assert got == brute_groups(texts)
+    assert 4 <= sum(brought) < 40
+
+
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (5, 4), (200, 201), (201, 200)]
     got = {r.node: r.component for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
